@@ -229,3 +229,9 @@ def gbr_nld_daily_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
 def europe_comparison(reports: DataFrame) -> DataFrame:
     """Europe filter followed by the GBR-NLD comparison, over any raw-shaped table."""
     return compare_codes(filter_equals(reports, "continent_exp", "Europe"))
+
+# DuckDB text of the Europe filter followed by the GBR-NLD comparison.
+EUROPE_COMPARISON_SQL = GBR_NLD_COMPARISON_SQL.replace(
+    "WHERE country_territory_code IN ('GBR', 'NLD')",
+    "WHERE continent_exp = 'Europe' AND country_territory_code IN ('GBR', 'NLD')",
+)

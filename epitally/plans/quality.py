@@ -66,6 +66,16 @@ FROM case_reports WHERE area_code IS NOT NULL AND date_rep IS NOT NULL
 GROUP BY 1
 """
 
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    "SELECT '{0}' AS column_name, count(*) AS total_rows, count(*) FILTER (WHERE {0} IS NULL) AS null_rows, "
+    "{1} AS blank_rows, {2} AS nan_rows FROM case_reports".format(
+        name,
+        f"count(*) FILTER (WHERE {name} = '')" if dtype.typeName() == "string" else "NULL::BIGINT",
+        f"count(*) FILTER (WHERE isnan({name}))" if dtype.typeName() == "double" else "NULL::BIGINT",
+    )
+    for name, dtype in tables.RAW_FIELDS
+)
+
 PREVIEW_RAW_SQL = "SELECT * FROM case_reports ORDER BY record_id LIMIT 5"
 
 FILTER_EUROPE_SQL = "SELECT * FROM case_reports WHERE continent_exp = 'Europe'"
