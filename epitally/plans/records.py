@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epitally import tables
@@ -118,19 +118,30 @@ WHERE s1.record_id IS NULL OR s1.record_id <> s2.record_id
 
 
 def distinct_records(reports: DataFrame) -> DataFrame:
-    """One row per record id (rows sharing a record id are copies of one record)."""
-    return reports.dropDuplicates(["record_id"])
+    """One row per record (rows sharing a record id are identical copies).
+
+    A plain ``distinct``: a hash aggregation on the whole row that collapses
+    copies in each task before the shuffle, so a heavily repeated record costs one
+    row per task.
+    """
+    return reports.distinct()
 
 
 def latest_report_per_area_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest-loaded record per area-day (ties: larger record id), with the number replaced."""
     rec = distinct_records(tables.case_reports(spark, tables_dir))
     rest = [c for c in tables.RAW_COLUMNS if c not in KEYS]
-    g = rec.groupBy(*KEYS).agg(
-        F.max_by(F.struct(*rest), F.struct("load_date", "record_id")).alias("w"),
-        F.count(F.lit(1)).alias("n"),
+    # After the distinct, a window partition holds the distinct records of one
+    # area-day; one sort serves both the ranking and the count.
+    newest = Window.partitionBy(*KEYS).orderBy(F.desc("load_date"), F.desc("record_id"))
+    whole = Window.partitionBy(*KEYS)
+    ranked = rec.select(
+        *KEYS,
+        *rest,
+        F.row_number().over(newest).alias("__rn"),
+        (F.count(F.lit(1)).over(whole) - 1).alias("replaced"),
     )
-    return g.select(*KEYS, *[F.col(f"w.{c}").alias(c) for c in rest], (F.col("n") - 1).alias("replaced"))
+    return ranked.where(F.col("__rn") == 1).drop("__rn")
 
 
 def conflicting_rereports(spark: SparkSession, tables_dir: str) -> DataFrame:
