@@ -28,7 +28,7 @@ from epitally.plans.comparison import DEFAULT_PAIR
 from epitally.plans.quality import flag_rule_breaks
 from epitally.sources.sinks import DEFAULT_BATCH_SIZE, file_ceiling, write_parquet
 from epitally.streaming.upsert import upsert_partitions
-from epitally.workspace import shared_root
+from epitally.workspace import path_exists, shared_root
 
 CODE = "country_territory_code"
 
@@ -280,6 +280,9 @@ LATEST_TARGET_SCHEMA = T.StructType(
 
 
 def read_upserted(spark: SparkSession, target: str, schema: T.StructType, columns: Sequence[str] | None = None):
-    """Rows of an upserted target under its declared schema (partition values keep their text)."""
-    df = spark.read.schema(schema).parquet(target)
+    """Rows of an upserted target under its declared schema (partition values keep their text).
+
+    A target that no batch has written to yet reads as an empty table.
+    """
+    df = spark.read.schema(schema).parquet(target) if path_exists(spark, target) else spark.createDataFrame([], schema)
     return df.select(*(columns or schema.fieldNames()))
