@@ -132,11 +132,14 @@ WITH d AS (
   FROM case_reports WHERE area_code IS NOT NULL AND date_rep IS NOT NULL GROUP BY 1, 2
 ), s AS (
   SELECT area_code, date_rep, cases,
-         avg(cases) OVER w AS mean_28d, stddev_pop(cases) OVER w AS sd_28d, count(*) OVER w AS history_days
+         avg(cases) OVER w AS mean_28d, stddev_pop(cases) OVER w AS sd_28d, count(*) OVER w AS history_days,
+         CAST(sum(cases) OVER w AS HUGEINT) AS s_sum, CAST(sum(CAST(cases AS HUGEINT) * cases) OVER w AS HUGEINT) AS q_sum
   FROM d WINDOW w AS (PARTITION BY area_code ORDER BY date_rep
                       RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING)
 )
-SELECT * FROM s WHERE history_days >= 7 AND cases > mean_28d + 3 * sd_28d AND cases > mean_28d
+SELECT area_code, date_rep, cases, mean_28d, sd_28d, history_days FROM s
+WHERE history_days >= 7 AND history_days * cases > s_sum
+  AND (history_days * cases - s_sum) * (history_days * cases - s_sum) > 9 * (history_days * q_sum - s_sum * s_sum)
 """
 
 AREA_DAILY_FILLED_SQL = """
@@ -270,9 +273,16 @@ def area_daily(reports: DataFrame) -> DataFrame:
 
 
 def spike_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Area-days whose cases exceed mean + 3 sd of the area's reported days in the prior 28 days."""
+    """Area-days whose cases exceed mean + 3 sd of the area's reported days in the prior 28 days.
+
+    The comparison is made exactly, in integers: with n prior days, sum S and sum
+    of squares Q, ``cases > mean + 3 sd`` and ``cases > mean`` hold exactly when
+    ``n * cases > S`` and ``(n * cases - S)^2 > 9 (n Q - S^2)``. The reported mean
+    and standard deviation are the usual doubles.
+    """
     d = area_daily(tables.case_reports(spark, tables_dir)).withColumn("__day", day_number("date_rep"))
     w = Window.partitionBy("area_code").orderBy("__day").rangeBetween(-28, -1)
+    big = "decimal(38,0)"
     s = d.select(
         "area_code",
         "date_rep",
@@ -280,11 +290,14 @@ def spike_days(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.avg("cases").over(w).alias("mean_28d"),
         F.stddev_pop("cases").over(w).alias("sd_28d"),
         F.count(F.lit(1)).over(w).alias("history_days"),
+        F.sum(F.col("cases").cast(big)).over(w).alias("__s"),
+        F.sum(F.col("cases").cast(big) * F.col("cases").cast(big)).over(w).alias("__q"),
     )
-    return s.where(
-        (F.col("history_days") >= 7)
-        & (F.col("cases") > F.col("mean_28d") + F.lit(3.0) * F.col("sd_28d"))
-        & (F.col("cases") > F.col("mean_28d"))
+    n = F.col("history_days").cast(big)
+    lead = n * F.col("cases").cast(big) - F.col("__s")
+    spread = n * F.col("__q") - F.col("__s") * F.col("__s")
+    return s.where((F.col("history_days") >= 7) & (lead > 0) & (lead * lead > F.lit(9).cast(big) * spread)).drop(
+        "__s", "__q"
     )
 
 
