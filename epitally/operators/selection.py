@@ -53,3 +53,26 @@ def tag_branches(df: DataFrame, column: str, values: Iterable, tag: str = "branc
     return df.where(F.col(column).isin(values)).select(
         F.col(column).cast("string").alias(tag), *df.columns
     )
+
+
+def project_columns(df: DataFrame, columns) -> DataFrame:
+    """Select and rename columns: ``columns`` maps output name to input column (or is a list).
+
+    A missing input column is an error, raised before anything runs.
+    """
+    mapping = dict(columns) if not isinstance(columns, (list, tuple)) else {c: c for c in columns}
+    present = {f.name.lower() for f in df.schema.fields}
+    for src in mapping.values():
+        if isinstance(src, str) and src.lower() not in present:
+            raise ValueError(f"input has no column {src!r}")
+    return df.select(*[(F.col(s) if isinstance(s, str) else s).alias(n) for n, s in mapping.items()])
+
+
+def preview_rows(df: DataFrame, n: int = 5, order_by: list[str] | None = None) -> DataFrame:
+    """A bounded preview: the first ``n`` rows, repeatable when ``order_by`` is given.
+
+    With an order the plan is a top-n (each task keeps ``n`` rows), never a full sort.
+    """
+    if order_by:
+        return df.orderBy(*order_by).limit(n)
+    return df.limit(n)

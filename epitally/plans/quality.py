@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from epitally import tables
 from epitally.operators.relational import lookup_join
+from epitally.operators.selection import preview_rows
 from epitally.sources.sinks import DEFAULT_BATCH_SIZE, check_disjoint, write_parquet
 from epitally.sources.parquet import scan_parquet
 from epitally.workspace import fresh_dir
@@ -237,4 +238,4 @@ def area_reporting_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def preview_raw(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` raw rows by record_id; a top-n, so each task keeps only n rows."""
-    return _reports(spark, tables_dir).orderBy("record_id").limit(n)
+    return preview_rows(_reports(spark, tables_dir), n, ["record_id"])

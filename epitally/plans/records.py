@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally import tables
@@ -131,17 +131,14 @@ def latest_report_per_area_day(spark: SparkSession, tables_dir: str) -> DataFram
     """The latest-loaded record per area-day (ties: larger record id), with the number replaced."""
     rec = distinct_records(tables.case_reports(spark, tables_dir))
     rest = [c for c in tables.RAW_COLUMNS if c not in KEYS]
-    # After the distinct, a window partition holds the distinct records of one
-    # area-day; one sort serves both the ranking and the count.
-    newest = Window.partitionBy(*KEYS).orderBy(F.desc("load_date"), F.desc("record_id"))
-    whole = Window.partitionBy(*KEYS)
-    ranked = rec.select(
-        *KEYS,
-        *rest,
-        F.row_number().over(newest).alias("__rn"),
-        (F.count(F.lit(1)).over(whole) - 1).alias("replaced"),
+    # An aggregation rather than a window: its partial step in every task keeps a
+    # hot key (for example all records with NULL area and date) from landing whole
+    # in one task.
+    g = rec.groupBy(*KEYS).agg(
+        F.max_by(F.struct(*rest), F.struct("load_date", "record_id")).alias("w"),
+        F.count(F.lit(1)).alias("n"),
     )
-    return ranked.where(F.col("__rn") == 1).drop("__rn")
+    return g.select(*KEYS, *[F.col(f"w.{c}").alias(c) for c in rest], (F.col("n") - 1).alias("replaced"))
 
 
 def conflicting_rereports(spark: SparkSession, tables_dir: str) -> DataFrame:

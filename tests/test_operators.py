@@ -149,3 +149,13 @@ def test_partitioning_changes_nothing(spark, scratch):
     a = sorted((tuple(r) for r in comparison.compare_codes(df).collect()), key=repr)
     b = sorted((tuple(r) for r in comparison.compare_codes(df.repartition(7)).collect()), key=repr)
     assert a == b and len(a) == 3
+
+
+def test_project_columns_renames_and_checks(spark):
+    from epitally.operators.selection import preview_rows, project_columns
+
+    df = spark.createDataFrame([(3, "a"), (1, "b"), (2, "c")], "x bigint, y string")
+    assert project_columns(df, {"z": "x"}).columns == ["z"]
+    with pytest.raises(ValueError):
+        project_columns(df, ["missing"])
+    assert [r[0] for r in preview_rows(df, 2, ["x"]).collect()] == [1, 2]
