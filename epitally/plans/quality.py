@@ -6,7 +6,7 @@ published files; these reports measure them without changing the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -239,3 +239,76 @@ def area_reporting_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def preview_raw(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` raw rows by record_id; a top-n, so each task keeps only n rows."""
     return preview_rows(_reports(spark, tables_dir), n, ["record_id"])
+
+
+REGISTRY_DRIFT_SQL = """
+SELECT t.country_territory_code, count(*) AS rows,
+       count(*) FILTER (WHERE r.countries_and_territories IS DISTINCT FROM t.countries_and_territories) AS name_mismatch_rows,
+       count(*) FILTER (WHERE r.geo_id IS DISTINCT FROM t.geo_id) AS geo_id_mismatch_rows,
+       count(*) FILTER (WHERE r.continent_exp IS DISTINCT FROM t.continent_exp) AS continent_mismatch_rows,
+       count(*) FILTER (WHERE r.pop_data_2019 IS DISTINCT FROM t.pop_data_2019) AS population_mismatch_rows
+FROM case_reports r JOIN territories t ON r.country_territory_code = t.country_territory_code
+GROUP BY 1
+"""
+
+REPORTING_GAPS_SQL = """
+WITH d AS (
+  SELECT DISTINCT area_code, date_rep FROM case_reports WHERE area_code IS NOT NULL AND date_rep IS NOT NULL
+), p AS (
+  SELECT area_code, date_rep, lag(date_rep) OVER (PARTITION BY area_code ORDER BY date_rep) AS prev FROM d
+)
+SELECT area_code, CAST(prev + 1 AS DATE) AS gap_start, CAST(date_rep - 1 AS DATE) AS gap_end,
+       CAST(date_rep - prev - 1 AS BIGINT) AS gap_days
+FROM p WHERE prev IS NOT NULL AND date_rep - prev > 1
+"""
+
+
+def territory_registry_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per registered code: rows whose name, two-letter id, continent or population differ from the registry.
+
+    Values are compared exactly, NULL matching only NULL. Rows whose code is not
+    registered are left to ``unknown_territory_codes``.
+    """
+    reg = tables.territories(spark, tables_dir).select(
+        CODE,
+        F.col("countries_and_territories").alias("__name"),
+        F.col("geo_id").alias("__geo"),
+        F.col("continent_exp").alias("__continent"),
+        F.col("pop_data_2019").alias("__pop"),
+    )
+    j = lookup_join(_reports(spark, tables_dir), reg, CODE, "inner")
+
+    def differs(col: str, ref: str):
+        return F.count(F.when(~F.col(col).eqNullSafe(F.col(ref)), 1))
+
+    return j.groupBy(CODE).agg(
+        F.count(F.lit(1)).alias("rows"),
+        differs("countries_and_territories", "__name").alias("name_mismatch_rows"),
+        differs("geo_id", "__geo").alias("geo_id_mismatch_rows"),
+        differs("continent_exp", "__continent").alias("continent_mismatch_rows"),
+        differs("pop_data_2019", "__pop").alias("population_mismatch_rows"),
+    )
+
+
+def reporting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of calendar days without any report inside each area's reporting span.
+
+    One row per gap: the first and last missing day and its length. Rows are first
+    reduced to distinct (area, day) pairs, so each window partition holds at most
+    one row per calendar day of one area.
+    """
+    days = (
+        _reports(spark, tables_dir)
+        .where(F.col("area_code").isNotNull() & F.col("date_rep").isNotNull())
+        .select("area_code", "date_rep")
+        .distinct()
+    )
+    prev = F.lag("date_rep").over(Window.partitionBy("area_code").orderBy("date_rep"))
+    p = days.select("area_code", "date_rep", prev.alias("prev"))
+    gap = F.datediff("date_rep", "prev") - 1
+    return p.where(F.col("prev").isNotNull() & (gap > 0)).select(
+        "area_code",
+        F.date_add("prev", 1).alias("gap_start"),
+        F.date_sub("date_rep", 1).alias("gap_end"),
+        gap.cast("long").alias("gap_days"),
+    )

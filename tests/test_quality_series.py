@@ -16,6 +16,9 @@ CASES = [
     (q.area_reporting_coverage, q.AREA_REPORTING_COVERAGE_SQL),
     (q.preview_raw, q.PREVIEW_RAW_SQL),
     (q.validate_reports, q.VALIDATE_REPORTS_SQL),
+    (q.null_profile, q.NULL_PROFILE_SQL),
+    (q.territory_registry_drift, q.REGISTRY_DRIFT_SQL),
+    (q.reporting_gaps, q.REPORTING_GAPS_SQL),
     (ts.cumulative_cases_by_country, ts.CUMULATIVE_SQL),
     (ts.rolling_7day_mean, ts.ROLLING_7DAY_SQL),
     (ts.notification_rate_14d, ts.NOTIFICATION_RATE_SQL),
