@@ -74,6 +74,18 @@ def cogroup(tagged: Mapping[str, DataFrame], keys: Iterable[str]) -> DataFrame:
     return union.groupBy(*keys).agg(*aggs)
 
 
+def cogroup_tagged(df: DataFrame, keys: Iterable[str], tag_col: str, tags: Iterable[str]) -> DataFrame:
+    """Like :func:`cogroup`, for inputs already in one table and told apart by ``tag_col``.
+
+    One row per key, one array per tag of the rows (as structs of the non-key,
+    non-tag columns) carrying that tag; empty when none does. One pass, one shuffle.
+    """
+    keys = list(keys)
+    row = F.struct(*[c for c in df.columns if c != tag_col])
+    aggs = [F.collect_list(F.when(F.col(tag_col) == F.lit(t), row)).alias(t) for t in tags]
+    return df.groupBy(*keys).agg(*aggs)
+
+
 def is_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> bool:
     """True when ``df`` has at most ``row_limit`` rows (counts at most limit + 1 rows)."""
     return df.limit(row_limit + 1).count() <= row_limit

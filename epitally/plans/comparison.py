@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from epitally import tables
 from epitally.functions import cleaned_record_columns
-from epitally.operators.relational import cogroup
+from epitally.operators.relational import cogroup_tagged
 from epitally.operators.selection import filter_equals
 from epitally.sources.sinks import DEFAULT_BATCH_SIZE, check_disjoint, write_parquet
 from epitally.sources.parquet import scan_parquet
@@ -187,10 +187,10 @@ def cogroup_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     per (year, month, code); a code without rows for a key gives an empty array.
     """
     totals = monthly_code_totals(tables.case_reports(spark, tables_dir), list(DEFAULT_PAIR))
-    tagged = {
-        tag: filter_equals(totals, "country_territory_code", code) for code, tag in DEFAULT_PAIR.items()
-    }
-    return cogroup(tagged, ["year", "month"])
+    tag = F.col("country_territory_code")
+    for code, name in DEFAULT_PAIR.items():
+        tag = F.when(F.col("country_territory_code") == F.lit(code), F.lit(name)).otherwise(tag)
+    return cogroup_tagged(totals.withColumn("__tag", tag), ["year", "month"], "__tag", DEFAULT_PAIR.values())
 
 
 def compare_country_list(

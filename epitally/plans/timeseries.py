@@ -302,18 +302,26 @@ def spike_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def area_daily_series_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A gap-free daily series per area from its first to its last report date, zeros filled in."""
+    """A gap-free daily series per area from its first to its last report date, zeros filled in.
+
+    One pass: each reported day looks ahead to the area's next reported day and
+    emits itself plus the missing days in between, so the series needs one
+    aggregation and one window, and no join.
+    """
     d = area_daily(tables.case_reports(spark, tables_dir))
-    span = d.groupBy("area_code").agg(F.min("date_rep").alias("lo"), F.max("date_rep").alias("hi"))
-    grid = span.select("area_code", F.explode(F.sequence("lo", "hi")).alias("date_rep"))
-    j = grid.join(d, ["area_code", "date_rep"], "left")
-    return j.select(
-        "area_code",
-        "date_rep",
-        F.coalesce("cases", F.lit(0).cast("long")).alias("cases"),
-        F.coalesce("deaths", F.lit(0).cast("long")).alias("deaths"),
-        F.col("rows").isNotNull().alias("reported"),
-    )
+    nxt = F.lead("date_rep").over(Window.partitionBy("area_code").orderBy("date_rep"))
+    ahead = d.select("area_code", "date_rep", "cases", "deaths", nxt.alias("__next"))
+    gap_days = F.when(
+        F.datediff("__next", "date_rep") > 1,
+        F.sequence(F.date_add("date_rep", 1), F.date_sub("__next", 1)),
+    ).otherwise(F.array().cast("array<date>"))
+    def empty_day(day):
+        zero = F.lit(0).cast("long")
+        return F.struct(day.alias("date_rep"), zero.alias("cases"), zero.alias("deaths"), F.lit(False).alias("reported"))
+
+    this_day = F.struct("date_rep", "cases", "deaths", F.lit(True).alias("reported"))
+    days = F.concat(F.array(this_day), F.transform(gap_days, empty_day))
+    return ahead.select("area_code", F.inline(days))
 
 
 def absorb_series(values: list[int]) -> list[int]:
