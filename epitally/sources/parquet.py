@@ -48,8 +48,14 @@ def _footer_schemas(spark: SparkSession, files: list[str]) -> dict[str, list[str
         for pdf in batches:
             out = []
             for path in pdf["path"]:
-                local = path[len("file:") :] if path.startswith("file:") else path
-                fs, inner = pafs.FileSystem.from_uri(local if "://" in local else "file://" + local)
+                # Hadoop-style URIs as Arrow understands them.
+                uri = path
+                for hadoop_scheme in ("s3a://", "s3n://"):
+                    if uri.startswith(hadoop_scheme):
+                        uri = "s3://" + uri[len(hadoop_scheme) :]
+                if uri.startswith("file:"):
+                    uri = "file:///" + uri[len("file:") :].lstrip("/")
+                fs, inner = pafs.FileSystem.from_uri(uri if "://" in uri else "file://" + uri)
                 with fs.open_input_file(inner) as fh:
                     schema = pq.ParquetFile(fh).schema_arrow
                 out.append(";".join(f"{f.name}:{f.type}" for f in schema))

@@ -139,13 +139,22 @@ def stream_dedupe_records(
     output: str,
     max_files_per_trigger: int = 8,
     batch_size: int = DEFAULT_BATCH_SIZE,
+    watermark_delay: str | None = None,
 ) -> StreamingQuery:
     """Append each record once to ``output``, dropping repeats that arrive later.
 
     Seen record ids are kept in the state store (in the checkpoint), across
-    micro-batches and restarts.
+    micro-batches and restarts. By default every id is remembered for good, which
+    is exact. With ``watermark_delay`` (for example ``"30 days"``) an id is
+    forgotten once the stream's load times have moved that far past its
+    ``load_date``; copies share their record's ``load_date``, so this bounds the
+    state while still catching every copy that lands within the delay.
     """
-    stream = report_stream(spark, landing_dir, max_files_per_trigger).dropDuplicates(["record_id"])
+    stream = report_stream(spark, landing_dir, max_files_per_trigger)
+    if watermark_delay:
+        stream = stream.withWatermark("load_date", watermark_delay).dropDuplicatesWithinWatermark(["record_id"])
+    else:
+        stream = stream.dropDuplicates(["record_id"])
     writer = (
         stream.writeStream.format("parquet")
         .outputMode("append")

@@ -131,3 +131,13 @@ def test_watermark_drops_rows_far_behind(spark, scratch):
         streams.stream_daily_totals_watermark(spark, landing, ck, out, delay="7 days", max_files_per_trigger=1)
     got = {r["date_rep"]: r["cases"] for r in spark.read.parquet(out).collect()}
     assert got[dt.date(2020, 4, 1)] == 3
+
+
+def test_dedupe_with_watermark_bounds_state_and_keeps_records(spark, scratch):
+    a = [_row(i) for i in range(10)]
+    landing = f"{scratch}/landing"
+    _land(landing, "a", a)
+    _land(landing, "b", a[:4])
+    streams.stream_dedupe_records(spark, landing, f"{scratch}/ck", f"{scratch}/out", watermark_delay="30 days")
+    ids = sorted(r[0] for r in spark.read.parquet(f"{scratch}/out").select("record_id").collect())
+    assert ids == list(range(10))
