@@ -58,9 +58,14 @@ def clean_records(df: DataFrame) -> DataFrame:
     return df.select(*[c.alias(n) for n, c in cols.items()])
 
 
+def trimmed_upper(c: str | Column) -> Column:
+    """Text with leading and trailing white space removed and letters upper-cased."""
+    return F.upper(F.regexp_replace(_col(c), r"^\s+|\s+$", ""))
+
+
 def normalized_code(c: str | Column = "country_territory_code") -> Column:
-    """Territory code trimmed and upper-cased; empty or NULL becomes NULL."""
-    return F.nullif(F.upper(F.trim(_col(c))), F.lit(""))
+    """Territory code trimmed of white space and upper-cased; empty or NULL becomes NULL."""
+    return F.nullif(trimmed_upper(c), F.lit(""))
 
 
 def normalized_month(c: str | Column = "month") -> Column:

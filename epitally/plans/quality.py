@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epitally import tables
+from epitally.functions.cleaning import trimmed_upper
 from epitally.operators.relational import lookup_join
 from epitally.operators.selection import preview_rows
 from epitally.sources.sinks import DEFAULT_BATCH_SIZE, check_disjoint, write_parquet
@@ -146,8 +147,7 @@ def unknown_territory_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = _reports(spark, tables_dir).groupBy(CODE).agg(F.count(F.lit(1)).alias("rows"))
     registry = tables.territories(spark, tables_dir).select(CODE)
     unknown = lookup_join(counts, registry, CODE, "left_anti")
-    norm = F.upper(F.regexp_replace(F.col(CODE), r"^\s+|\s+$", ""))
-    keyed = unknown.withColumn("__norm", norm)
+    keyed = unknown.withColumn("__norm", trimmed_upper(CODE))
     reg = registry.select(F.col(CODE).alias("normalized_match"))
     return lookup_join(keyed, reg, keyed["__norm"] == reg["normalized_match"], "left").select(
         CODE, "rows", "normalized_match"

@@ -368,3 +368,36 @@ def snapshot_changes(
         F.col("s2.cases").alias("new_cases"),
         F.col("s2.deaths").alias("new_deaths"),
     )
+
+
+REVISION_AUDIT_SQL = (
+    _EVENTS_SQL
+    + """
+SELECT v.revision_id, v.area_code, v.date_rep, v.action, v.revised_at,
+       CASE WHEN w.prio = 1 AND w.revision_id = v.revision_id THEN 'applied' ELSE 'superseded' END AS outcome,
+       l.record_id IS NOT NULL AS has_record
+FROM case_revisions v
+JOIN win w ON w.area_code = v.area_code AND w.date_rep = v.date_rep
+LEFT JOIN latest l ON l.area_code = v.area_code AND l.date_rep = v.date_rep
+"""
+)
+
+
+def revision_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per correction: whether it is the key's current state ('applied') or a later event won.
+
+    ``has_record`` tells whether the corrected area-day has any record at all.
+    """
+    reports, revisions = tables.case_reports(spark, tables_dir), tables.case_revisions(spark, tables_dir)
+    resolved = resolve_events(_record_events(reports).unionByName(_revision_events(revisions)))
+    r = revisions.select("revision_id", *KEYS, "action", "revised_at")
+    j = r.join(resolved, KEYS, "left")
+    won = (F.col("win.prio") == 1) & (F.col("win.revision_id") == F.col("revision_id"))
+    return j.select(
+        "revision_id",
+        *KEYS,
+        "action",
+        "revised_at",
+        F.when(won, F.lit("applied")).otherwise(F.lit("superseded")).alias("outcome"),
+        F.col("latest").isNotNull().alias("has_record"),
+    )

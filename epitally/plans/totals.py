@@ -394,9 +394,10 @@ def continent_country_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_totals_normalized_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly totals with codes trimmed and upper-cased and months without leading zeros."""
     r = _reports(spark, tables_dir)
-    code = F.nullif(F.upper(F.regexp_replace(CODE, r"^\s+|\s+$", "")), F.lit(""))
     return r.groupBy(
-        zero_if_null("year").alias("year"), normalized_month("month").alias("month"), code.alias("code")
+        zero_if_null("year").alias("year"),
+        normalized_month("month").alias("month"),
+        normalized_code(CODE).alias("code"),
     ).agg(F.sum(zero_if_null("cases")).alias("sum_cases"), F.sum(zero_if_null("deaths")).alias("sum_deaths"))
 
 
@@ -475,3 +476,29 @@ def ingest_attempt_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.avg(secs).alias("mean_seconds"),
         F.max(secs).alias("max_seconds"),
     )
+
+
+EUROPE_SHARE_SQL = """
+SELECT CAST(date_trunc('month', date_rep) AS DATE) AS month_start,
+       CAST(sum(coalesce(cases, 0)) AS BIGINT) AS cases,
+       CAST(coalesce(sum(coalesce(cases, 0)) FILTER (WHERE continent_exp = 'Europe'), 0) AS BIGINT) AS europe_cases,
+       CASE WHEN sum(coalesce(cases, 0)) <> 0 THEN
+         coalesce(sum(coalesce(cases, 0)) FILTER (WHERE continent_exp = 'Europe'), 0) / sum(coalesce(cases, 0)) END
+         AS europe_share
+FROM case_reports WHERE date_rep IS NOT NULL GROUP BY 1
+"""
+
+
+def europe_share_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per calendar month: all cases, cases of rows whose continent is exactly 'Europe', and the share."""
+    r = _reports(spark, tables_dir).where(F.col("date_rep").isNotNull())
+    cases = zero_if_null("cases")
+    europe = F.col("continent_exp") == F.lit("Europe")
+    g = r.groupBy(month_start("date_rep").alias("month_start")).agg(
+        F.sum(cases).alias("cases"),
+        F.coalesce(F.sum(F.when(europe, cases)), F.lit(0).cast("long")).alias("europe_cases"),
+    )
+    return g.withColumn(
+        "europe_share",
+        F.when(F.col("cases") != 0, F.col("europe_cases").cast("double") / F.col("cases").cast("double")),
+    )

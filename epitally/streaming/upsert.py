@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from epitally.sources.sinks import write_parquet
 from epitally.workspace import path_exists, shared_root

@@ -11,6 +11,7 @@ CASES = [
     (rc.apply_revisions, rc.APPLY_REVISIONS_SQL),
     (rc.corrected_monthly_totals, rc.CORRECTED_MONTHLY_TOTALS_SQL),
     (rc.snapshot_changes, rc.SNAPSHOT_CHANGES_SQL),
+    (rc.revision_audit, rc.REVISION_AUDIT_SQL),
 ]
 
 

@@ -23,6 +23,7 @@ CASES = [
     (t.late_arrivals_by_country_month, t.LATE_ARRIVALS_SQL),
     (t.reporting_delay_histogram, t.REPORTING_DELAY_SQL),
     (t.ingest_attempt_stats, t.INGEST_ATTEMPT_STATS_SQL),
+    (t.europe_share_by_month, t.EUROPE_SHARE_SQL),
 ]
 
 
