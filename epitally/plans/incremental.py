@@ -1,10 +1,11 @@
 """Incrementally maintained monthly territory totals.
 
 The stored target holds cleaned totals per (year, country_territory_code, month),
-partitioned by year and month. An update reads only the raw rows loaded after the
-recorded cut-off, totals them, and rewrites just the (year, month) partitions
-they touch, adding the new totals to the stored ones; all other partitions stay
-as they are. Each update appends its new cut-off to a state dataset, so a rerun
+partitioned by year (the table has one row per territory and month, so a year is
+a small partition however large the raw data). An update reads only the raw rows
+loaded after the recorded cut-off, totals them, and rewrites just the year
+partitions they touch, adding the new totals to the stored ones; all other
+partitions stay as they are. Each update appends its new cut-off to a state dataset, so a rerun
 finds no new rows and changes nothing.
 """
 
@@ -26,10 +27,10 @@ KEYS = ["year", "country_territory_code", "month"]
 TARGET_SCHEMA = T.StructType(
     [
         T.StructField("country_territory_code", T.StringType()),
+        T.StructField("month", T.StringType()),
         T.StructField("sum_cases", T.LongType()),
         T.StructField("sum_deaths", T.LongType()),
         T.StructField("year", T.LongType()),
-        T.StructField("month", T.StringType()),
     ]
 )
 STATE_SCHEMA = T.StructType([T.StructField("cutoff", T.TimestampType())])
@@ -45,10 +46,11 @@ def monthly_totals(reports: DataFrame) -> DataFrame:
 
 def _write_target(df: DataFrame, target: str) -> None:
     write_parquet(
-        df.select("country_territory_code", "sum_cases", "sum_deaths", "year", "month"),
+        df.select("country_territory_code", "month", "sum_cases", "sum_deaths", "year"),
         target,
-        partition_by=["year", "month"],
+        partition_by=["year"],
         dynamic_partitions=True,
+        rebalance=True,
     )
 
 
@@ -81,7 +83,7 @@ def build_monthly_totals(
 def update_monthly_totals(spark: SparkSession, reports_path: str, target: str, state_path: str) -> int:
     """Add the rows loaded after the recorded cut-off to the stored totals.
 
-    Returns the number of (year, month) partitions rewritten (0 when no rows are new).
+    Returns the number of year partitions rewritten (0 when no rows are new).
     """
     check_disjoint(spark, [reports_path], target)
     cutoff = current_cutoff(spark, state_path)
@@ -92,13 +94,12 @@ def update_monthly_totals(spark: SparkSession, reports_path: str, target: str, s
     stats = new.agg(F.max("load_date").alias("latest")).first()
     if stats["latest"] is None:
         return 0
-    touched = delta.select("year", "month").distinct()
+    touched = delta.select("year").distinct()
     if path_exists(spark, target):
         stored = read_target(spark, target)
     else:
         stored = spark.createDataFrame([], TARGET_SCHEMA).select(*KEYS, "sum_cases", "sum_deaths")
-    cond = stored["year"].eqNullSafe(touched["year"]) & stored["month"].eqNullSafe(touched["month"])
-    affected = stored.join(touched, cond, "left_semi")
+    affected = stored.join(touched, "year", "left_semi")
     merged = (
         affected.unionByName(delta)
         .groupBy(*KEYS)

@@ -260,7 +260,7 @@ def _curated_rows(resolved: DataFrame) -> DataFrame:
 def build_curated(reports: DataFrame, path: str) -> int:
     """Write the current reports (latest record per area-day) as the curated table."""
     resolved = resolve_events(_record_events(reports))
-    return write_parquet(_curated_rows(resolved), path, partition_by=[_CURATED_PARTITION])
+    return write_parquet(_curated_rows(resolved), path, partition_by=[_CURATED_PARTITION], rebalance=True)
 
 
 def _curated_events(curated: DataFrame) -> DataFrame:
@@ -317,7 +317,7 @@ def merge_revisions(spark: SparkSession, curated_path: str, revisions: DataFrame
     )
     shared_root(spark)
     merged = _curated_rows(resolved).checkpoint()
-    write_parquet(merged, curated_path, partition_by=[_CURATED_PARTITION], dynamic_partitions=True)
+    write_parquet(merged, curated_path, partition_by=[_CURATED_PARTITION], dynamic_partitions=True, rebalance=True)
 
 
 def apply_revisions(spark: SparkSession, tables_dir: str, curated: str | None = None) -> DataFrame:

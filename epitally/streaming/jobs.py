@@ -8,8 +8,8 @@ has landed so far and stops, the way a scheduled streaming job runs.
 
 Aggregating jobs keep their running totals in Spark's state store and emit the
 changed keys of each micro-batch (update mode); those rows are upserted into a
-Parquet target partitioned by period, rewriting only the partitions a batch
-touches. Appending jobs use the file sink, whose commit log makes them
+Parquet target partitioned by period (by year for the small monthly tables, by
+month for the per-area-day table), rewriting only the partitions a batch touches. Appending jobs use the file sink, whose commit log makes them
 exactly-once.
 """
 
@@ -68,7 +68,7 @@ def stream_monthly_country_totals(
     agg = monthly_totals_stream(report_stream(spark, landing_dir, max_files_per_trigger))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch, target, ["year", CODE, "month"], ["year", "month"])
+        upsert_partitions(batch, target, ["year", CODE, "month"], ["year"])
 
     writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(merge)
     return _start_available(writer, "monthly_country_totals")
@@ -99,7 +99,7 @@ def stream_compare_gbr_nld(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         both = batch.where(F.col("gb_cases").isNotNull() & F.col("nl_cases").isNotNull())
-        upsert_partitions(both, target, ["year", "month"], ["year", "month"])
+        upsert_partitions(both, target, ["year", "month"], ["year"])
 
     writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(merge)
     return _start_available(writer, "compare_gbr_nld")

@@ -40,4 +40,8 @@ def upsert_partitions(rows: DataFrame, target: str, keys: Sequence[str], partiti
     else:
         merged = rows
     cols = [c for c in merged.columns if c not in partition_by] + list(partition_by)
-    write_parquet(merged.select(*cols), target, partition_by=list(partition_by), dynamic_partitions=True)
+    # Rebalanced by the partition columns, so each touched partition gets few files
+    # (a large partition is still split across tasks).
+    write_parquet(
+        merged.select(*cols), target, partition_by=list(partition_by), dynamic_partitions=True, rebalance=True
+    )
