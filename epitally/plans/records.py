@@ -117,13 +117,17 @@ WHERE s1.record_id IS NULL OR s1.record_id <> s2.record_id
 """
 
 
-def distinct_records(reports: DataFrame) -> DataFrame:
+def distinct_records(reports: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per record (rows sharing a record id are identical copies).
 
-    A plain ``distinct``: a hash aggregation on the whole row that collapses
-    copies in each task before the shuffle, so a heavily repeated record costs one
-    row per task.
+    A plain ``distinct``: a hash aggregation that collapses copies in each task
+    before the shuffle, so a heavily repeated record costs one row per task. With
+    ``columns`` only those (plus ``record_id``) are kept, and projected *before*
+    the distinct, so the shuffle carries narrow rows rather than whole reports.
     """
+    if columns is not None:
+        keep = ["record_id"] + [c for c in columns if c != "record_id"]
+        reports = reports.select(*keep)
     return reports.distinct()
 
 
@@ -147,9 +151,7 @@ def conflicting_rereports(spark: SparkSession, tables_dir: str) -> DataFrame:
     The output is by definition every pair within a key, so it is a NULL-safe
     equi-join on the key; re-reported keys hold few records each.
     """
-    rec = distinct_records(tables.case_reports(spark, tables_dir)).select(
-        "record_id", *KEYS, "cases", "deaths", "load_date"
-    )
+    rec = distinct_records(tables.case_reports(spark, tables_dir), [*KEYS, "cases", "deaths", "load_date"])
     a, b = rec.alias("a"), rec.alias("b")
     cond = (
         F.col("a.area_code").eqNullSafe(F.col("b.area_code"))
@@ -171,7 +173,8 @@ def conflicting_rereports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _record_events(reports: DataFrame) -> DataFrame:
-    rec = distinct_records(reports.where(F.col("area_code").isNotNull() & F.col("date_rep").isNotNull()))
+    keyed = reports.where(F.col("area_code").isNotNull() & F.col("date_rep").isNotNull())
+    rec = distinct_records(keyed, [*KEYS, "load_date", "cases", "deaths", "country_territory_code"])
     return rec.select(
         *KEYS,
         F.col("load_date").alias("ts"),
@@ -296,15 +299,17 @@ def merge_revisions(spark: SparkSession, curated_path: str, revisions: DataFrame
     """Merge corrections into the curated table in place, keyed by area and day.
 
     Only the monthly partitions the corrections touch are rewritten (dynamic
-    partition overwrite); others stay as they are. The curated rows keep their
-    winning event, so merging the same corrections again changes nothing.
+    partition overwrite); others stay as they are. Inside those partitions only
+    the corrected keys are resolved again; the other rows pass through a join
+    unchanged. The curated rows keep their winning event, so merging the same
+    corrections again changes nothing.
     """
-    rev = _revision_events(revisions).withColumn(
-        _CURATED_PARTITION, F.date_format("date_rep", "yyyy-MM")
-    )
+    rev = _revision_events(revisions).withColumn(_CURATED_PARTITION, F.date_format("date_rep", "yyyy-MM"))
     touched = rev.select(_CURATED_PARTITION).distinct()
     curated = spark.read.parquet(curated_path).join(touched, _CURATED_PARTITION, "left_semi")
-    win, latest = _curated_events(curated)
+    rev_keys = rev.select(*KEYS).distinct()
+    untouched = curated.join(rev_keys, KEYS, "left_anti")
+    win, latest = _curated_events(curated.join(rev_keys, KEYS, "left_semi"))
     # Stored winners take part only in choosing the winner, stored latest records
     # only in choosing the latest record.
     order = F.struct("ts", "prio", "revision_id", "record_id", "action", "cases", "deaths")
@@ -316,7 +321,7 @@ def merge_revisions(spark: SparkSession, curated_path: str, revisions: DataFrame
         F.max(F.when(~F.col("__win_only"), F.struct("ts", "record_id", "code"))).alias("latest"),
     )
     shared_root(spark)
-    merged = _curated_rows(resolved).checkpoint()
+    merged = _curated_rows(resolved).unionByName(untouched.select(*_curated_rows(resolved).columns)).checkpoint()
     write_parquet(merged, curated_path, partition_by=[_CURATED_PARTITION], dynamic_partitions=True, rebalance=True)
 
 
@@ -350,9 +355,10 @@ def snapshot_changes(
     """Area-days whose current record at load cut-off ``t2`` differs from that at ``t1``."""
     if not t1 < t2:
         raise ValueError("t1 must be earlier than t2")
-    rec = distinct_records(
-        tables.case_reports(spark, tables_dir).where(F.col("area_code").isNotNull() & F.col("date_rep").isNotNull())
-    ).where(F.col("load_date") <= F.lit(t2))
+    keyed = tables.case_reports(spark, tables_dir).where(
+        F.col("area_code").isNotNull() & F.col("date_rep").isNotNull() & (F.col("load_date") <= F.lit(t2))
+    )
+    rec = distinct_records(keyed, [*KEYS, "load_date", "cases", "deaths"])
     state = F.struct("load_date", "record_id", "cases", "deaths")
     g = rec.groupBy(*KEYS).agg(
         F.max(F.when(F.col("load_date") <= F.lit(t1), state)).alias("s1"), F.max(state).alias("s2")
