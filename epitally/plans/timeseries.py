@@ -282,7 +282,6 @@ def spike_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     d = area_daily(tables.case_reports(spark, tables_dir)).withColumn("__day", day_number("date_rep"))
     w = Window.partitionBy("area_code").orderBy("__day").rangeBetween(-28, -1)
-    big = "decimal(38,0)"
     s = d.select(
         "area_code",
         "date_rep",
@@ -290,15 +289,16 @@ def spike_days(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.avg("cases").over(w).alias("mean_28d"),
         F.stddev_pop("cases").over(w).alias("sd_28d"),
         F.count(F.lit(1)).over(w).alias("history_days"),
-        F.sum(F.col("cases").cast(big)).over(w).alias("__s"),
-        F.sum(F.col("cases").cast(big) * F.col("cases").cast(big)).over(w).alias("__q"),
-    )
-    n = F.col("history_days").cast(big)
-    lead = n * F.col("cases").cast(big) - F.col("__s")
-    spread = n * F.col("__q") - F.col("__s") * F.col("__s")
-    return s.where((F.col("history_days") >= 7) & (lead > 0) & (lead * lead > F.lit(9).cast(big) * spread)).drop(
-        "__s", "__q"
+        F.sum("cases").over(w).alias("__s"),
+        F.sum(F.try_multiply("cases", "cases")).over(w).alias("__q"),
     )
+    n, c, total, squares = F.col("history_days"), F.col("cases"), F.col("__s"), F.col("__q")
+    lead = F.try_subtract(F.try_multiply(n, c), total)
+    spread = F.try_subtract(F.try_multiply(n, squares), F.try_multiply(total, total))
+    exact = (lead > 0) & (F.try_multiply(lead, lead) > F.try_multiply(F.lit(9).cast("long"), spread))
+    # Long arithmetic is exact; should it overflow (NULL), fall back to doubles.
+    approx = (c > F.col("mean_28d") + F.lit(3.0) * F.col("sd_28d")) & (c > F.col("mean_28d"))
+    return s.where((n >= 7) & F.coalesce(exact, approx)).drop("__s", "__q")
 
 
 def area_daily_series_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
