@@ -324,31 +324,49 @@ def area_daily_series_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ahead.select("area_code", F.inline(days))
 
 
-def absorb_series(values: list[int]) -> list[int]:
-    """Offset each negative value against earlier values, latest first, none below 0.
+def _absorber():
+    """Build the offset function and its per-area pandas wrapper.
 
-    A negative value becomes 0 and its size is taken from earlier days, the most
-    recent first, each reduced at most to 0; whatever earlier days cannot absorb is
-    dropped. Runs in linear time with a stack of days that still hold a positive value.
+    Both are created inside this function so that they are shipped to executors by
+    value: the workers need not be able to import this package.
     """
-    out = [0] * len(values)
-    stack: list[int] = []
-    for i, v in enumerate(values):
-        if v >= 0:
-            out[i] = v
-            if v > 0:
-                stack.append(i)
-            continue
-        need = -v
-        while need > 0 and stack:
-            j = stack[-1]
-            take = min(out[j], need)
-            out[j] -= take
-            need -= take
-            if out[j] == 0:
-                stack.pop()
-    return out
 
+    def absorb(values: list[int]) -> list[int]:
+        """Offset each negative value against earlier values, latest first, none below 0.
+
+        A negative value becomes 0 and its size is taken from earlier days, the most
+        recent first, each reduced at most to 0; whatever earlier days cannot absorb
+        is dropped. Runs in linear time with a stack of days that still hold a
+        positive value.
+        """
+        out = [0] * len(values)
+        stack: list[int] = []
+        for i, v in enumerate(values):
+            if v >= 0:
+                out[i] = v
+                if v > 0:
+                    stack.append(i)
+                continue
+            need = -v
+            while need > 0 and stack:
+                j = stack[-1]
+                take = min(out[j], need)
+                out[j] -= take
+                need -= take
+                if out[j] == 0:
+                    stack.pop()
+        return out
+
+    def per_area(pdf):
+        pdf = pdf.sort_values("date_rep", kind="stable")
+        out = pdf[["area_code", "date_rep", "raw_cases"]].copy()
+        out["adjusted_cases"] = absorb([int(v) for v in pdf["raw_cases"]])
+        return out
+
+    return absorb, per_area
+
+
+absorb_series, _absorb_group = _absorber()
 
 _ABSORB_SCHEMA = T.StructType(
     [
@@ -360,14 +378,6 @@ _ABSORB_SCHEMA = T.StructType(
 )
 
 
-def _absorb_group(pdf):
-    pdf = pdf.sort_values("date_rep", kind="stable")
-    raw = [int(v) for v in pdf["raw_cases"]]
-    out = pdf[["area_code", "date_rep", "raw_cases"]].copy()
-    out["adjusted_cases"] = absorb_series(raw)
-    return out
-
-
 def absorb_negative_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily area series in which every negative day has been absorbed by earlier days.
 
