@@ -187,3 +187,55 @@ def forecast_monthly_cases(spark: SparkSession, tables_dir: str, history: int =
         "history_months",
         F.greatest(value, F.lit(0.0)).alias("forecast_cases"),
     )
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str, history: int = 6) -> DataFrame:
+    """Held-out accuracy of the monthly trend forecast, against carrying the last month forward.
+
+    For every code and reported month that has at least two earlier reported
+    months, the month is forecast from the ``history`` months before it (the same
+    least-squares trend, floored at 0, as ``forecast_monthly_cases``) and compared
+    with what was reported. One row per code: months evaluated, mean absolute
+    error of the trend and of the naive last-month forecast, and the trend's mean
+    absolute error relative to the mean reported total. All of it is window
+    aggregates over monthly totals, one row per code and month.
+    """
+    r = tables.case_reports(spark, tables_dir).where(F.col("date_rep").isNotNull() & _valid_code())
+    monthly = r.groupBy(CODE, month_start("date_rep").alias("month_start")).agg(
+        F.sum(zero_if_null("cases")).alias("cases")
+    )
+    idx = (F.year("month_start") * 12 + F.month("month_start")).cast("double")
+    m = monthly.withColumn("__i", idx).withColumn("__y", F.col("cases").cast("double"))
+    before = Window.partitionBy(CODE).orderBy("month_start").rowsBetween(-history, -1)
+    ordered = Window.partitionBy(CODE).orderBy("month_start")
+    fitted = m.select(
+        CODE,
+        "month_start",
+        "__y",
+        "__i",
+        F.regr_slope("__y", "__i").over(before).alias("__slope"),
+        F.regr_intercept("__y", "__i").over(before).alias("__icpt"),
+        F.count(F.lit(1)).over(before).alias("__n"),
+        F.lag("__y").over(ordered).alias("__last"),
+    ).where(F.col("__n") >= 2)
+    trend = F.greatest(F.col("__icpt") + F.col("__slope") * F.col("__i"), F.lit(0.0))
+    trend = F.when(F.col("__slope").isNull(), F.col("__last")).otherwise(trend)
+    errors = fitted.select(
+        CODE,
+        "__y",
+        F.abs(trend - F.col("__y")).alias("__err"),
+        F.abs(F.col("__last") - F.col("__y")).alias("__naive"),
+    )
+    g = errors.groupBy(CODE).agg(
+        F.count(F.lit(1)).alias("months_evaluated"),
+        F.avg("__err").alias("trend_mae"),
+        F.avg("__naive").alias("naive_mae"),
+        F.avg("__y").alias("__mean"),
+    )
+    return g.select(
+        CODE,
+        "months_evaluated",
+        "trend_mae",
+        "naive_mae",
+        F.when(F.col("__mean") != 0, F.col("trend_mae") / F.abs(F.col("__mean"))).alias("trend_relative_mae"),
+    )

@@ -103,3 +103,48 @@ def test_validation_split_is_exhaustive(spark, data_root, scratch):
     assert n_valid + n_bad == total
     assert spark.read.parquet(f"{scratch}/valid").columns == tables.RAW_COLUMNS
     assert spark.read.parquet(f"{scratch}/quarantine").where("size(reasons) = 0").count() == 0
+
+
+def _least_squares(xs, ys):
+    n = len(xs)
+    mx, my = sum(xs) / n, sum(ys) / n
+    sxx = sum((x - mx) ** 2 for x in xs)
+    if sxx == 0:
+        return None
+    slope = sum((x - mx) * (y - my) for x, y in zip(xs, ys)) / sxx
+    return slope, my - slope * mx
+
+
+def test_backtest_matches_brute_force(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    monthly = defaultdict(dict)
+    for code, month, cases in duck(
+        "SELECT country_territory_code, CAST(date_trunc('month', date_rep) AS DATE), "
+        "CAST(sum(coalesce(cases, 0)) AS BIGINT) FROM case_reports "
+        "WHERE date_rep IS NOT NULL AND country_territory_code IS NOT NULL AND country_territory_code <> '' "
+        "GROUP BY 1, 2",
+        d,
+    ):
+        monthly[code][month] = cases
+    expected = {}
+    for code, series in monthly.items():
+        months = sorted(series)
+        errs, naive = [], []
+        for k, month in enumerate(months):
+            prior = months[max(0, k - 6) : k]
+            if len(prior) < 2:
+                continue
+            xs = [p.year * 12 + p.month for p in prior]
+            ys = [series[p] for p in prior]
+            fit = _least_squares(xs, ys)
+            guess = ys[-1] if fit is None else max(fit[1] + fit[0] * (month.year * 12 + month.month), 0.0)
+            errs.append(abs(guess - series[month]))
+            naive.append(abs(series[months[k - 1]] - series[month]))
+        if errs:
+            expected[code] = (len(errs), sum(errs) / len(errs), sum(naive) / len(naive))
+    got = {r[0]: (r[1], r[2], r[3]) for r in est.forecast_backtest(spark, d).collect()}
+    assert got.keys() == expected.keys()
+    for code, (n, mae, naive_mae) in expected.items():
+        assert got[code][0] == n
+        assert got[code][1] == pytest.approx(mae, rel=1e-6, abs=1e-6)
+        assert got[code][2] == pytest.approx(naive_mae, rel=1e-9)
