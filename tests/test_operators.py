@@ -159,3 +159,29 @@ def test_project_columns_renames_and_checks(spark):
     with pytest.raises(ValueError):
         project_columns(df, ["missing"])
     assert [r[0] for r in preview_rows(df, 2, ["x"]).collect()] == [1, 2]
+
+
+def test_cogroup_tagged_equals_cogroup(spark):
+    from epitally.operators.relational import cogroup_tagged
+
+    left, right = _kv(spark, [1, 1, None, 2]), _kv(spark, [1, None, 3])
+    a = cogroup({"a": left, "b": right}, ["k"])
+    tagged = left.withColumn("t", F.lit("a")).unionByName(right.withColumn("t", F.lit("b")))
+    b = cogroup_tagged(tagged, ["k"], "t", ["a", "b"])
+
+    def norm(df):
+        return sorted(
+            ((r["k"], sorted(tuple(x) for x in r["a"]), sorted(tuple(x) for x in r["b"])) for r in df.collect()),
+            key=repr,
+        )
+
+    assert norm(a) == norm(b)
+
+
+def test_overlap_check_normalizes_paths(spark, scratch):
+    from epitally.sources.sinks import check_disjoint
+
+    check_disjoint(spark, [f"{scratch}/in"], f"{scratch}/input2")
+    for out in (f"{scratch}/in/", f"file:{scratch}/in", f"{scratch}/in/x/../y", f"{scratch}"):
+        with pytest.raises(ValueError):
+            check_disjoint(spark, [f"{scratch}/in"], out)
