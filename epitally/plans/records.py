@@ -261,8 +261,30 @@ def _curated_rows(resolved: DataFrame) -> DataFrame:
 
 
 def build_curated(reports: DataFrame, path: str) -> int:
-    """Write the current reports (latest record per area-day) as the curated table."""
-    resolved = resolve_events(_record_events(reports))
+    """Write the current reports (latest record per area-day) as the curated table.
+
+    With records only, the winning event and the latest record are the same row,
+    so one aggregation finds both.
+    """
+    events = _record_events(reports)
+    best = events.groupBy(*KEYS).agg(
+        F.max(F.struct("ts", "record_id", "cases", "deaths", "code")).alias("b")
+    )
+    resolved = best.select(
+        *KEYS,
+        F.struct(
+            F.col("b.ts").alias("ts"),
+            F.lit(0).alias("prio"),
+            F.lit(None).cast("long").alias("revision_id"),
+            F.col("b.record_id").alias("record_id"),
+            F.lit("record").alias("action"),
+            F.col("b.cases").alias("cases"),
+            F.col("b.deaths").alias("deaths"),
+        ).alias("win"),
+        F.struct(F.col("b.ts").alias("ts"), F.col("b.record_id").alias("record_id"), F.col("b.code").alias("code")).alias(
+            "latest"
+        ),
+    )
     return write_parquet(_curated_rows(resolved), path, partition_by=[_CURATED_PARTITION], rebalance=True)
 
 
