@@ -189,6 +189,33 @@ def stream_ingest_new_files(
     return _start_available(writer, "ingest_new_files")
 
 
+def stream_filter_region(
+    spark: SparkSession,
+    landing_dir: str,
+    checkpoint_dir: str,
+    output: str,
+    column: str = "continent_exp",
+    value: str = "Europe",
+    max_files_per_trigger: int = 8,
+    batch_size: int = DEFAULT_BATCH_SIZE,
+) -> StreamingQuery:
+    """Append the landed rows whose ``column`` equals ``value`` exactly, all columns, to ``output``.
+
+    The streaming form of the Europe filter: the predicate reaches the file scan,
+    the file sink commits each micro-batch once, and the checkpoint records which
+    files were read.
+    """
+    stream = report_stream(spark, landing_dir, max_files_per_trigger).where(F.col(column) == F.lit(value))
+    writer = (
+        stream.writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", checkpoint_dir)
+        .option("maxRecordsPerFile", file_ceiling(batch_size))
+        .option("path", output)
+    )
+    return _start_available(writer, "filter_region")
+
+
 def stream_validate_quarantine(
     spark: SparkSession,
     landing_dir: str,

@@ -141,3 +141,15 @@ def test_dedupe_with_watermark_bounds_state_and_keeps_records(spark, scratch):
     streams.stream_dedupe_records(spark, landing, f"{scratch}/ck", f"{scratch}/out", watermark_delay="30 days")
     ids = sorted(r[0] for r in spark.read.parquet(f"{scratch}/out").select("record_id").collect())
     assert ids == list(range(10))
+
+
+def test_stream_filter_keeps_exact_matches_once(spark, scratch):
+    rows = [_row(i, continent_exp=["Europe", "europe", None, "Asia"][i % 4]) for i in range(40)]
+    landing = f"{scratch}/landing"
+    _land(landing, "a", rows[:20])
+    streams.stream_filter_region(spark, landing, f"{scratch}/ck", f"{scratch}/out")
+    _land(landing, "b", rows[20:])
+    streams.stream_filter_region(spark, landing, f"{scratch}/ck", f"{scratch}/out")
+    streams.stream_filter_region(spark, landing, f"{scratch}/ck", f"{scratch}/out")
+    ids = sorted(r[0] for r in spark.read.parquet(f"{scratch}/out").select("record_id").collect())
+    assert ids == [i for i in range(40) if i % 4 == 0]
