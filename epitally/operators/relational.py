@@ -35,12 +35,15 @@ def join_null_safe(
     how: str = "inner",
     left_prefix: str = "",
     right_prefix: str = "",
+    condition: Column | None = None,
 ) -> DataFrame:
     """Equi-join on a composite key in which NULL equals NULL.
 
     Every left row is paired with every right row of its key (many-to-many).
     Non-key columns are prefixed to keep them apart; key columns appear once.
-    Spark still plans this as a hash or sort-merge join on the keys.
+    ``condition`` may add a predicate over the prefixed columns (for example
+    ``F.col("a_id") < F.col("b_id")``). Spark still plans this as a hash or
+    sort-merge join on the keys.
     """
     keys = list(keys)
     lcols = [c for c in left.columns if c not in keys]
@@ -48,6 +51,8 @@ def join_null_safe(
     lt = left.select(*[F.col(k).alias(f"__l_{k}") for k in keys], *[F.col(c).alias(left_prefix + c) for c in lcols])
     rt = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys], *[F.col(c).alias(right_prefix + c) for c in rcols])
     cond = reduce(lambda a, b: a & b, [lt[f"__l_{k}"].eqNullSafe(rt[f"__r_{k}"]) for k in keys])
+    if condition is not None:
+        cond = cond & condition
     joined = lt.join(rt, cond, how)
     key_cols = [F.coalesce(F.col(f"__l_{k}"), F.col(f"__r_{k}")).alias(k) for k in keys]
     return joined.select(

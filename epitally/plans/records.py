@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from epitally import tables
 from epitally.functions import month_start
+from epitally.operators.relational import join_null_safe
 from epitally.sources.sinks import write_parquet
 from epitally.workspace import fresh_dir, shared_root
 
@@ -152,23 +153,19 @@ def conflicting_rereports(spark: SparkSession, tables_dir: str) -> DataFrame:
     equi-join on the key; re-reported keys hold few records each.
     """
     rec = distinct_records(tables.case_reports(spark, tables_dir), [*KEYS, "cases", "deaths", "load_date"])
-    a, b = rec.alias("a"), rec.alias("b")
-    cond = (
-        F.col("a.area_code").eqNullSafe(F.col("b.area_code"))
-        & F.col("a.date_rep").eqNullSafe(F.col("b.date_rep"))
-        & (F.col("a.record_id") < F.col("b.record_id"))
+    pairs = join_null_safe(
+        rec, rec, KEYS, left_prefix="a_", right_prefix="b_", condition=F.col("a_record_id") < F.col("b_record_id")
     )
-    return a.join(b, cond, "inner").select(
-        F.col("a.area_code").alias("area_code"),
-        F.col("a.date_rep").alias("date_rep"),
-        F.col("a.record_id").alias("record_id_a"),
-        F.col("b.record_id").alias("record_id_b"),
-        F.col("a.cases").alias("cases_a"),
-        F.col("b.cases").alias("cases_b"),
-        F.col("a.deaths").alias("deaths_a"),
-        F.col("b.deaths").alias("deaths_b"),
-        F.col("a.load_date").alias("load_date_a"),
-        F.col("b.load_date").alias("load_date_b"),
+    return pairs.select(
+        *KEYS,
+        F.col("a_record_id").alias("record_id_a"),
+        F.col("b_record_id").alias("record_id_b"),
+        F.col("a_cases").alias("cases_a"),
+        F.col("b_cases").alias("cases_b"),
+        F.col("a_deaths").alias("deaths_a"),
+        F.col("b_deaths").alias("deaths_b"),
+        F.col("a_load_date").alias("load_date_a"),
+        F.col("b_load_date").alias("load_date_b"),
     )
 
 
