@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def group_sum(df: DataFrame, keys: Iterable[str], measures: Mapping[str, str | Column]) -> DataFrame:
+def group_sum(df: DataFrame, keys: Iterable[str | Column], measures: Mapping[str, str | Column]) -> DataFrame:
     """One row per distinct key; ``measures`` maps output name to the column summed.
 
+    Keys are column names or (aliased) expressions.
+
     NULL is a key value of its own. Spark plans a partial aggregate before the
     shuffle, so a hot key costs one row per task, not one row per input row.
     """

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from epitally import tables
 from epitally.functions import cleaned_record_columns
-from epitally.operators.relational import cogroup_tagged
+from epitally.operators.relational import cogroup_tagged, group_sum
 from epitally.operators.selection import filter_equals
 from epitally.sources.sinks import DEFAULT_BATCH_SIZE, check_disjoint, write_parquet
 from epitally.sources.parquet import scan_parquet
@@ -124,11 +124,12 @@ def monthly_code_totals(reports: DataFrame, codes: Sequence[str] | None = None)
     """Cleaned totals per (year, code, month); optionally only for exactly matching codes."""
     c, raw_code = _clean_keyed(reports)
     src = reports.where(raw_code.isin(list(codes))) if codes is not None else reports
-    return src.groupBy(
+    keys = [
         c["year"].alias("year"),
         c["country_territory_code"].alias("country_territory_code"),
         c["month"].alias("month"),
-    ).agg(F.sum(c["cases"]).alias("sum_cases"), F.sum(c["deaths"]).alias("sum_deaths"))
+    ]
+    return group_sum(src, keys, {"sum_cases": c["cases"], "sum_deaths": c["deaths"]})
 
 
 def compare_table(

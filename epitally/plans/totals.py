@@ -23,7 +23,7 @@ from epitally.functions import (
     utc_date,
     zero_if_null,
 )
-from epitally.operators.relational import lookup_join
+from epitally.operators.relational import group_sum, lookup_join
 from epitally.operators.selection import filter_in
 
 CODE = "country_territory_code"
@@ -225,9 +225,8 @@ def monthly_country_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned totals per (year, code, month) for all codes, NULL a value of its own."""
     r = _reports(spark, tables_dir)
     c = cleaned_record_columns(r)
-    return r.groupBy(
-        c["year"].alias("year"), c[CODE].alias(CODE), c["month"].alias("month")
-    ).agg(F.sum(c["cases"]).alias("sum_cases"), F.sum(c["deaths"]).alias("sum_deaths"))
+    keys = [c["year"].alias("year"), c[CODE].alias(CODE), c["month"].alias("month")]
+    return group_sum(r, keys, {"sum_cases": c["cases"], "sum_deaths": c["deaths"]})
 
 
 def continent_monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
