@@ -1,6 +1,6 @@
 """Totals of cases and deaths by period, territory, continent and area.
 
-Every report here is one or two hash aggregations. Spark aggregates partially in
+Every report here is one or two aggregations. Spark aggregates partially in
 each task before the shuffle, so a territory holding a large share of all rows
 costs one partial row per task and key, not a skewed reducer. Lookups against the
 territory registry broadcast the registry only after checking its size.
