@@ -165,18 +165,16 @@ def flag_rule_breaks(reports: DataFrame, registry: DataFrame) -> DataFrame:
     )
     j = lookup_join(reports, reg, reports[CODE] == reg["__known"], "left")
     known = F.col("__known").isNotNull()
-    checks = [
-        F.when(F.col("date_rep").isNull(), F.lit("no_date")),
-        F.when(F.col("year").isNull(), F.lit("no_year")),
-        F.when(F.col("month").isNull() | (F.col("month") == ""), F.lit("no_month")),
-        F.when(~known, F.lit("unknown_code")),
-        F.when(
-            known
-            & (F.col("continent_exp").isNull() | (F.col("continent_exp") != F.col("__reg_continent"))),
-            F.lit("wrong_continent"),
-        ),
-        F.when(F.col("area_code").isNull(), F.lit("no_area")),
-    ]
+    broken = {
+        "no_date": F.col("date_rep").isNull(),
+        "no_year": F.col("year").isNull(),
+        "no_month": F.col("month").isNull() | (F.col("month") == ""),
+        "unknown_code": ~known,
+        "wrong_continent": known
+        & (F.col("continent_exp").isNull() | (F.col("continent_exp") != F.col("__reg_continent"))),
+        "no_area": F.col("area_code").isNull(),
+    }
+    checks = [F.when(broken[rule], F.lit(rule)) for rule in RULES]
     reasons = F.array_sort(F.array_compact(F.array(*checks)))
     return j.select(*[reports[c] for c in reports.columns], reasons.alias("reasons"))
 
