@@ -501,3 +501,33 @@ def europe_share_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
         "europe_share",
         F.when(F.col("cases") != 0, F.col("europe_cases").cast("double") / F.col("cases").cast("double")),
     )
+
+
+WEEKLY_NORMALIZED_SQL = """
+SELECT nullif(upper(regexp_replace(country_territory_code, '^\\s+|\\s+$', '', 'g')), '') AS code,
+       CAST(isoyear(date_rep) AS INTEGER) AS iso_year, CAST(week(date_rep) AS INTEGER) AS iso_week,
+       CAST(sum(coalesce(cases, 0)) AS BIGINT) AS cases,
+       CAST(sum(coalesce(deaths, 0)) AS BIGINT) AS deaths, count(DISTINCT date_rep) AS days
+FROM case_reports
+WHERE date_rep IS NOT NULL
+  AND nullif(upper(regexp_replace(country_territory_code, '^\\s+|\\s+$', '', 'g')), '') IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+
+def weekly_totals_normalized_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ISO-week totals per code trimmed of white space and upper-cased, so variant spellings add up.
+
+    Rows without a report date or whose normalized code is empty are skipped.
+    """
+    code = normalized_code(CODE)
+    r = _reports(spark, tables_dir).where(F.col("date_rep").isNotNull() & code.isNotNull())
+    per_day = r.groupBy(
+        code.alias("code"),
+        F.expr("extract(YEAROFWEEK FROM date_rep)").cast("int").alias("iso_year"),
+        F.weekofyear("date_rep").cast("int").alias("iso_week"),
+        "date_rep",
+    ).agg(F.sum(zero_if_null("cases")).alias("cases"), F.sum(zero_if_null("deaths")).alias("deaths"))
+    return per_day.groupBy("code", "iso_year", "iso_week").agg(
+        F.sum("cases").alias("cases"), F.sum("deaths").alias("deaths"), F.count(F.lit(1)).alias("days")
+    )

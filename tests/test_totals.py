@@ -24,6 +24,7 @@ CASES = [
     (t.reporting_delay_histogram, t.REPORTING_DELAY_SQL),
     (t.ingest_attempt_stats, t.INGEST_ATTEMPT_STATS_SQL),
     (t.europe_share_by_month, t.EUROPE_SHARE_SQL),
+    (t.weekly_totals_normalized_codes, t.WEEKLY_NORMALIZED_SQL),
 ]
 
 
