@@ -15,7 +15,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType, StructField, StructType
 
 BLOCK_BYTES = 1 << 20
 
@@ -66,6 +67,11 @@ def pack(column: pa.Array) -> Texts:
     return Texts(raw[at[0] : at[-1]], at - at[0])
 
 
+def column(values, kind: DataType) -> pa.Array:
+    """An Arrow array of a Spark type, also where every value is NULL."""
+    return pa.array(values, to_arrow_type(kind))
+
+
 def blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, int, Texts]]:
     """Consecutive row ranges ``lo:hi`` of a column with their texts, each about ``size`` bytes."""
     whole = pack(column)
@@ -176,14 +182,13 @@ def map_texts(
     Only the two named columns are read, so others may have any name.
     """
     rows = docs.select(docs[id_col], docs[text_col].cast("string").alias("text"))
-    names = [f.name for f in fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, column = batch.column(0), batch.column(1)
-            for lo, hi, texts in blocks(column):
+            ids = batch.column(0)
+            for lo, hi, texts in blocks(batch.column(1)):
                 found = compute(texts)
-                columns = [c if isinstance(c := found[n], pa.Array) else pa.array(c) for n in names]
-                yield pa.RecordBatch.from_arrays([ids.slice(lo, hi - lo), *columns], [id_col, *names])
+                columns = [c if isinstance(c := found[f.name], pa.Array) else column(c, f.dataType) for f in fields]
+                yield pa.RecordBatch.from_arrays([ids.slice(lo, hi - lo), *columns], [id_col, *(f.name for f in fields)])
 
     return rows.mapInArrow(run, StructType([rows.schema[0], *fields]))
