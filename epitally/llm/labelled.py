@@ -15,12 +15,12 @@ def labelled_sample(
     docs: DataFrame,
     labels: DataFrame,
     label: str,
-    most: int,
+    most: tuple[int, int],
     allowed: Column | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Up to ``most`` documents of each class (columns ``doc_id, text, label``), chosen by a hash of the id.
+    """Up to ``most`` documents labelled 0 and 1 (columns ``doc_id, text, label``), chosen by a hash of the id.
 
     Rows without an id or label are left out; an id labelled both ways counts as 1. The
     chosen labels are few by construction, so they are sent to the tasks that read the texts.
@@ -30,6 +30,6 @@ def labelled_sample(
         known = known.where(allowed)
     known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
     order = [F.xxhash64("doc_id"), "doc_id"]
-    chosen = known.where("label = 1").orderBy(*order).limit(most).unionAll(known.where("label = 0").orderBy(*order).limit(most))
+    chosen = known.where("label = 0").orderBy(*order).limit(most[0]).unionAll(known.where("label = 1").orderBy(*order).limit(most[1]))
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     return texts.join(F.broadcast(chosen), "doc_id")

@@ -21,7 +21,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 BLOCK_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15 | 1
-_MIX = np.uint64(0xD6E8FEB86659FD93)
+MIX = np.uint64(0xD6E8FEB86659FD93)
 _CODES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -126,8 +126,8 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def mixed(h: np.ndarray) -> np.ndarray:
     """Spreads every bit of 64-bit values over all bits."""
-    h = (h ^ (h >> np.uint64(32))) * _MIX
-    h = (h ^ (h >> np.uint64(29))) * _MIX
+    h = (h ^ (h >> np.uint64(32))) * MIX
+    h = (h ^ (h >> np.uint64(29))) * MIX
     return h ^ (h >> np.uint64(32))
 
 
@@ -154,7 +154,7 @@ def windows(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarra
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     joint = np.zeros(n, np.uint64)
     for j in range(size):
-        joint = (joint ^ hashes[j : j + n]) * _MIX
+        joint = (joint ^ hashes[j : j + n]) * MIX
         joint ^= joint >> np.uint64(31)
     inside = np.ones(n, bool)
     for back in range(1, size):

@@ -110,7 +110,7 @@ def statistics(texts: packed.Texts) -> tuple[dict[str, np.ndarray], np.ndarray]:
 
 def fit_rules(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> boosted_trees.BoostedTrees:
     """Trees fitted on at most ``sample`` labelled texts of each class; only their statistics leave the tasks."""
-    rows = labelled_sample(docs, labels, "quality", sample)
+    rows = labelled_sample(docs, labels, "quality", (sample, sample))
 
     def run(batches):
         for batch in batches:
