@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegerType, StructField, StructType
+
+from epitally.llm import packed
 
 
 def remainder(id_col: str, parts: int) -> Column:
@@ -33,3 +39,20 @@ def labelled_sample(
     chosen = known.where("label = 0").orderBy(*order).limit(most[0]).unionAll(known.where("label = 1").orderBy(*order).limit(most[1]))
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     return texts.join(F.broadcast(chosen), "doc_id")
+
+
+def gather(sample: DataFrame, compute: Callable[[packed.Texts], object], kind: DataType) -> pa.Table:
+    """What ``compute`` finds in each text of a labelled sample, as columns ``doc_id, label, found``.
+
+    Texts stay in the tasks; the result comes to the driver, sorted by id.
+    """
+    rows = sample.select("doc_id", "label", "text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo, hi, texts in packed.blocks(batch.column(2)):
+                part = batch.slice(lo, hi - lo)
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), packed.column(compute(texts), kind)], ["doc_id", "label", "found"])
+
+    schema = StructType([rows.schema[0], StructField("label", IntegerType()), StructField("found", kind)])
+    return rows.mapInArrow(run, schema).toArrow().sort_by("doc_id")

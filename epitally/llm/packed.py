@@ -100,14 +100,17 @@ LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
 
 def words(texts: Texts, inside: np.ndarray = NON_BLANK) -> Words:
-    """Maximal runs of bytes of the class ``inside``; a run ends with its text."""
+    """Maximal runs of bytes of the class ``inside``; a run ends with its text.
+
+    The table may also number several classes from 1; a run then keeps to one of them.
+    """
     member = inside[texts.data]
     cut = np.zeros(len(member) + 1, bool)
     cut[texts.offsets] = True
-    before, after = np.zeros(len(member), bool), np.zeros(len(member), bool)
-    before[1:], after[:-1] = member[:-1], member[1:]
-    starts = np.flatnonzero(member & (cut[:-1] | ~before))
-    ends = np.flatnonzero(member & (cut[1:] | ~after)) + 1
+    if len(member):
+        cut[1:-1] |= member[1:] != member[:-1]
+    starts = np.flatnonzero((member != 0) & cut[:-1])
+    ends = np.flatnonzero((member != 0) & cut[1:]) + 1
     return Words(starts, ends, np.searchsorted(starts, texts.offsets))
 
 
@@ -170,6 +173,17 @@ def totals(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return sums[first[1:]] - sums[first[:-1]]
 
 
+def passages(texts: Texts, inside: np.ndarray, size: int, most: int) -> list[list[str]]:
+    """Passages of ``size`` words, at most ``most`` of every text, spread evenly over it."""
+    spans, out = words(texts, inside), []
+    for a, b in zip(spans.first[:-1], spans.first[1:], strict=True):
+        begins = np.arange(a, b, size)
+        if len(begins) > most:
+            begins = begins[np.linspace(0, len(begins) - 1, most).astype(int)]
+        out.append([texts.data[spans.starts[s] : spans.ends[min(s + size, b) - 1]].tobytes().decode("utf-8", "replace") for s in begins])
+    return out
+
+
 def map_texts(
     docs: DataFrame,
     compute: Callable[[Texts], dict[str, object]],

@@ -9,12 +9,11 @@ never raise a score.
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, StructField
 
 from epitally.llm import boosted_trees, packed
-from epitally.llm.labelled import labelled_sample
+from epitally.llm.labelled import gather, labelled_sample
 
 #: Texts of each class that the trees are fitted on, at most.
 SAMPLE = 4_000
@@ -112,14 +111,8 @@ def fit_rules(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> boost
     """Trees fitted on at most ``sample`` labelled texts of each class; only their statistics leave the tasks."""
     rows = labelled_sample(docs, labels, "quality", (sample, sample))
 
-    def run(batches):
-        for batch in batches:
-            for lo, hi, texts in packed.blocks(batch.column("text")):
-                x = statistics(texts)[1]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(lo, hi - lo), batch.column("label").slice(lo, hi - lo), pa.array(list(x), pa.list_(pa.float64()))], ["doc_id", "label", "x"])
-
-    found = rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, label int, x array<double>").toArrow().sort_by("doc_id")
-    x = np.array(found["x"].to_pylist()).reshape(-1, len(FEATURES))
+    found = gather(rows, lambda texts: list(statistics(texts)[1]), ArrayType(DoubleType()))
+    x = np.array(found["found"].to_pylist()).reshape(-1, len(FEATURES))
     return boosted_trees.fit(x, found["label"].to_numpy().astype(float), np.array(list(FEATURES.values())))
 
 

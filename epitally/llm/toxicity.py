@@ -20,10 +20,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField
+from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField
 
 from epitally.llm import packed
-from epitally.llm.labelled import labelled_sample, remainder
+from epitally.llm.labelled import gather, labelled_sample, remainder
 
 SIZES = (3, 4, 5, 6)
 PASSAGE_WORDS = 8
@@ -128,17 +128,6 @@ def _calibrated(model: ToxicityModel, worst: np.ndarray, labels: np.ndarray) ->
     return ToxicityModel(model.weight, model.bias, float(max(w[0], 0)), float(w[1]))
 
 
-def _sampled(texts: packed.Texts, most: int) -> list[list[str]]:
-    """At most ``most`` passages of every text, spread evenly over it."""
-    spans, out = packed.words(texts, _LETTERS), []
-    for a, b in zip(spans.first[:-1], spans.first[1:], strict=True):
-        starts = np.arange(a, b, PASSAGE_WORDS)
-        if len(starts) > most:
-            starts = starts[np.linspace(0, len(starts) - 1, most).astype(int)]
-        out.append([texts.data[spans.starts[s] : spans.ends[min(s + PASSAGE_WORDS, b) - 1]].tobytes().decode("utf-8", "replace") for s in starts])
-    return out
-
-
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -154,23 +143,16 @@ def fit_toxicity(
     """
     rows = labelled_sample(docs, labels, "toxic", sample, allowed).withColumn("fold", F.pmod(F.xxhash64(F.lit("fold"), "doc_id"), F.lit(4)))
 
-    def gather(some: DataFrame, compute, sql_kind: str, kind: pa.DataType) -> pa.Table:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for lo, hi, texts in packed.blocks(batch.column(2)):
-                    part = batch.slice(lo, hi - lo)
-                    yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(compute(texts), kind)], ["doc_id", "label", "found"])
-
-        some = some.select("doc_id", "label", "text")
-        id_kind = some.schema["doc_id"].dataType.simpleString()
-        return some.mapInArrow(run, f"doc_id {id_kind}, label int, found {sql_kind}").toArrow().sort_by("doc_id")
-
-    found = gather(rows.where("fold > 0"), lambda texts: _sampled(texts, sample_passages), "array<string>", pa.list_(pa.string()))
+    found = gather(
+        rows.where("fold > 0"),
+        lambda texts: packed.passages(texts, _LETTERS, PASSAGE_WORDS, sample_passages),
+        ArrayType(StringType()),
+    )
     known = np.repeat(found["label"].to_numpy(), pc.list_value_length(found["found"]).to_numpy())
     if len(np.unique(known)) < 2:
         return ToxicityModel(np.zeros(1 << BUCKET_BITS), 0.0, 0.0, -30.0)
     model = train(pc.list_flatten(found["found"]).to_numpy(), known)
-    found = gather(rows.where("fold = 0"), model.worst, "double", pa.float64())
+    found = gather(rows.where("fold = 0"), model.worst, DoubleType())
     return _calibrated(model, found["found"].to_numpy(), found["label"].to_numpy())
 
 
