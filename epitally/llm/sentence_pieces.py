@@ -6,9 +6,9 @@ of them may improve the best score of reaching this position (Viterbi). The path
 highest total score gives the ids. Characters that no piece holds are spelt in bytes, so
 decoding gives back every text exactly.
 
-No piece of a vocabulary has a blank behind another sign, so chunks that begin with their
-blanks are encoded apart, and each distinct chunk once. (For a vocabulary that has such
-pieces, the whole text is one chunk.)
+Pieces seldom mix letters with other signs, or have blanks behind either. Where a
+vocabulary has no such piece, runs of letters and of other signs, each with the blanks
+before it, are encoded apart, and each distinct one once. Otherwise a text is one chunk.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ from epitally.llm import packed
 from epitally.llm.chunk_codes import ChunkCodes, flat
 
 MODEL = "piece_bpe_32k.model"
+#: Letters or other signs, with the blanks before them; or blanks at the end.
+RUNS = re.compile(r" *(?:[^\W\d_²]+|(?:[^\w ]|[\d_²])+)| +")
 #: A byte's score, below that of the worst piece.
 BYTE_PENALTY = 10.0
 
@@ -66,7 +68,7 @@ class PieceCodec:
             self.automaton.add_word(text, (len(text), score, i))
         self.automaton.make_automaton()
         self.byte_score = min((s for _, t, s in pieces.texts if t.strip()), default=0.0) - BYTE_PENALTY
-        self.apart = all(" " not in t.lstrip(" ") for _, t, _ in pieces.texts)
+        self.apart = all(RUNS.fullmatch(t) for _, t, _ in pieces.texts)
         self.chunks = ChunkCodes(lambda new: flat([self.best(c) for c in new]))
         self.bytes = [b""] * (1 + max([i for i, _, _ in pieces.texts] + list(pieces.byte_ids)))
         for i, text, _ in pieces.texts:
@@ -109,7 +111,7 @@ class PieceCodec:
             text = texts.text(i)
             if text and self.pieces.blank_first:
                 text = " " + text
-            chunked.append(re.findall(" +[^ ]*|^[^ ]+", text) if self.apart else [text] if text else [])
+            chunked.append(RUNS.findall(text) if self.apart else [text] if text else [])
         return self.chunks.texts(chunked)
 
     def decode(self, ids: list[int]) -> str:
