@@ -190,6 +190,28 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     return found.unionAll(rows.where("not worded").select(id_col, F.col(id_col), F.lit(1).cast("long")))
 
 
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The documents with all their columns, but of each group only the one with the smallest id.
+
+    Texts without words all stay. Of rows that repeat id and text, any one stays.
+    """
+    roots = near_duplicate_groups(docs, text_col, **options)
+    worded = F.coalesce(F.col(text_col).rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    rows = docs.where(worded).groupBy(F.col(id_col).alias("id"), _digest(text_col).alias("node")).agg(F.count("*").alias("rows"))
+    rows = rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    groups = rows.groupBy("root").agg(F.sum("rows").alias("size"), F.min(F.struct("id", "node", "rows")).alias("stays")).where("size > 1")
+    nodes = rows.join(groups, "root").select("node", "stays").distinct().checkpoint()
+
+    whole = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), _digest(text_col).alias("own"))
+    whole = whole.join(nodes, whole["own"] == nodes["node"], "left")
+    stays = (F.col("own") == F.col("stays.node")) & F.col(f"row.`{id_col}`").eqNullSafe(F.col("stays.id"))
+    repeated = F.coalesce(F.col("stays.rows") > 1, F.lit(False))
+    out = whole.where((F.col("stays").isNull() | stays) & ~repeated).select("row.*")
+    if not nodes.where("stays.rows > 1").isEmpty():
+        out = out.unionAll(whole.where(stays & repeated).dropDuplicates(["own"]).select("row.*"))
+    return out
+
+
 def near_duplicate_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     return find_near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"))

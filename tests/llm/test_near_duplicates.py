@@ -7,7 +7,7 @@ import pytest
 
 from epitally.llm import packed
 from epitally.llm.components import connected_components
-from epitally.llm.near_duplicates import find_near_duplicates, shingles, signatures
+from epitally.llm.near_duplicates import drop_near_duplicates, find_near_duplicates, shingles, signatures
 
 
 def bag(text):
@@ -48,6 +48,16 @@ def test_equals_brute_force(docs_of):
     assert find_near_duplicates(docs_of(texts).limit(0)).count() == 0
 
 
+def test_one_of_each_group_stays(docs_of):
+    long = " ".join(f"w{i}" for i in range(100))
+    texts = [None, "", None, long, long + " more", "own words only", long]
+    docs = docs_of(texts)
+    docs = docs.unionAll(docs).selectExpr("*", "1 as node", "2 as stays")
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 0, 1, 1, 2, 2, 3, 5]
+
+
 def test_signatures_are_unbiased():
     rng = random.Random(2)
     for _ in range(4):
