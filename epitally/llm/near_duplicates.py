@@ -13,8 +13,9 @@ exactly their weighted similarity. Streams stop as soon as no register can chang
 
 *Candidates.* Signatures are cut into bands; texts that agree in a band share a bucket.
 Exact copies are one text from the start. In each bucket all texts are compared with one
-of them, chosen anew for every band and round, and what is found alike is merged. Buckets
-still holding different groups are then settled completely: every text outside the
+of them, first with the one that has most company in all its buckets, then with others
+chosen at random, and what is found alike is merged. Buckets still holding different
+groups are then settled completely: every text outside the
 bucket's largest group is compared with the texts of all other groups.
 
 *Verification* counts the shared runs exactly. Groups are what is linked, also through
@@ -146,6 +147,10 @@ def near_duplicate_groups(docs: DataFrame, text_col: str = "text", least: float
     plain.join(buckets.select("node").distinct(), "node").groupBy("node").agg(F.first("text").alias("text")).write.parquet(out)
     texts = spark.read.parquet(out)
 
+    # The original of many altered copies shares most buckets with most of them.
+    common = buckets.join(buckets.groupBy("bucket").agg(F.count("*").alias("members")), "bucket")
+    buckets = buckets.join(common.groupBy("node").agg(F.sum("members").alias("company")), "node").checkpoint()
+
     links = spark.createDataFrame([], "a binary, b binary")
     roots = links.select(F.col("a").alias("node"), F.col("b").alias("root"))
     for turn in range(rounds + 1):
@@ -153,7 +158,7 @@ def near_duplicate_groups(docs: DataFrame, text_col: str = "text", least: float
         mixed = open_.groupBy("bucket").agg(
             F.min("root").alias("least_root"),
             F.max("root").alias("most_root"),
-            F.min_by("node", F.xxhash64("node", "bucket", F.lit(turn))).alias("b"),
+            F.max_by("node", F.struct("company", "node") if turn == 0 else F.xxhash64("node", "bucket", F.lit(turn))).alias("b"),
         )
         mixed = mixed.where("least_root <> most_root").select("bucket", "b")
         if turn < rounds:

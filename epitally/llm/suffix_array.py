@@ -76,12 +76,17 @@ def _sorted(places: np.ndarray, keys: np.ndarray, depth: int) -> np.ndarray:
         if not len(open_):
             break
         key, own = _at(keys, places[open_] + offset), group[open_]
+        # Most groups agree on these characters too; only the others need sorting.
+        number = np.cumsum(np.append(False, own[1:] != own[:-1]))
+        split = np.zeros(number[-1] + 1, bool)
+        split[number[1:][(own[1:] == own[:-1]) & (key[1:] != key[:-1])]] = True
+        some = np.flatnonzero(split[number])
+        key, own, at = key[some], own[some], open_[some]
         order = np.lexsort((key, own))
-        places[open_] = places[open_][order]
-        key = key[order]
+        places[at], key = places[at][order], key[order]
         # Groups are numbered by the place of their first member, so parts keep the order of the whole.
-        starts = np.append(True, (own[1:] != own[:-1]) | (key[1:] != key[:-1]))
-        group[open_] = np.maximum.accumulate(np.where(starts, open_ + len(places) + 1, 0))
+        starts = np.append(True, (own[1:] != own[:-1]) | (key[1:] != key[:-1]))[: len(at)]
+        group[at] = np.maximum.accumulate(np.where(starts, at + len(places) + 1, 0))
     return places
 
 
