@@ -81,7 +81,7 @@ def _sorted(places: np.ndarray, keys: np.ndarray, depth: int) -> np.ndarray:
         split = np.zeros(number[-1] + 1, bool)
         split[number[1:][(own[1:] == own[:-1]) & (key[1:] != key[:-1])]] = True
         some = np.flatnonzero(split[number])
-        key, own, at = key[some], own[some], open_[some]
+        key, own, at = key[some], number[some], open_[some]
         order = np.lexsort((key, own))
         places[at], key = places[at][order], key[order]
         # Groups are numbered by the place of their first member, so parts keep the order of the whole.
