@@ -8,10 +8,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table (in rows) that a join ships to every executor.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
 def group_sum(df: DataFrame, keys: Iterable[str | Column], measures: Mapping[str, str | Column]) -> DataFrame:
     """One row per distinct key; ``measures`` maps output name to the column summed.
 
@@ -93,22 +89,10 @@ def cogroup_tagged(df: DataFrame, keys: Iterable[str], tag_col: str, tags: Itera
     return df.groupBy(*keys).agg(*aggs)
 
 
-def is_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``row_limit`` rows (counts at most limit + 1 rows)."""
-    return df.limit(row_limit + 1).count() <= row_limit
-
-
-def lookup_join(
-    df: DataFrame,
-    lookup: DataFrame,
-    on: str | list[str] | Column,
-    how: str = "left",
-    row_limit: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Join a large table to a lookup table, broadcasting the lookup only if it is small.
+def lookup_join(df: DataFrame, lookup: DataFrame, on: str | list[str] | Column, how: str = "left") -> DataFrame:
+    """Join a large table to a lookup table.
 
-    The lookup's size is checked first; above ``row_limit`` rows the join is left
-    to the planner (a shuffle join), so a growing lookup never floods executors.
+    Spark sends the lookup to every task if its size in bytes is below
+    ``spark.sql.autoBroadcastJoinThreshold``, and shuffles both sides otherwise.
     """
-    side = F.broadcast(lookup) if is_small(lookup, row_limit) else lookup
-    return df.join(side, on, how)
+    return df.join(lookup, on, how)

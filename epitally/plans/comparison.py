@@ -139,9 +139,15 @@ def compare_table(
     mode: str = "overwrite",
     batch_size: int = DEFAULT_BATCH_SIZE,
 ) -> int:
-    """The comparison job: read a raw folder, write the GBR-NLD comparison, return its row count."""
+    """The comparison job: read a raw folder, write the GBR-NLD comparison, return its row count.
+
+    The folder is read under the schema it was written with; a missing column is an error.
+    """
     check_disjoint(spark, [input_path], output_path)
-    reports = scan_parquet(spark, input_path, tables.RAW_SCHEMA)
+    reports = scan_parquet(spark, input_path)
+    missing = {"year", "month", "country_territory_code", "cases", "deaths"} - set(reports.columns)
+    if missing:
+        raise ValueError(f"{input_path} lacks the columns {sorted(missing)}")
     return write_parquet(compare_codes(reports), output_path, mode=mode, batch_size=batch_size)
 
 

@@ -75,81 +75,37 @@ def approx_top_areas_by_rows(spark: SparkSession, tables_dir: str, k: int = 20)
     return counts.orderBy(F.desc("rows_estimate"), F.col("area_code")).limit(k)
 
 
-def _balanced_sampler(code_col: str, fraction: float, seed: int, fractions: dict):
-    """Per-task systematic sampling within strata (self-contained: runs on executors).
-
-    Within a task, the k-th row of a stratum is kept when ``floor((k + 1) p + u)``
-    exceeds ``floor(k p + u)``, ``u`` being a uniform offset drawn per (seed, task,
-    stratum). Every row is kept with probability ``p``; a task keeps ``p`` times its
-    rows of a stratum to within one row.
-    """
-
-    def run(batches):
-        import hashlib
-
-        import numpy as np
-        import pandas as pd
-        from pyspark import TaskContext
-
-        task = TaskContext.get().partitionId()
-        seen: dict = {}
-        offsets: dict = {}
-
-        def offset(code):
-            if code not in offsets:
-                digest = hashlib.blake2b(f"{seed}|{task}|{code!r}".encode(), digest_size=8).digest()
-                offsets[code] = int.from_bytes(digest, "big") / 2.0**64
-            return offsets[code]
-
-        for batch in batches:
-            codes = pd.Series(batch.column(code_col).to_pylist(), dtype=object)
-            key = codes.where(codes.notna(), None).map(repr)
-            start = key.map(lambda k: seen.get(k, 0)).to_numpy(dtype=np.int64)
-            pos = start + key.groupby(key, sort=False).cumcount().to_numpy(dtype=np.int64)
-            p = codes.map(lambda c: fractions.get(c, fraction) if c is not None else fraction).to_numpy(dtype=float)
-            u = key.map(lambda k: offset(k)).to_numpy(dtype=float)
-            keep = np.floor((pos + 1) * p + u) > np.floor(pos * p + u)
-            for k, n in key.value_counts(sort=False).items():
-                seen[k] = seen.get(k, 0) + int(n)
-            yield batch.filter(keep)
-
-    return run
-
-
 def sample_reports_per_country(
     spark: SparkSession,
     tables_dir: str,
     fraction: float = 0.01,
     seed: int = 42,
     fractions: Mapping[str, float] | None = None,
-    method: str = "balanced",
 ) -> DataFrame:
     """A stratified sample of raw rows, the same fraction from each code (NULL its own stratum).
 
-    Every row is kept with its stratum's probability (``fraction``, or the value
-    ``fractions`` gives for that code); rows are never shuffled.
-
-    * ``method="balanced"`` (default): systematic sampling within each task and
-      stratum, so a stratum of n rows keeps ``fraction * n`` rows give or take
-      about one per task holding it, far inside the binomial spread.
-    * ``method="bernoulli"``: each row kept independently, ``rand(seed) < p``,
-      entirely in the JVM; counts vary binomially.
-
-    The same seed and input files give the same sample.
+    Every row is kept independently with its stratum's probability (``fraction``, or the
+    value ``fractions`` gives for that code). The draw is a hash of the seed, the record's id
+    and the number of the copy, so the same seed and rows give the same sample however the
+    files are split. Only rows of records of which some copy may be kept are shuffled, to
+    number their copies.
     """
     for f in [fraction, *(fractions or {}).values()]:
         if not 0.0 <= f <= 1.0:
             raise ValueError("fractions must lie in [0, 1]")
     r = tables.case_reports(spark, tables_dir)
-    if method == "bernoulli":
-        p = F.lit(float(fraction))
-        for code, f in (fractions or {}).items():
-            p = F.when(F.col(CODE) == F.lit(code), F.lit(float(f))).otherwise(p)
-        return r.where(F.rand(seed) < p)
-    if method != "balanced":
-        raise ValueError(f"unknown sampling method {method!r}")
-    sampler = _balanced_sampler(CODE, float(fraction), int(seed), dict(fractions or {}))
-    return r.mapInArrow(sampler, r.schema)
+    p = F.lit(float(fraction))
+    for code, f in (fractions or {}).items():
+        p = F.when(F.col(CODE) == F.lit(code), F.lit(float(f))).otherwise(p)
+
+    def drawn(copy):
+        bits = F.shiftrightunsigned(F.xxhash64(F.lit(int(seed)), "record_id", copy.cast("int")), 11)
+        return bits * F.lit(2.0**-53) < p
+
+    copies = r.groupBy("record_id").count().agg(F.coalesce(F.max("count"), F.lit(1)).alias("n")).first()["n"]
+    maybe = r.where(F.exists(F.sequence(F.lit(1), F.lit(int(copies))), drawn))
+    order = Window.partitionBy("record_id").orderBy(F.xxhash64(*r.columns))
+    return maybe.withColumn("__copy", F.row_number().over(order)).where(drawn(F.col("__copy"))).drop("__copy")
 
 
 def forecast_monthly_cases(spark: SparkSession, tables_dir: str, history: int = 6) -> DataFrame:

@@ -237,8 +237,8 @@ _CURATED_PARTITION = "rep_month"
 
 
 def _curated_rows(resolved: DataFrame) -> DataFrame:
-    live = resolved.where(F.col("win.action") != "delete")
-    return live.select(
+    """One stored row per key. Deleted keys are stored too, for later events to be judged against."""
+    return resolved.select(
         *KEYS,
         F.when(F.col("win.prio") == 0, F.col("win.record_id"))
         .otherwise(F.col("latest.record_id"))
@@ -344,12 +344,18 @@ def merge_revisions(spark: SparkSession, curated_path: str, revisions: DataFrame
     write_parquet(merged, curated_path, partition_by=[_CURATED_PARTITION], dynamic_partitions=True, rebalance=True)
 
 
+def read_curated(spark: SparkSession, path: str) -> DataFrame:
+    """The current value of every key of a curated table that is not deleted."""
+    live = spark.read.parquet(path).where(F.col("event_action") != "delete")
+    return live.select(*KEYS, "record_id", "cases", "deaths", "revision_id")
+
+
 def apply_revisions(spark: SparkSession, tables_dir: str, curated: str | None = None) -> DataFrame:
     """Build the curated current-reports table, merge the corrections feed into it, return it."""
     curated = curated or fresh_dir(spark, "curated")
     build_curated(tables.case_reports(spark, tables_dir), curated)
     merge_revisions(spark, curated, tables.case_revisions(spark, tables_dir))
-    return spark.read.parquet(curated).select(*KEYS, "record_id", "cases", "deaths", "revision_id")
+    return read_curated(spark, curated)
 
 
 def corrected_monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from epitally import tables
 from epitally.functions import day_number, month_start, zero_if_null
@@ -280,6 +279,7 @@ def spike_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``n * cases > S`` and ``(n * cases - S)^2 > 9 (n Q - S^2)``. The reported mean
     and standard deviation are the usual doubles.
     """
+    exact = lambda name: F.col(name).cast("decimal(19,0)")
     d = area_daily(tables.case_reports(spark, tables_dir)).withColumn("__day", day_number("date_rep"))
     w = Window.partitionBy("area_code").orderBy("__day").rangeBetween(-28, -1)
     s = d.select(
@@ -289,16 +289,13 @@ def spike_days(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.avg("cases").over(w).alias("mean_28d"),
         F.stddev_pop("cases").over(w).alias("sd_28d"),
         F.count(F.lit(1)).over(w).alias("history_days"),
-        F.sum("cases").over(w).alias("__s"),
-        F.sum(F.try_multiply("cases", "cases")).over(w).alias("__q"),
+        F.sum(exact("cases")).over(w).alias("__s"),
+        F.sum((exact("cases") * exact("cases")).cast("decimal(38,0)")).over(w).alias("__q"),
     )
-    n, c, total, squares = F.col("history_days"), F.col("cases"), F.col("__s"), F.col("__q")
-    lead = F.try_subtract(F.try_multiply(n, c), total)
-    spread = F.try_subtract(F.try_multiply(n, squares), F.try_multiply(total, total))
-    exact = (lead > 0) & (F.try_multiply(lead, lead) > F.try_multiply(F.lit(9).cast("long"), spread))
-    # Long arithmetic is exact; should it overflow (NULL), fall back to doubles.
-    approx = (c > F.col("mean_28d") + F.lit(3.0) * F.col("sd_28d")) & (c > F.col("mean_28d"))
-    return s.where((n >= 7) & F.coalesce(exact, approx)).drop("__s", "__q")
+    n, total = exact("history_days"), F.col("__s")
+    lead = (n * exact("cases") - total).cast("decimal(19,0)")
+    spread = n * F.col("__q") - (total.cast("decimal(19,0)") * total.cast("decimal(19,0)"))
+    return s.where((F.col("history_days") >= 7) & (lead > 0) & (lead * lead > 9 * spread)).drop("__s", "__q")
 
 
 def area_daily_series_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -324,68 +321,20 @@ def area_daily_series_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ahead.select("area_code", F.inline(days))
 
 
-def _absorber():
-    """Build the offset function and its per-area pandas wrapper.
-
-    Both are created inside this function so that they are shipped to executors by
-    value: the workers need not be able to import this package.
-    """
-
-    def absorb(values: list[int]) -> list[int]:
-        """Offset each negative value against earlier values, latest first, none below 0.
-
-        A negative value becomes 0 and its size is taken from earlier days, the most
-        recent first, each reduced at most to 0; whatever earlier days cannot absorb
-        is dropped. Runs in linear time with a stack of days that still hold a
-        positive value.
-        """
-        out = [0] * len(values)
-        stack: list[int] = []
-        for i, v in enumerate(values):
-            if v >= 0:
-                out[i] = v
-                if v > 0:
-                    stack.append(i)
-                continue
-            need = -v
-            while need > 0 and stack:
-                j = stack[-1]
-                take = min(out[j], need)
-                out[j] -= take
-                need -= take
-                if out[j] == 0:
-                    stack.pop()
-        return out
-
-    def per_area(pdf):
-        pdf = pdf.sort_values("date_rep", kind="stable")
-        out = pdf[["area_code", "date_rep", "raw_cases"]].copy()
-        out["adjusted_cases"] = absorb([int(v) for v in pdf["raw_cases"]])
-        return out
-
-    return absorb, per_area
-
-
-absorb_series, _absorb_group = _absorber()
-
-_ABSORB_SCHEMA = T.StructType(
-    [
-        T.StructField("area_code", T.StringType()),
-        T.StructField("date_rep", T.DateType()),
-        T.StructField("raw_cases", T.LongType()),
-        T.StructField("adjusted_cases", T.LongType()),
-    ]
-)
-
-
 def absorb_negative_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily area series in which every negative day has been absorbed by earlier days.
 
-    The offset is sequential per area, which window functions cannot express, so
-    each area's daily series (at most one row per calendar day) is processed in a
-    grouped pandas function; areas are spread over tasks by the shuffle.
+    A negative day takes its size from the days before it, the latest first, none below
+    0. Let S be the running sum of an area's series up to a day and M the smallest running
+    sum from that day to the last. What later corrections take from the days up to this
+    one is S - M, and this day gives first: ``greatest(0, raw_cases - (S - M))`` is left.
     """
     d = area_daily(tables.case_reports(spark, tables_dir)).select(
         "area_code", "date_rep", F.col("cases").alias("raw_cases")
     )
-    return d.groupBy("area_code").applyInPandas(_absorb_group, _ABSORB_SCHEMA)
+    days = Window.partitionBy("area_code").orderBy("date_rep")
+    upto = d.withColumn("__s", F.sum("raw_cases").over(days.rowsBetween(Window.unboundedPreceding, 0)))
+    # The same order read backwards is a running minimum, not one window for each day.
+    back = Window.partitionBy("area_code").orderBy(F.desc("date_rep")).rowsBetween(Window.unboundedPreceding, 0)
+    taken = F.col("__s") - F.min("__s").over(back)
+    return upto.select("area_code", "date_rep", "raw_cases", F.greatest(F.lit(0).cast("long"), F.col("raw_cases") - taken).alias("adjusted_cases"))

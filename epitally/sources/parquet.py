@@ -98,7 +98,9 @@ def scan_parquet(
         return spark.createDataFrame([], schema)
     if not drift_tolerant:
         reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(*files)
+        # One argument for the whole folder; the pattern leaves out sub-folders and other files.
+        path, fs = hadoop_path(spark, folder)
+        return reader.parquet(folder if fs.getFileStatus(path).isFile() else f"{folder.rstrip('/')}/*.parquet")
     if schema is None:
         raise ValueError("drift_tolerant needs a declared schema")
     groups = _footer_schemas(spark, files)

@@ -33,9 +33,25 @@ from epitally.workspace import path_exists, shared_root
 CODE = "country_territory_code"
 
 
-def report_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw report rows of the Parquet files landing in ``landing_dir``, as a stream."""
+# A file may land with any date: Spark would skip one this much older than the newest it has seen.
+MAX_FILE_AGE = "36500d"
+# Files read by one micro-batch; each batch rewrites the target partitions it touches.
+FILES_PER_BATCH = 1000
+
+
+def report_stream(
+    spark: SparkSession,
+    landing_dir: str,
+    max_files_per_trigger: int | None = None,
+    max_file_age: str = MAX_FILE_AGE,
+) -> DataFrame:
+    """Raw report rows of the Parquet files landing in ``landing_dir``, as a stream.
+
+    Files are told apart by their paths, which the stream remembers for ``max_file_age``;
+    an older file that lands later than newer ones is read like any other.
+    """
     reader = spark.readStream.schema(tables.RAW_SCHEMA).option("pathGlobFilter", "*.parquet")
+    reader = reader.option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(landing_dir)
@@ -62,7 +78,7 @@ def monthly_totals_stream(stream: DataFrame) -> DataFrame:
 
 
 def stream_monthly_country_totals(
-    spark: SparkSession, landing_dir: str, checkpoint_dir: str, target: str, max_files_per_trigger: int = 8
+    spark: SparkSession, landing_dir: str, checkpoint_dir: str, target: str, max_files_per_trigger: int = FILES_PER_BATCH
 ) -> StreamingQuery:
     """Maintain monthly totals of every code in ``target``, upserted by (year, code, month)."""
     agg = monthly_totals_stream(report_stream(spark, landing_dir, max_files_per_trigger))
@@ -88,7 +104,7 @@ def comparison_stream(stream: DataFrame, prefixes: dict[str, str] | None = None)
 
 
 def stream_compare_gbr_nld(
-    spark: SparkSession, landing_dir: str, checkpoint_dir: str, target: str, max_files_per_trigger: int = 8
+    spark: SparkSession, landing_dir: str, checkpoint_dir: str, target: str, max_files_per_trigger: int = FILES_PER_BATCH
 ) -> StreamingQuery:
     """Keep the GBR-NLD comparison current in ``target``, upserted by (year, month).
 
@@ -106,7 +122,7 @@ def stream_compare_gbr_nld(
 
 
 def stream_latest_per_area_day(
-    spark: SparkSession, landing_dir: str, checkpoint_dir: str, target: str, max_files_per_trigger: int = 8
+    spark: SparkSession, landing_dir: str, checkpoint_dir: str, target: str, max_files_per_trigger: int = FILES_PER_BATCH
 ) -> StreamingQuery:
     """Keep the current record per (area_code, date_rep) in ``target``, upserted by key.
 
@@ -137,7 +153,7 @@ def stream_dedupe_records(
     landing_dir: str,
     checkpoint_dir: str,
     output: str,
-    max_files_per_trigger: int = 8,
+    max_files_per_trigger: int = FILES_PER_BATCH,
     batch_size: int = DEFAULT_BATCH_SIZE,
     watermark_delay: str | None = None,
 ) -> StreamingQuery:
@@ -170,7 +186,7 @@ def stream_ingest_new_files(
     landing_dir: str,
     checkpoint_dir: str,
     output: str,
-    max_files_per_trigger: int = 8,
+    max_files_per_trigger: int = FILES_PER_BATCH,
     batch_size: int = DEFAULT_BATCH_SIZE,
 ) -> StreamingQuery:
     """Copy the rows of each newly landed file, unchanged, into the raw dataset ``output``.
@@ -196,7 +212,7 @@ def stream_filter_region(
     output: str,
     column: str = "continent_exp",
     value: str = "Europe",
-    max_files_per_trigger: int = 8,
+    max_files_per_trigger: int = FILES_PER_BATCH,
     batch_size: int = DEFAULT_BATCH_SIZE,
 ) -> StreamingQuery:
     """Append the landed rows whose ``column`` equals ``value`` exactly, all columns, to ``output``.
@@ -223,7 +239,7 @@ def stream_validate_quarantine(
     registry: DataFrame,
     clean_dir: str,
     quarantine_dir: str,
-    max_files_per_trigger: int = 8,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Route streamed rows to a clean table or, with their reasons, to a quarantine table.
 
@@ -275,7 +291,7 @@ def stream_daily_totals_watermark(
     checkpoint_dir: str,
     output: str,
     delay: str = "14 days",
-    max_files_per_trigger: int = 8,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Append finished daily totals per code to ``output``; too-late rows are dropped."""
     agg = daily_totals_with_watermark(report_stream(spark, landing_dir, max_files_per_trigger), delay)

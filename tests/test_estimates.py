@@ -69,9 +69,14 @@ def test_sample_is_stratified_and_repeatable(spark, data_root):
     first = est.sample_reports_per_country(spark, d, fraction=f, seed=7)
     kept = Counter(r[0] for r in first.select("country_territory_code").collect())
     for code, n in strata.items():
-        bound = 3 * math.sqrt(n * f * (1 - f)) + 1
+        # Five standard deviations: with 200 strata, independent draws pass three now and then.
+        bound = 5 * math.sqrt(n * f * (1 - f)) + 1
         assert abs(kept.get(code, 0) - f * n) <= bound, code
-    again = est.sample_reports_per_country(spark, d, fraction=f, seed=7)
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    again = est.sample_reports_per_country(spark, d, fraction=f, seed=7).cache()
+    again.count()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split)
     assert sorted(tuple(r) for r in first.select("record_id").collect()) == sorted(
         tuple(r) for r in again.select("record_id").collect()
     )

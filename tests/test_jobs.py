@@ -212,3 +212,25 @@ def test_incremental_update_equals_full_totals(spark, scratch):
     assert incremental.update_monthly_totals(spark, src, f"{scratch}/t", f"{scratch}/s") == 0
     again = sorted(tuple(r) for r in incremental.read_target(spark, f"{scratch}/t").fillna("~").collect())
     assert again == full
+
+
+def test_snapshots_with_other_columns_keep_all_values(spark, scratch):
+    from epitally.sources.remote import read_remote_parquet
+
+    os.makedirs(f"{scratch}/published")
+    for name, table in {
+        "a": pa.table({"k": pa.array([1, 2], pa.int32()), "area_name": ["x", "y"]}),
+        "b": pa.table({"k": pa.array([2**40]), "deaths": pa.array([7])}),
+    }.items():
+        pq.write_table(table, f"{scratch}/published/{name}.parquet")
+    manifest = spark.createDataFrame([(i, f"file://{scratch}/published/{n}.parquet") for i, n in enumerate("ab")], "file_id long, url string")
+    rows = read_remote_parquet(spark, manifest, f"{scratch}/staging").select("k", "area_name", "deaths").sort("k").collect()
+    assert [tuple(r) for r in rows] == [(1, "x", None), (2, "y", None), (2**40, None, 7)]
+
+
+def test_comparison_needs_all_columns(spark, scratch):
+    from epitally.plans.comparison import compare_table
+
+    spark.createDataFrame([(2020, "3", "GBR", 1)], "year long, month string, country_territory_code string, cases long").write.parquet(f"{scratch}/in")
+    with pytest.raises(ValueError, match="deaths"):
+        compare_table(spark, f"{scratch}/in", f"{scratch}/out")

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from epitally.functions import clean_records, null_if_blank
-from epitally.operators.relational import cogroup, group_sum, join_null_safe, lookup_join
+from epitally.operators.relational import cogroup, group_sum, join_null_safe
 from epitally.operators.selection import filter_equals, filter_in, split_by_value, tag_branches
 from epitally.plans import comparison
 
@@ -88,15 +88,6 @@ def test_numeric_month_zero_becomes_null(spark):
     assert [r[0] for r in df.select(null_if_blank("month", df.schema["month"].dataType)).collect()] == [None, 3]
 
 
-def test_lookup_join_falls_back_above_limit(spark):
-    big = spark.range(100).withColumnRenamed("id", "k")
-    small = spark.range(10).withColumnRenamed("id", "k")
-    broadcast_plan = lookup_join(big, small, "k", "inner")._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in broadcast_plan
-    shuffled = lookup_join(big, small, "k", "inner", row_limit=5)
-    assert shuffled.count() == 10
-
-
 def test_comparison_plan_one_scan_one_exchange(spark, data_root):
     d = f"{data_root}/sf0.001"
     df = comparison.gbr_nld_comparison(spark, d)

@@ -68,13 +68,31 @@ def _brute_absorb(values):
     return out
 
 
-def test_absorb_series_matches_brute_force():
+def test_absorb_matches_brute_force(spark, scratch):
     rng = random.Random(7)
-    for _ in range(500):
-        vals = [rng.randint(-15, 10) for _ in range(rng.randint(0, 30))]
-        assert ts.absorb_series(vals) == _brute_absorb(vals)
-    assert ts.absorb_series([5, 0, 3, -4, 2, -10]) == [0, 0, 0, 0, 0, 0]
-    assert ts.absorb_series([5, 0, 3, -4]) == [4, 0, 0, 0]
+    series = {f"A{n}": [rng.randint(-15, 10) for _ in range(rng.randint(1, 30))] for n in range(300)}
+    series |= {"X": [5, 0, 3, -4, 2, -10], "Y": [5, 0, 3, -4]}
+    start = dt.date(2021, 3, 1)
+    rows = [
+        raw_row(record_id=i, area_code=area, date_rep=start + dt.timedelta(days=i), cases=v)
+        for area, values in series.items()
+        for i, v in enumerate(values)
+    ]
+    write_table(scratch, "case_reports", rows, RAW_ARROW)
+    got = {}
+    for r in ts.absorb_negative_corrections(spark, scratch).sort("area_code", "date_rep").collect():
+        got.setdefault(r.area_code, []).append(r.adjusted_cases)
+    assert got == {area: _brute_absorb(values) for area, values in series.items()}
+    assert got["X"] == [0, 0, 0, 0, 0, 0] and got["Y"] == [4, 0, 0, 0]
+
+
+def test_spikes_of_very_large_totals(spark, scratch):
+    start, big = dt.date(2021, 3, 1), 4_000_000_000
+    values = [big, -big, 0, 0, 0, 0, 0, 10]
+    rows = [raw_row(record_id=i, area_code="A", date_rep=start + dt.timedelta(days=i), cases=v) for i, v in enumerate(values)]
+    rows += [raw_row(record_id=50 + i, area_code="B", date_rep=start + dt.timedelta(days=i), cases=v) for i, v in enumerate([1, 2] * 4 + [90])]
+    write_table(scratch, "case_reports", rows, RAW_ARROW)
+    assert [(r.area_code, r.cases) for r in ts.spike_days(spark, scratch).collect()] == [("B", 90)]
 
 
 def test_absorb_negative_corrections_job(spark, scratch):

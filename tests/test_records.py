@@ -1,8 +1,11 @@
 """Re-reports, corrections and change feeds agree with their DuckDB texts."""
 
+import datetime as dt
+
 import pytest
-from helpers import assert_same, duck
+from helpers import RAW_ARROW, assert_same, duck, raw_row, write_table
 
+from epitally import tables
 from epitally.plans import records as rc
 
 CASES = [
@@ -23,8 +26,6 @@ def test_matches_sql(spark, data_root, sf, fn, sql):
 
 
 def test_merge_twice_changes_nothing(spark, data_root, scratch):
-    from epitally import tables
-
     d = f"{data_root}/odd"
     path = f"{scratch}/curated"
     rc.build_curated(tables.case_reports(spark, d), path)
@@ -34,3 +35,34 @@ def test_merge_twice_changes_nothing(spark, data_root, scratch):
     rc.merge_revisions(spark, path, revisions)
     second = sorted(tuple(r) for r in spark.read.parquet(path).collect())
     assert first == second
+
+
+def test_merging_in_batches_equals_merging_at_once(spark, scratch):
+    day = lambda month, d: dt.date(2021, month, d)
+    at = lambda hour: dt.datetime(2021, 6, 1, hour)
+    write_table(
+        scratch,
+        "case_reports",
+        [
+            raw_row(record_id=1, area_code="A", date_rep=day(1, 1), cases=5, deaths=1, load_date=at(1)),
+            raw_row(record_id=2, area_code="A", date_rep=day(2, 1), cases=6, deaths=1, load_date=at(1)),
+            raw_row(record_id=3, area_code="B", date_rep=day(2, 1), cases=7, deaths=1, load_date=at(1)),
+        ],
+        RAW_ARROW,
+    )
+    batches = [
+        # All rows of January go, and one of February.
+        [(10, None, "A", day(1, 1), None, None, "delete", at(5)), (11, None, "A", day(2, 1), None, None, "delete", at(5))],
+        # An update older than its key's delete, and one newer.
+        [(12, None, "A", day(1, 1), 50, 0, "update", at(4)), (13, None, "A", day(2, 1), 60, 0, "update", at(6))],
+    ]
+    schema = "revision_id long, record_id long, area_code string, date_rep date, cases long, deaths long, action string, revised_at timestamp"
+    results = []
+    for name, steps in (("steps", batches), ("once", [batches[0] + batches[1]]), ("first", batches[:1])):
+        path = f"{scratch}/{name}"
+        rc.build_curated(tables.case_reports(spark, scratch), path)
+        for step in steps:
+            rc.merge_revisions(spark, path, spark.createDataFrame(step, schema))
+        results.append(sorted(tuple(r) for r in rc.read_curated(spark, path).collect()))
+    assert results[0] == results[1] == [("A", day(2, 1), 2, 60, 0, 13), ("B", day(2, 1), 3, 7, 1, None)]
+    assert results[2] == [("B", day(2, 1), 3, 7, 1, None)]

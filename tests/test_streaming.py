@@ -153,3 +153,17 @@ def test_stream_filter_keeps_exact_matches_once(spark, scratch):
     streams.stream_filter_region(spark, landing, f"{scratch}/ck", f"{scratch}/out")
     ids = sorted(r[0] for r in spark.read.parquet(f"{scratch}/out").select("record_id").collect())
     assert ids == [i for i in range(40) if i % 4 == 0]
+
+
+def test_file_with_an_old_date_is_read(spark, scratch):
+    landing, ck, target = f"{scratch}/landing", f"{scratch}/ck", f"{scratch}/target"
+    _land(landing, "a", [_row(i) for i in range(10)])
+    streams.stream_monthly_country_totals(spark, landing, ck, target)
+    _land(landing, "b", [_row(i) for i in range(10, 30)])
+    ten_days_back = os.path.getmtime(f"{landing}/a.parquet") - 10 * 86400
+    os.utime(f"{landing}/b.parquet", (ten_days_back, ten_days_back))
+    for _ in range(2):
+        streams.stream_monthly_country_totals(spark, landing, ck, target)
+    expected = monthly_totals(spark.createDataFrame([_row(i) for i in range(30)], tables.RAW_SCHEMA))
+    got = streams.read_upserted(spark, target, streams.MONTHLY_TARGET_SCHEMA)
+    assert _sorted(got) == _sorted(expected.select(*streams.MONTHLY_TARGET_SCHEMA.fieldNames()))
