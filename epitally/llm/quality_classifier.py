@@ -78,23 +78,28 @@ class WordVectors:
         return row
 
 
-def fit_word_vectors(passages: packed.Texts) -> WordVectors:
+def fit_word_vectors(passages: pa.Array) -> WordVectors:
     """Sums the directions of the neighbours of every frequent word; passages are apart."""
     directions = _directions()
-    spans = packed.words(passages, _KINDS)
-    hashes, owners = packed.word_hashes(passages, spans), spans.owners()
+    hashes, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    for start, _, texts in packed.blocks(passages):
+        spans = packed.words(texts, _KINDS)
+        hashes.append(packed.word_hashes(texts, spans))
+        owners.append(spans.owners() + start)
+    hashes, owners = np.concatenate(hashes), np.concatenate(owners)
     kinds, which, counts = np.unique(hashes, return_inverse=True, return_counts=True)
     often = np.flatnonzero(counts >= FEWEST)
     often = np.sort(often[np.argsort(-counts[often], kind="stable")][:VOCABULARY])
     place = np.full(len(kinds), -1)
     place[often] = np.arange(len(often))
-    word, own = place[which], directions[(hashes & np.uint64(DIRECTIONS - 1)).astype(np.int64)]
+    word, row = place[which], (hashes & np.uint64(DIRECTIONS - 1)).astype(np.int32)
     vectors = np.zeros((len(often), DIMENSIONS))
     for step in range(1, REACH + 1):
         for a, b in ((slice(step, None), slice(None, -step)), (slice(None, -step), slice(step, None))):
             pair = (owners[a] == owners[b]) & (word[a] >= 0)
+            beside, neighbour = word[a][pair], row[b][pair]
             for d in range(DIMENSIONS):
-                vectors[:, d] += np.bincount(word[a][pair], own[b][pair, d], len(often))
+                vectors[:, d] += np.bincount(beside, directions[:, d][neighbour], len(often))
     vectors += directions[(kinds[often] & np.uint64(DIRECTIONS - 1)).astype(np.int64)]
     vectors /= np.maximum(np.sqrt((vectors**2).sum(axis=1, keepdims=True)), 1e-9)
     return WordVectors(kinds[often], np.concatenate([directions, vectors.astype(np.float32)]))
@@ -161,7 +166,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, allowed: Column | None = Non
     """
     rows = labelled_sample(docs, labels, "quality", sample, allowed)
     found = gather(rows, lambda texts: packed.passages(texts, packed.NON_BLANK, PASSAGE_WORDS, SAMPLE_PASSAGES), ArrayType(StringType()))
-    vectors = fit_word_vectors(packed.pack(pc.list_flatten(pa.chunked_array(found["found"].chunks, pa.list_(pa.string()))).combine_chunks()))
+    vectors = fit_word_vectors(pc.list_flatten(pa.chunked_array(found["found"].chunks, pa.list_(pa.string()))).combine_chunks())
     found = gather(rows, lambda texts: list(vectors.pooled(texts).astype(np.float32)), ArrayType(FloatType()))
     x, y = np.array(found["found"].to_pylist()).reshape(-1, DIMENSIONS + 2), found["label"].to_numpy().astype(float)
     kept = np.random.default_rng(5).permutation(len(y)) % 4 == 0
