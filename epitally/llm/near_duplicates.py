@@ -15,8 +15,10 @@ exactly their weighted similarity. Streams stop as soon as no register can chang
 Exact copies are one text from the start. In each bucket all texts are compared with one
 of them, first with the one that has most company in all its buckets, then with others
 chosen at random, and what is found alike is merged. Buckets still holding different
-groups are then settled completely: every text outside the
-bucket's largest group is compared with the texts of all other groups.
+groups are then settled completely. In a small bucket every text outside the largest group
+is compared with the texts of all other groups. In a large one that would grow with the
+square of its size, so its texts meet through their rarest runs of words instead: of two
+texts that are 0.8 alike, the rarest ninth or so of their runs must have one in common.
 
 *Verification* counts the shared runs exactly. Groups are what is linked, also through
 others. Buckets, links and groups stay distributed.
@@ -29,13 +31,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField
 
 from epitally.llm import packed
 from epitally.llm.components import connected_components
-from epitally.workspace import fresh_dir
+from epitally.workspace import fresh_dir, shared_root
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -43,6 +45,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 20, 4
 #: Rounds of comparing with one text of each bucket before the rest is settled.
 ROUNDS = 2
+#: Texts of a bucket up to which its groups are compared directly.
+SMALL_BUCKET = 32
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -134,12 +138,14 @@ def _digest(text_col: str):
     return F.unhex(F.md5(F.coalesce(F.col(text_col), F.lit("")).cast("binary")))
 
 
-def near_duplicate_groups(docs: DataFrame, text_col: str = "text", least: float = SIMILARITY, rounds: int = ROUNDS) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, text_col: str = "text", least: float = SIMILARITY, rounds: int = ROUNDS, small_bucket: int = SMALL_BUCKET) -> DataFrame:
     """``node, root`` for every distinct text that has near-duplicates; ``node`` is its MD5 digest."""
     spark = docs.sparkSession
+    shared_root(spark)
     plain = docs.select(_digest(text_col).alias("node"), F.col(text_col).alias("text"))
     signed = packed.map_texts(plain, lambda t: {"bands": band_hashes(t)}, [StructField("bands", ArrayType(LongType()))], "node")
-    buckets = signed.where("bands is not null").select(F.explode("bands").alias("bucket"), "node").distinct()
+    signed = signed.where("bands is not null").dropDuplicates(["node"]).checkpoint()
+    buckets = signed.select(F.explode("bands").alias("bucket"), "node").distinct()
     shared = buckets.groupBy("bucket").agg(F.min("node").alias("one"), F.max("node").alias("other")).where("one <> other")
     buckets = buckets.join(shared.select("bucket"), "bucket").checkpoint()
 
@@ -158,13 +164,13 @@ def near_duplicate_groups(docs: DataFrame, text_col: str = "text", least: float
         mixed = open_.groupBy("bucket").agg(
             F.min("root").alias("least_root"),
             F.max("root").alias("most_root"),
-            F.max_by("node", F.struct("company", "node") if turn == 0 else F.xxhash64("node", "bucket", F.lit(turn))).alias("b"),
+            F.max_by(F.struct("node", "root"), F.struct("company", "node") if turn == 0 else F.xxhash64("node", "bucket", F.lit(turn))).alias("one"),
         )
-        mixed = mixed.where("least_root <> most_root").select("bucket", "b")
+        mixed = mixed.where("least_root <> most_root").select("bucket", "one")
         if turn < rounds:
-            pairs = open_.join(mixed, "bucket").where("node <> b").select(F.col("node").alias("a"), "b")
+            pairs = open_.join(mixed, "bucket").where("root <> one.root").select(F.col("node").alias("a"), F.col("one.node").alias("b"))
         else:
-            pairs = _across(open_.join(mixed.select("bucket"), "bucket"))
+            pairs = _across(open_.join(mixed.select("bucket"), "bucket").select("bucket", "node", "root"), texts, least, small_bucket)
         found = verified(pairs.distinct(), texts, least).checkpoint()
         links = links.unionAll(found)
         if not found.isEmpty():
@@ -172,13 +178,53 @@ def near_duplicate_groups(docs: DataFrame, text_col: str = "text", least: float
     return roots
 
 
-def _across(members: DataFrame) -> DataFrame:
-    """Every text outside its bucket's largest group with the texts of the bucket's other groups."""
+def _across(members: DataFrame, texts: DataFrame, least: float, small_bucket: int) -> DataFrame:
+    """Pairs of texts from different groups of a bucket, among them all that are alike."""
     sizes = members.groupBy("bucket", "root").count()
-    largest = sizes.groupBy("bucket").agg(F.max_by("root", F.struct("count", "root")).alias("largest"))
-    outside = members.join(largest, "bucket").where("root <> largest").select("bucket", F.col("node").alias("x"), F.col("root").alias("x_root"))
-    pairs = outside.join(members, "bucket").where("x_root <> root")
-    return pairs.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b"))
+    sizes = sizes.groupBy("bucket").agg(F.max_by("root", F.struct("count", "root")).alias("largest"), F.sum("count").alias("members"))
+    members = members.join(sizes, "bucket").withColumn("outside", F.col("root") != F.col("largest")).checkpoint()
+
+    small = members.where(F.col("members") <= small_bucket)
+    outside = small.where("outside").select("bucket", F.col("node").alias("x"), F.col("root").alias("x_root"))
+    pairs = outside.join(small.select("bucket", "node", "root"), "bucket").where("x_root <> root")
+    pairs = pairs.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b"))
+    large = members.where(F.col("members") > small_bucket).groupBy("node").agg(F.first("root").alias("root"), F.max("outside").alias("outside")).checkpoint()
+    return pairs if large.isEmpty() else pairs.unionAll(_with_rare_runs(large, texts, least))
+
+
+def _with_rare_runs(members: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Pairs of texts of different groups, one of them ``outside``, that may be ``least`` alike.
+
+    Texts of n and m runs that are alike share at least k = least / (1 + least) * (n + m) of
+    them. With all runs in one order, the first n - k + 1 of the one and the first m - k + 1 of
+    the other then have one in common. Rare runs come first in that order, so few texts meet.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo, hi, block in packed.blocks(batch.column(1)):
+                owners, hashes, counts = shingles(block)
+                entry = np.repeat(np.arange(len(counts)), counts)
+                repeat = np.arange(len(entry)) - np.repeat(np.cumsum(counts) - counts, counts)
+                own = owners[entry]
+                sizes = np.bincount(own, minlength=hi - lo)
+                runs = packed.mixed(hashes[entry] + repeat.astype(np.uint64) * _STEP).view(np.int64)
+                nodes = batch.column(0).slice(lo, hi - lo).take(pa.array(own))
+                yield pa.RecordBatch.from_arrays([nodes, pa.array(runs), pa.array(sizes[own])], ["node", "run", "size"])
+
+    runs = texts.join(members.select("node"), "node").select("node", "text").mapInArrow(run, "node binary, run long, size long").checkpoint()
+    # A run that only one text has brings no texts together, but counts as one of the rarest.
+    common = runs.groupBy("run").agg(F.count("*").alias("texts")).where("texts > 1")
+    own = Window.partitionBy("node")
+    place = F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("texts", "run"))
+    first = runs.join(common, "run").withColumn("place", place).where(F.col("place") <= F.col("size") * (1 - least) + 1)
+    first = first.join(members, "node").select("run", "node", "root", "outside", "size", "place").checkpoint()
+
+    x, y = first.where("outside").alias("x"), first.alias("y")
+    shared = F.ceil((F.col("x.size") + F.col("y.size")) * (least / (1 + least)) - 1e-6)
+    early = (F.col("x.place") <= F.col("x.size") - shared + 1) & (F.col("y.place") <= F.col("y.size") - shared + 1)
+    pairs = x.join(y, (F.col("x.run") == F.col("y.run")) & (F.col("x.root") != F.col("y.root")) & early)
+    return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
 
 
 def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:

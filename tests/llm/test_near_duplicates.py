@@ -48,6 +48,21 @@ def test_equals_brute_force(docs_of):
     assert find_near_duplicates(docs_of(texts).limit(0)).count() == 0
 
 
+def test_large_bucket_equals_brute_force(docs_of):
+    rng = random.Random(4)
+    texts = [" ".join(f"w{rng.randrange(500)}" for _ in range(80))] * 2
+    for _ in range(90):  # copies of copies, so that many are just below or above the limit
+        own = rng.choice(texts).split()
+        for _ in range(rng.randrange(1, 4)):
+            own[rng.randrange(len(own))] = f"new{rng.randrange(10**6)}"
+        texts.append(" ".join(own[: rng.randrange(74, 81)]))
+    expected = brute(texts)
+    assert len(set(expected)) > 5
+    for small_bucket in (0, 10, 1000):
+        rows = find_near_duplicates(docs_of(texts), rounds=1, small_bucket=small_bucket).collect()
+        assert [r.group_id for r in sorted(rows, key=lambda r: r.doc_id)] == expected
+
+
 def test_one_of_each_group_stays(docs_of):
     long = " ".join(f"w{i}" for i in range(100))
     texts = [None, "", None, long, long + " more", "own words only", long]
