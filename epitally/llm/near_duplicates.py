@@ -12,9 +12,9 @@ a thousand times costs eleven streams, and texts agree in a register with a prob
 exactly their weighted similarity. Streams stop as soon as no register can change.
 
 *Candidates.* Signatures are cut into bands; texts that agree in a band share a bucket.
-Exact copies are one text from the start. In each bucket all texts are compared with one
-of them, first with the one that has most company in all its buckets, then with others
-chosen at random, and what is found alike is merged. Buckets still holding different
+Exact copies are one text from the start. In each bucket all texts are compared with
+a few of them, the one that has most company in all its buckets and others chosen at
+random, and what is found alike is merged. Buckets still holding different
 groups are then settled completely. In a small bucket every text outside the largest group
 is compared with the texts of all other groups. In a large one that would grow with the
 square of its size, so its texts meet through their rarest runs of words instead: of two
@@ -43,10 +43,10 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: Texts that are 0.8 alike miss each other in all bands with a probability of 0.00003.
 BANDS, ROWS = 20, 4
-#: Rounds of comparing with one text of each bucket before the rest is settled.
-ROUNDS = 2
+#: Texts chosen at random in each bucket that its others are compared with before the rest is settled.
+RANDOM = 3
 #: Texts of a bucket up to which its groups are compared directly.
-SMALL_BUCKET = 32
+SMALL_BUCKET = 16
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -138,7 +138,7 @@ def _digest(text_col: str):
     return F.unhex(F.md5(F.coalesce(F.col(text_col), F.lit("")).cast("binary")))
 
 
-def near_duplicate_groups(docs: DataFrame, text_col: str = "text", least: float = SIMILARITY, rounds: int = ROUNDS, small_bucket: int = SMALL_BUCKET) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, text_col: str = "text", least: float = SIMILARITY, random: int = RANDOM, small_bucket: int = SMALL_BUCKET) -> DataFrame:
     """``node, root`` for every distinct text that has near-duplicates; ``node`` is its MD5 digest."""
     spark = docs.sparkSession
     shared_root(spark)
@@ -157,32 +157,23 @@ def near_duplicate_groups(docs: DataFrame, text_col: str = "text", least: float
     common = buckets.join(buckets.groupBy("bucket").agg(F.count("*").alias("members")), "bucket")
     buckets = buckets.join(common.groupBy("node").agg(F.sum("members").alias("company")), "node").checkpoint()
 
-    links = spark.createDataFrame([], "a binary, b binary")
-    roots = links.select(F.col("a").alias("node"), F.col("b").alias("root"))
-    for turn in range(rounds + 1):
-        open_ = buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        mixed = open_.groupBy("bucket").agg(
-            F.min("root").alias("least_root"),
-            F.max("root").alias("most_root"),
-            F.max_by(F.struct("node", "root"), F.struct("company", "node") if turn == 0 else F.xxhash64("node", "bucket", F.lit(turn))).alias("one"),
-        )
-        mixed = mixed.where("least_root <> most_root").select("bucket", "one")
-        if turn < rounds:
-            pairs = open_.join(mixed, "bucket").where("root <> one.root").select(F.col("node").alias("a"), F.col("one.node").alias("b"))
-        else:
-            pairs = _across(open_.join(mixed.select("bucket"), "bucket").select("bucket", "node", "root"), texts, least, small_bucket)
-        found = verified(pairs.distinct(), texts, least).checkpoint()
-        links = links.unionAll(found)
-        if not found.isEmpty():
-            roots = connected_components(links)
-    return roots
+    # Chances are drawn once for a text, so the buckets of a group mostly choose the same ones.
+    chosen = [F.struct("company", "node"), *(F.xxhash64("node", F.lit(turn)) for turn in range(random))]
+    centres = buckets.groupBy("bucket").agg(F.array(*(F.max_by("node", by) for by in chosen)).alias("b"))
+    pairs = buckets.join(centres, "bucket").select(F.col("node").alias("a"), F.explode(F.array_distinct("b")).alias("b")).where("a <> b")
+    links = verified(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), texts, least).checkpoint()
+    roots = connected_components(links)
+
+    members = buckets.select("bucket", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    more = verified(_across(members, least=least, texts=texts, small_bucket=small_bucket).distinct(), texts, least).checkpoint()
+    return roots if more.isEmpty() else connected_components(links.unionAll(more))
 
 
 def _across(members: DataFrame, texts: DataFrame, least: float, small_bucket: int) -> DataFrame:
     """Pairs of texts from different groups of a bucket, among them all that are alike."""
     sizes = members.groupBy("bucket", "root").count()
-    sizes = sizes.groupBy("bucket").agg(F.max_by("root", F.struct("count", "root")).alias("largest"), F.sum("count").alias("members"))
-    members = members.join(sizes, "bucket").withColumn("outside", F.col("root") != F.col("largest")).checkpoint()
+    sizes = sizes.groupBy("bucket").agg(F.max_by("root", F.struct("count", "root")).alias("largest"), F.sum("count").alias("members"), F.count("*").alias("different"))
+    members = members.join(sizes.where("different > 1"), "bucket").withColumn("outside", F.col("root") != F.col("largest")).checkpoint()
 
     small = members.where(F.col("members") <= small_bucket)
     outside = small.where("outside").select("bucket", F.col("node").alias("x"), F.col("root").alias("x_root"))

@@ -59,7 +59,7 @@ def test_large_bucket_equals_brute_force(docs_of):
     expected = brute(texts)
     assert len(set(expected)) > 5
     for small_bucket in (0, 10, 1000):
-        rows = find_near_duplicates(docs_of(texts), rounds=1, small_bucket=small_bucket).collect()
+        rows = find_near_duplicates(docs_of(texts), random=0, small_bucket=small_bucket).collect()
         assert [r.group_id for r in sorted(rows, key=lambda r: r.doc_id)] == expected
 
 
