@@ -6,7 +6,8 @@ a small partition however large the raw data). An update reads only the raw rows
 loaded after the recorded cut-off, totals them, and rewrites just the year
 partitions they touch, adding the new totals to the stored ones; all other
 partitions stay as they are. Each update appends its new cut-off to a state dataset, so a rerun
-finds no new rows and changes nothing.
+finds no new rows and changes nothing. Stored totals also carry the load time up to which
+they include rows, so an update that stopped before recording its cut-off can be run again.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from epitally import tables
 from epitally.functions import cleaned_record_columns
 from epitally.sources.parquet import scan_parquet
 from epitally.sources.sinks import check_disjoint, write_parquet
@@ -30,6 +30,7 @@ TARGET_SCHEMA = T.StructType(
         T.StructField("month", T.StringType()),
         T.StructField("sum_cases", T.LongType()),
         T.StructField("sum_deaths", T.LongType()),
+        T.StructField("loaded_to", T.TimestampType()),
         T.StructField("year", T.LongType()),
     ]
 )
@@ -37,16 +38,20 @@ STATE_SCHEMA = T.StructType([T.StructField("cutoff", T.TimestampType())])
 
 
 def monthly_totals(reports: DataFrame) -> DataFrame:
-    """Cleaned totals per (year, code, month), NULL a value of its own."""
+    """Cleaned totals and latest load time per (year, code, month), NULL a value of its own."""
     c = cleaned_record_columns(reports)
     return reports.groupBy(
         c["year"].alias("year"), c["country_territory_code"].alias("country_territory_code"), c["month"].alias("month")
-    ).agg(F.sum(c["cases"]).alias("sum_cases"), F.sum(c["deaths"]).alias("sum_deaths"))
+    ).agg(
+        F.sum(c["cases"]).alias("sum_cases"),
+        F.sum(c["deaths"]).alias("sum_deaths"),
+        F.max("load_date").alias("loaded_to"),
+    )
 
 
 def _write_target(df: DataFrame, target: str) -> None:
     write_parquet(
-        df.select("country_territory_code", "month", "sum_cases", "sum_deaths", "year"),
+        df.select("country_territory_code", "month", "sum_cases", "sum_deaths", "loaded_to", "year"),
         target,
         partition_by=["year"],
         dynamic_partitions=True,
@@ -90,27 +95,30 @@ def update_monthly_totals(spark: SparkSession, reports_path: str, target: str, s
     reports = scan_parquet(spark, reports_path)
     new = reports if cutoff is None else reports.where(F.col("load_date") > F.lit(cutoff))
     shared_root(spark)
-    delta = monthly_totals(new)
     stats = new.agg(F.max("load_date").alias("latest")).first()
     if stats["latest"] is None:
         return 0
-    touched = delta.select("year").distinct()
     if path_exists(spark, target):
-        stored = read_target(spark, target)
+        stored = spark.read.schema(TARGET_SCHEMA).parquet(target)
+        included = stored.groupBy(F.col("year").alias("stored_year")).agg(F.max("loaded_to").alias("included_to"))
+        year = cleaned_record_columns(new)["year"]
+        new = new.join(included, year.eqNullSafe(F.col("stored_year")), "left")
+        new = new.where("included_to is null or load_date > included_to").drop("stored_year", "included_to")
     else:
-        stored = spark.createDataFrame([], TARGET_SCHEMA).select(*KEYS, "sum_cases", "sum_deaths")
+        stored = spark.createDataFrame([], TARGET_SCHEMA)
+    delta = monthly_totals(new).checkpoint()
+    touched = delta.select("year").distinct()
     affected = stored.join(touched, "year", "left_semi")
     merged = (
         affected.unionByName(delta)
         .groupBy(*KEYS)
-        .agg(F.sum("sum_cases").alias("sum_cases"), F.sum("sum_deaths").alias("sum_deaths"))
+        .agg(
+            F.sum("sum_cases").alias("sum_cases"),
+            F.sum("sum_deaths").alias("sum_deaths"),
+            F.max("loaded_to").alias("loaded_to"),
+        )
         .checkpoint()
     )
     _write_target(merged, target)
     _record_cutoff(spark, state_path, stats["latest"])
     return touched.count()
-
-
-def monthly_totals_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Totals over every raw row, the value the maintained target must equal."""
-    return monthly_totals(tables.case_reports(spark, tables_dir))
