@@ -172,8 +172,9 @@ def repeated_ranges(docs: DataFrame, text_col: str = "text", length: int = LENGT
         *(F.collect_list(F.when(c, F.struct("key", "content", "first", "after"))).alias(n) for n, c in (("few", ~F.col("large")), ("many", F.col("large"))))
     )
     wanted = wanted.join(stored.select("text_no", "node"), "text_no").groupBy("node").agg(F.first("few").alias("few"), F.first("many").alias("many"))
-    # A text that has copies may come several times; all its cells are known to be repeated anyway.
-    sources = plain.join(wanted, "node").select(F.col("text").cast("binary").alias("text"), "few", "many")
+    # One row for all copies of a text, so each cell is cut once and the bound on a key's cells holds.
+    sources = plain.groupBy("node").agg(F.first("text").alias("text")).join(wanted, "node")
+    sources = sources.select(F.col("text").cast("binary").alias("text"), "few", "many")
     pieces = fresh_dir(spark, "pieces")
     few = _cut(sources.where("size(few) > 0").select("text", "few"), length, False)
     few.write.parquet(pieces)

@@ -3,6 +3,7 @@ from collections import Counter
 
 import pytest
 
+from epitally.llm import repeated_passages
 from epitally.llm.repeated_passages import remove_repeated_passages
 
 
@@ -29,5 +30,17 @@ def test_equals_brute_force(docs_of, most_sorted):
         assert (bytes(rows[i].kept), rows[i].n_bytes, rows[i].n_removed, rows[i].n_spans) == expected, i
 
 
+def test_cells_of_copies_are_sorted_once(docs_of, monkeypatch):
+    sort_cells, seen = repeated_passages._sort_cells, []
+    monkeypatch.setattr(repeated_passages, "_sort_cells", lambda pieces, length: seen.append(pieces) or sort_cells(pieces, length))
+    rng = random.Random(2)
+    text = "".join(rng.choice("abcde ") for _ in range(900))
+    texts = [text] * 40 + [text[:450] + "X" + text[451:]]
+    rows = sorted(remove_repeated_passages(docs_of(texts).repartition(6)).collect())
+    assert [(bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in rows] == list(brute(texts, 200))
+    cells = seen[0].select("key", "content")
+    assert 1 < cells.count() == cells.distinct().count()
+
+
 def test_empty_table(docs_of):
     assert remove_repeated_passages(docs_of(["a"]).limit(0)).count() == 0
