@@ -208,7 +208,7 @@ def _with_rare_runs(members: DataFrame, texts: DataFrame, least: float) -> DataF
     common = runs.groupBy("run").agg(F.count("*").alias("texts")).where("texts > 1")
     own = Window.partitionBy("node")
     place = F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("texts", "run"))
-    first = runs.join(common, "run").withColumn("place", place).where(F.col("place") <= F.col("size") * (1 - least) + 1)
+    first = runs.join(common, "run").withColumn("place", place).where(F.col("place") <= F.col("size") * (1 - least) + 1 + 1e-6)
     first = first.join(members, "node").select("run", "node", "root", "outside", "size", "place").checkpoint()
 
     x, y = first.where("outside").alias("x"), first.alias("y")

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from epitally.llm import packed
+from epitally.llm import near_duplicates, packed
 from epitally.llm.components import connected_components
 from epitally.llm.near_duplicates import drop_near_duplicates, find_near_duplicates, shingles, signatures
 
@@ -63,6 +63,16 @@ def test_large_bucket_equals_brute_force(docs_of):
         assert [r.group_id for r in sorted(rows, key=lambda r: r.doc_id)] == expected
 
 
+def test_contained_text_at_the_limit_is_compared(spark):
+    short = " ".join(f"w{i}" for i in range(84))
+    long = short + "".join(f" own{i}" for i in range(20))
+    assert alike(bag(short), bag(long)) == 0.8
+    texts = spark.createDataFrame([(b"a", short), (b"b", long)], "node binary, text string")
+    members = texts.selectExpr("node", "node as root", "node = X'62' as outside")
+    pairs = near_duplicates._with_rare_runs(members, texts, 0.8).distinct()
+    assert [(bytes(p.a), bytes(p.b)) for p in pairs.collect()] == [(b"a", b"b")]
+
+
 def test_one_of_each_group_stays(docs_of):
     long = " ".join(f"w{i}" for i in range(100))
     texts = [None, "", None, long, long + " more", "own words only", long]
