@@ -7,7 +7,8 @@ the documents in the block with their lengths, and the ids themselves in Simple-
 A block is decoded on its own, as one array. Spark commits the files, so a lost executor
 leaves neither gaps nor repeats.
 
-Every document ends with an end id. Text that looks like a special token is plain text.
+Every document ends with an end id. Where a text spells out an added token of the
+vocabulary, such as ``<|endoftext|>``, it gets that token's id.
 """
 
 from __future__ import annotations
@@ -51,13 +52,16 @@ class ByteLevelEncoder:
     The vocabulary splits a text into pieces before it looks for tokens, and puts one blank
     in front of the word behind it. So a text without two blanks in a row is taken apart at
     its blanks first, which is fast; its parts, and other texts as a whole, are split by the
-    vocabulary's expression. Parts and pieces met before are not encoded again.
+    vocabulary's expression. Parts and pieces met before are not encoded again. The few
+    texts that contain an added token are left to the library as a whole.
     """
 
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
 
-        self.model = Tokenizer.from_str(vocabulary).model
+        self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.model = self.tokenizer.model
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.alphabet = _alphabet()
         self.split = regex.compile(SPLIT).findall
         self.pieces = ChunkCodes(self._pieces)
@@ -72,14 +76,23 @@ class ByteLevelEncoder:
 
     def texts(self, texts: packed.Texts) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text's begin."""
-        chunked = []
+        chunked, whole = [], {}
         for i in range(len(texts)):
             text = texts.text(i)
-            if "  " in text or "\0" in text:
+            if any(token in text for token in self.added):
+                whole[i] = self.tokenizer.encode(text, add_special_tokens=False).ids
+                chunked.append([])
+            elif "  " in text or "\0" in text:
                 chunked.append(["\0" + p for p in self.split(text)])
             else:
                 chunked.append(("\0" + text).split(" "))
-        return self.parts.texts(chunked)
+        ids, begins = self.parts.texts(chunked)
+        if whole:
+            sizes = np.zeros(len(begins), np.int64)
+            sizes[[i + 1 for i in whole]] = [len(own) for own in whole.values()]
+            ids = np.insert(ids, np.repeat(begins[:-1], sizes[1:]), flat(list(whole.values()))[0])
+            begins = begins + np.cumsum(sizes)
+        return ids, begins
 
 
 @lru_cache(1)

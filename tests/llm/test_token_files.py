@@ -20,11 +20,11 @@ def test_equals_encoding_each_text(spark, docs_of, vocabulary, scratch, monkeypa
     rng = random.Random(1)
     parts = ["a", "the", " ", " ", " ", "\n", " ", "'s", "é", "12", "日本", "...", "<|endoftext|>", "\t", "word", "\0"]
     texts = [None, "", " ", "  ", "a   b ", " x"] + ["".join(rng.choice(parts) for _ in range(n)) for n in range(300)]
+    texts += [t.replace("<|endoftext|>", "<|end") for t in texts[6:]]
     texts += ["the one with no two blanks in a row, it 's \n plain " * 2000]
     token_files.write_token_files(docs_of(texts).repartition(5), vocabulary, f"{scratch}/tokens")
     rows = sorted(token_files.token_places(spark, f"{scratch}/tokens").collect())
     tokenizer, start = Tokenizer.from_str(vocabulary), 0
-    tokenizer.encode_special_tokens = True
     assert len(rows) == len(texts)
     for i, text in enumerate(texts):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
