@@ -206,7 +206,8 @@ def test_incremental_update_equals_full_totals(spark, scratch):
     cutoff = dt.datetime(2020, 5, 1, 20, tzinfo=UTC)
     incremental.build_monthly_totals(spark, src, f"{scratch}/t", f"{scratch}/s", cutoff)
     assert incremental.update_monthly_totals(spark, src, f"{scratch}/t", f"{scratch}/s") > 0
-    full = sorted(tuple(r) for r in incremental.monthly_totals(spark.read.parquet(src)).fillna("~").collect())
+    totals = incremental.monthly_totals(spark.read.parquet(src)).drop("loaded_to")
+    full = sorted(tuple(r) for r in totals.fillna("~").collect())
     got = sorted(tuple(r) for r in incremental.read_target(spark, f"{scratch}/t").fillna("~").collect())
     assert got == full
     assert incremental.update_monthly_totals(spark, src, f"{scratch}/t", f"{scratch}/s") == 0
