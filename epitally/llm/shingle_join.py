@@ -121,52 +121,35 @@ def signed_documents(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc
     return packed.map_texts(docs, compute, fields, id_col, text_col)
 
 
-def _sets_of(docs: DataFrame, text_col: str) -> DataFrame:
-    """``digest, node, runs``: the name and the runs of the set of each text."""
-    kind = ArrayType(LongType())
-
-    def compute(texts: packed.Texts) -> dict[str, object]:
-        runs, first = shingle_sets(texts)
-        return {"node": _names(runs, first), "runs": pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(runs.view(np.int64)))}
-
-    return packed.map_texts(docs, compute, [StructField("node", BinaryType()), StructField("runs", kind)], "digest", text_col)
+def overlaps(rows: packed.Texts, columns: packed.Texts, column: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many runs each row's text shares with the text ``column`` names for it; and how many both have.
 
+    Rows of the same column follow one another and are multiplied with it at once.
+    """
+    (runs, first), (held, begins) = shingle_sets(rows), shingle_sets(columns)
+    shared = np.zeros(len(rows), np.int64)
+    ends = np.searchsorted(column, np.arange(len(columns)), "right").tolist()
+    for c, (lo, hi) in enumerate(zip([0, *ends[:-1]], ends, strict=True)):
+        block, own = runs[first[lo] : first[hi]], held[begins[c] : begins[c + 1]]
+        at = np.minimum(np.searchsorted(own, block), len(own) - 1)
+        shared[lo:hi] = packed.totals(own[at] == block, first[lo : hi + 1] - first[lo])
+    return shared, np.diff(first) + np.diff(begins)[column] - shared
 
-def overlaps(rows: pa.ListArray, columns: pa.ListArray) -> np.ndarray:
-    """How many runs each row's set has in common with the set beside it.
 
-    A set that stands beside many rows in a row is one column of the product; the rows are
-    then multiplied with it at once.
-    """
-    begins, held = rows.offsets.to_numpy(), rows.values.to_numpy().view(np.uint64)
-    sides, other = columns.offsets.to_numpy(), columns.values.to_numpy().view(np.uint64)
-    out = np.zeros(len(rows), np.int64)
-    lo = 0
-    while lo < len(rows):
-        column = other[sides[lo] : sides[lo + 1]]
-        hi = lo + 1
-        while hi < len(rows) and np.array_equal(other[sides[hi] : sides[hi + 1]], column):
-            hi += 1
-        block = held[begins[lo] : begins[hi]]
-        at = np.minimum(np.searchsorted(column, block), len(column) - 1)
-        out[lo:hi] = packed.totals(column[at] == block, begins[lo : hi + 1] - begins[lo])
-        lo = hi
-    return out
-
-
-def linked(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
+def linked(pairs: DataFrame, texts: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The pairs ``a, b`` whose overlap is at least ``percent`` in 100 of their union."""
-    side = lambda name: sets.select(F.col("node").alias(name), F.col("runs").alias(f"runs_{name}"))
-    rows = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "runs_a", "runs_b")
-    n, m = F.size("runs_a"), F.size("runs_b")
-    rows = rows.where(100 * F.least(n, m) >= percent * F.greatest(n, m))
+    side = lambda name: texts.select(F.col("node").alias(name), F.col("text").alias(f"text_{name}"))
+    rows = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = batch.column(2), batch.column(3)
-            shared = overlaps(left, right)
-            union = pc.list_value_length(left).to_numpy() + pc.list_value_length(right).to_numpy() - shared
-            yield batch.select([0, 1]).filter(pa.array(100 * shared >= percent * union))
+            # A text that many are compared with comes in a row and is one column.
+            columns = pc.run_end_encode(batch.column(3))
+            each = np.searchsorted(columns.run_ends.to_numpy(), np.arange(batch.num_rows), "right")
+            for lo, hi, block in packed.blocks(batch.column(2)):
+                begin, end = int(each[lo]), int(each[hi - 1]) + 1
+                shared, union = overlaps(block, packed.pack(columns.values.slice(begin, end - begin)), each[lo:hi] - begin)
+                yield batch.slice(lo, hi - lo).select([0, 1]).filter(pa.array(100 * shared >= percent * union))
 
     return rows.mapInArrow(run, "a binary, b binary")
 
@@ -175,6 +158,13 @@ def _ordered(x: str, y: str) -> list[F.Column]:
     return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
 
 
+def _pairs(left: DataFrame, right: DataFrame, condition: F.Column, percent: int) -> DataFrame:
+    """Different sets ``a, b`` that share a key and whose sizes alone do not rule out a link."""
+    near = 100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size")
+    both = left.alias("x").join(right.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.node") != F.col("y.node")) & near & condition)
+    return both.select(*_ordered("x.node", "y.node"))
+
+
 def link_groups(signed: DataFrame, docs: DataFrame, percent: int = PERCENT, small_block: int = SMALL_BLOCK, text_col: str = "text") -> DataFrame:
     """``node, root`` for every set that is linked with a different one; linked sets have one root.
 
@@ -182,51 +172,60 @@ def link_groups(signed: DataFrame, docs: DataFrame, percent: int = PERCENT, smal
     """
     spark = docs.sparkSession
     nodes = signed.where("keys is not null").dropDuplicates(["node"])
-    keys = nodes.select(F.explode("keys").alias("key"), "node")
+    keys = nodes.select(F.explode("keys").alias("key"), "node", F.col("n_shingles").cast("int").alias("size"))
     # Written first, so that Spark can split a key that very many sets share.
     blocks = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1").checkpoint()
     members = keys.join(blocks, "key").checkpoint()
-    company = members.groupBy("node").agg(F.sum("members").alias("company")).checkpoint()
+    company = members.groupBy("node").agg(F.sum("members").alias("company"), F.first("size").alias("size")).checkpoint()
     members = members.select("key", "node").join(company, "node").checkpoint()
 
-    texts = docs.select(_digest(text_col).alias("digest"), F.col(text_col).alias("text"))
-    wanted = signed.join(company.select("node"), "node", "left_semi").groupBy("node").agg(F.first("digest").alias("digest")).select("digest").checkpoint()
-    found = _sets_of(texts.join(wanted, "digest", "left_semi").dropDuplicates(["digest"]), "text")
-    out = fresh_dir(spark, "shingle-sets")
-    found.select("node", "runs").write.parquet(out)
-    sets = spark.read.parquet(out)
+    # The text of one document stands for each set that shares a key with another.
+    wanted = signed.join(company.select("node"), "node", "left_semi").groupBy("node").agg(F.first("digest").alias("digest")).checkpoint()
+    plain = docs.select(_digest(text_col).alias("digest"), F.col(text_col).cast("string").alias("text"))
+    out = fresh_dir(spark, "candidate-texts")
+    plain.join(wanted, "digest").groupBy("node").agg(F.first("text").alias("text")).write.parquet(out)
+    texts = spark.read.parquet(out)
 
-    centres = members.groupBy("key").agg(F.max(F.struct("company", "node"))["node"].alias("centre")).checkpoint()
-    pairs = members.join(centres, "key").where("node <> centre").select(*_ordered("node", "centre")).distinct().checkpoint()
-    links = linked(pairs, sets, percent).checkpoint()
+    centres = members.groupBy("key").agg(F.max(F.struct("company", "node", "size")).alias("centre")).select("key", "centre.node", "centre.size")
+    pairs = _pairs(members, centres.checkpoint(), F.lit(True), percent).distinct().checkpoint()
+    links = linked(pairs, texts, percent).checkpoint()
     roots = connected_components(links)
 
-    members = members.select("key", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).checkpoint()
-    more = linked(_between_groups(members, sets, percent, small_block).distinct().checkpoint(), sets, percent).checkpoint()
+    members = members.select("key", "node", "size").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).checkpoint()
+    more = linked(_between_groups(members, texts, percent, small_block).distinct().checkpoint(), texts, percent).checkpoint()
     return roots if more.isEmpty() else connected_components(links.unionAll(more))
 
 
-def _between_groups(members: DataFrame, sets: DataFrame, percent: int, small_block: int) -> DataFrame:
+def _between_groups(members: DataFrame, texts: DataFrame, percent: int, small_block: int) -> DataFrame:
     """Pairs of sets from different groups of a block, among them all that are linked."""
     groups = members.groupBy("key", "root").count().groupBy("key")
     groups = groups.agg(F.max(F.struct("count", "root"))["root"].alias("largest"), F.sum("count").alias("members"), F.count("*").alias("groups"))
     mixed = members.join(groups.where("groups > 1").checkpoint(), "key").withColumn("outside", F.col("root") != F.col("largest")).checkpoint()
 
     small = mixed.where(F.col("members") <= small_block)
-    outside = small.where("outside").select("key", F.col("node").alias("other"), F.col("root").alias("other_root"))
-    pairs = small.join(outside, "key").where("root <> other_root").select(*_ordered("node", "other"))
+    pairs = _pairs(small, small.where("outside"), F.col("x.root") != F.col("y.root"), percent)
     large = mixed.where(F.col("members") > small_block).groupBy("node").agg(F.first("root").alias("root"), F.max("outside").alias("outside")).checkpoint()
-    return pairs if large.isEmpty() else pairs.unionAll(_with_rare_columns(large, sets, percent))
+    return pairs if large.isEmpty() else pairs.unionAll(_with_rare_columns(large, texts, percent))
 
 
-def _with_rare_columns(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _with_rare_columns(rows: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Pairs of rows of different groups, one of them ``outside``, that may be linked.
 
     Linked sets of n and m runs share at least k = percent / (100 + percent) * (n + m) of them.
     With all columns in one order, the first n - k + 1 of the one and the first m - k + 1 of the
     other have one in common. Columns that few rows have come first in that order.
     """
-    entries = sets.join(rows, "node").select("node", "root", "outside", F.size("runs").alias("size"), F.explode("runs").alias("run")).checkpoint()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo, hi, block in packed.blocks(batch.column(1)):
+                runs, first = shingle_sets(block)
+                sizes = np.diff(first)
+                own = batch.slice(lo, hi - lo).take(pa.array(np.repeat(np.arange(hi - lo), sizes)))
+                yield pa.RecordBatch.from_arrays([own.column(0), own.column(2), own.column(3), pa.array(np.repeat(sizes, sizes)), pa.array(runs.view(np.int64))], ["node", "root", "outside", "size", "run"])
+
+    entries = texts.join(rows, "node").select("node", "text", "root", "outside")
+    entries = entries.mapInArrow(run, "node binary, root binary, outside boolean, size long, run long").checkpoint()
     # A column of one row brings no rows together, but counts as one of the rarest.
     shared = entries.groupBy("run").agg(F.count("*").alias("rows")).where("rows > 1").checkpoint()
     own = Window.partitionBy("node")
