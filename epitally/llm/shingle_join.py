@@ -221,8 +221,8 @@ def _with_rare_columns(rows: DataFrame, texts: DataFrame, percent: int) -> DataF
             for lo, hi, block in packed.blocks(batch.column(1)):
                 runs, first = shingle_sets(block)
                 sizes = np.diff(first)
-                own = batch.slice(lo, hi - lo).take(pa.array(np.repeat(np.arange(hi - lo), sizes)))
-                yield pa.RecordBatch.from_arrays([own.column(0), own.column(2), own.column(3), pa.array(np.repeat(sizes, sizes)), pa.array(runs.view(np.int64))], ["node", "root", "outside", "size", "run"])
+                own = batch.select([0, 2, 3]).slice(lo, hi - lo).take(pa.array(np.repeat(np.arange(hi - lo), sizes)))
+                yield pa.RecordBatch.from_arrays([*own.columns, pa.array(np.repeat(sizes, sizes)), pa.array(runs.view(np.int64))], ["node", "root", "outside", "size", "run"])
 
     entries = texts.join(rows, "node").select("node", "text", "root", "outside")
     entries = entries.mapInArrow(run, "node binary, root binary, outside boolean, size long, run long").checkpoint()
