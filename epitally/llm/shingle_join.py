@@ -12,10 +12,9 @@ texts that only share a passage hardly ever meet.
 
 *Products.* In each block all documents are first multiplied with one, which has most company
 in all its blocks; overlaps that are large enough link them. Copies and their variants then
-form one group, and only blocks with several groups are gone through again. Small ones are
-multiplied out between groups. In large ones this would grow with the square of their size,
-so only the rows' rarest columns are joined: of two linked documents, the rarest tenth or so
-of their runs must have one in common.
+form one group, and only blocks with several groups are gone through again. To multiply these
+out would grow with the square of their size, so only the rows' rarest columns are joined: of
+two linked documents, the rarest tenth or so of their runs must have one in common.
 
 Documents, links and groups stay distributed, and equal sets are one row from the start.
 """
@@ -40,8 +39,6 @@ SHINGLE = 3
 PERCENT = 90
 #: Largest against smallest size of the sets whose columns are cut into equally many parts.
 SIZE_STEP = 1.5
-#: Documents of a block up to which its groups are multiplied out directly.
-SMALL_BLOCK = 16
 
 _SALT = np.uint64(0x9E3779B97F4A7C15)
 
@@ -158,14 +155,7 @@ def _ordered(x: str, y: str) -> list[F.Column]:
     return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
 
 
-def _pairs(left: DataFrame, right: DataFrame, condition: F.Column, percent: int) -> DataFrame:
-    """Different sets ``a, b`` that share a key and whose sizes alone do not rule out a link."""
-    near = 100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size")
-    both = left.alias("x").join(right.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.node") != F.col("y.node")) & near & condition)
-    return both.select(*_ordered("x.node", "y.node"))
-
-
-def link_groups(signed: DataFrame, docs: DataFrame, percent: int = PERCENT, small_block: int = SMALL_BLOCK, text_col: str = "text") -> DataFrame:
+def link_groups(signed: DataFrame, docs: DataFrame, percent: int = PERCENT, text_col: str = "text") -> DataFrame:
     """``node, root`` for every set that is linked with a different one; linked sets have one root.
 
     ``signed`` has ``node``, ``keys`` and the ``digest`` of a text for each document.
@@ -187,25 +177,25 @@ def link_groups(signed: DataFrame, docs: DataFrame, percent: int = PERCENT, smal
     texts = spark.read.parquet(out)
 
     centres = members.groupBy("key").agg(F.max(F.struct("company", "node", "size")).alias("centre")).select("key", "centre.node", "centre.size")
-    pairs = _pairs(members, centres.checkpoint(), F.lit(True), percent).distinct().checkpoint()
+    centres = centres.withColumnsRenamed({"node": "centre", "size": "other"}).checkpoint()
+    near = 100 * F.least("size", "other") >= percent * F.greatest("size", "other")
+    pairs = members.join(centres, "key").where(near & (F.col("node") != F.col("centre")))
+    pairs = pairs.select(*_ordered("node", "centre")).distinct().checkpoint()
     links = linked(pairs, texts, percent).checkpoint()
     roots = connected_components(links)
 
     members = members.select("key", "node", "size").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).checkpoint()
-    more = linked(_between_groups(members, texts, percent, small_block).distinct().checkpoint(), texts, percent).checkpoint()
+    more = linked(_between_groups(members, texts, percent).distinct().checkpoint(), texts, percent).checkpoint()
     return roots if more.isEmpty() else connected_components(links.unionAll(more))
 
 
-def _between_groups(members: DataFrame, texts: DataFrame, percent: int, small_block: int) -> DataFrame:
+def _between_groups(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets from different groups of a block, among them all that are linked."""
     groups = members.groupBy("key", "root").count().groupBy("key")
-    groups = groups.agg(F.max(F.struct("count", "root"))["root"].alias("largest"), F.sum("count").alias("members"), F.count("*").alias("groups"))
-    mixed = members.join(groups.where("groups > 1").checkpoint(), "key").withColumn("outside", F.col("root") != F.col("largest")).checkpoint()
-
-    small = mixed.where(F.col("members") <= small_block)
-    pairs = _pairs(small, small.where("outside"), F.col("x.root") != F.col("y.root"), percent)
-    large = mixed.where(F.col("members") > small_block).groupBy("node").agg(F.first("root").alias("root"), F.max("outside").alias("outside")).checkpoint()
-    return pairs if large.isEmpty() else pairs.unionAll(_with_rare_columns(large, texts, percent))
+    groups = groups.agg(F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("groups")).where("groups > 1").checkpoint()
+    mixed = members.join(groups, "key").groupBy("node")
+    mixed = mixed.agg(F.first("root").alias("root"), F.max(F.col("root") != F.col("largest")).alias("outside"))
+    return _with_rare_columns(mixed.checkpoint(), texts, percent)
 
 
 def _with_rare_columns(rows: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -221,17 +211,17 @@ def _with_rare_columns(rows: DataFrame, texts: DataFrame, percent: int) -> DataF
             for lo, hi, block in packed.blocks(batch.column(1)):
                 runs, first = shingle_sets(block)
                 sizes = np.diff(first)
-                own = batch.select([0, 2, 3]).slice(lo, hi - lo).take(pa.array(np.repeat(np.arange(hi - lo), sizes)))
-                yield pa.RecordBatch.from_arrays([*own.columns, pa.array(np.repeat(sizes, sizes)), pa.array(runs.view(np.int64))], ["node", "root", "outside", "size", "run"])
+                own = batch.column(0).slice(lo, hi - lo).take(pa.array(np.repeat(np.arange(hi - lo), sizes)))
+                yield pa.RecordBatch.from_arrays([own, pa.array(np.repeat(sizes, sizes)), pa.array(runs.view(np.int64))], ["node", "size", "run"])
 
-    entries = texts.join(rows, "node").select("node", "text", "root", "outside")
-    entries = entries.mapInArrow(run, "node binary, root binary, outside boolean, size long, run long").checkpoint()
+    # Made from the texts each time; stored, they would take several times the space.
+    entries = texts.join(rows, "node", "left_semi").select("node", "text").mapInArrow(run, "node binary, size long, run long")
     # A column of one row brings no rows together, but counts as one of the rarest.
     shared = entries.groupBy("run").agg(F.count("*").alias("rows")).where("rows > 1").checkpoint()
     own = Window.partitionBy("node")
     place = F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("rows", "run"))
     first = entries.join(shared, "run").withColumn("place", place)
-    first = first.where(100 * (F.col("size") - F.col("place") + 1) >= percent * F.col("size")).checkpoint()
+    first = first.where(100 * (F.col("size") - F.col("place") + 1) >= percent * F.col("size")).join(rows, "node").checkpoint()
 
     x, y = first.where("outside").alias("x"), first.alias("y")
     both = F.col("x.size") + F.col("y.size")
@@ -245,7 +235,7 @@ def _digest(text_col: str) -> F.Column:
     return F.unhex(F.md5(F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary")))
 
 
-def link_similar(docs: DataFrame, percent: int = PERCENT, small_block: int = SMALL_BLOCK, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def link_similar(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document ``n_shingles``, the size of its set, and ``component_id``.
 
     That is the smallest id among all documents that links lead to, its own included. Texts
@@ -257,7 +247,7 @@ def link_similar(docs: DataFrame, percent: int = PERCENT, small_block: int = SMA
     shared_root(docs.sparkSession)
     rows = docs.select(F.struct(docs[id_col].alias("id"), _digest(text_col).alias("digest")).alias("own"), docs[text_col].alias("text"))
     signed = signed_documents(rows, percent, "own", "text").select("own.*", "n_shingles", "node", "keys").checkpoint()
-    roots = link_groups(signed, docs, percent, small_block, text_col)
+    roots = link_groups(signed, docs, percent, text_col)
 
     smallest = signed.where("node is not null").groupBy("node").agg(F.min("id").alias("least"), F.count("*").alias("copies"))
     groups = smallest.join(roots, "node", "left").where("copies > 1 or root is not null").withColumn("root", F.coalesce("root", "node")).checkpoint()

@@ -56,11 +56,11 @@ def made_up_texts():
     return texts + texts[:9]
 
 
-@pytest.mark.parametrize("small_block,percent", [(16, 90), (0, 80)])
-def test_equals_comparing_all_pairs(docs_of, small_block, percent):
+@pytest.mark.parametrize("percent", [90, 80])
+def test_equals_comparing_all_pairs(docs_of, percent):
     texts = made_up_texts()
     docs = docs_of(texts).selectExpr("*", "1 as node", "2 as n_shingles", "3 as keys").repartition(3)
-    found = shingle_join.link_similar(docs, percent, small_block)
+    found = shingle_join.link_similar(docs, percent)
     assert sorted(map(tuple, found.collect())) == plain_components(texts, percent)
 
 
