@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epitally import tables
@@ -432,3 +432,39 @@ def revision_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(won, F.lit("applied")).otherwise(F.lit("superseded")).alias("outcome"),
         F.col("latest").isNotNull().alias("has_record"),
     )
+
+
+REPORT_VERSION_HISTORY_SQL = (
+    _EVENTS_SQL
+    + """
+, one AS (
+  SELECT *, lead(ts) OVER (PARTITION BY area_code, date_rep ORDER BY ts) AS valid_to FROM (
+    SELECT *, row_number() OVER (PARTITION BY area_code, date_rep, ts
+                                 ORDER BY prio DESC, revision_id DESC NULLS LAST, record_id DESC NULLS LAST) AS rn FROM ev)
+  WHERE rn = 1
+)
+SELECT area_code, date_rep, ts AS valid_from, valid_to, record_id, revision_id, cases, deaths
+FROM one WHERE action <> 'delete'
+"""
+)
+
+
+def version_history(reports: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Every version that the report of an area and day has had, with the time span it was valid.
+
+    Of events at the same time one counts, as in :func:`current_state`. A delete ends the
+    version before it and gives no row. ``valid_to`` is NULL for the current report. The events
+    of one time are reduced by an aggregation, so a key brings one row for each time at which
+    something was published for it, however many records that were.
+    """
+    events = _record_events(reports).unionByName(_revision_events(revisions))
+    event = F.struct("prio", "revision_id", "record_id", "action", "cases", "deaths")
+    counting = events.groupBy(*KEYS, "ts").agg(F.max(event).alias("e"))
+    until = F.lead("ts").over(Window.partitionBy(*KEYS).orderBy("ts"))
+    spans = counting.withColumn("valid_to", until).where(F.col("e.action") != "delete")
+    return spans.select(*KEYS, F.col("ts").alias("valid_from"), "valid_to", "e.record_id", "e.revision_id", "e.cases", "e.deaths")
+
+
+def report_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The full history of each area and day through re-reports and corrections."""
+    return version_history(tables.case_reports(spark, tables_dir), tables.case_revisions(spark, tables_dir))

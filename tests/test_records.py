@@ -15,6 +15,7 @@ CASES = [
     (rc.corrected_monthly_totals, rc.CORRECTED_MONTHLY_TOTALS_SQL),
     (rc.snapshot_changes, rc.SNAPSHOT_CHANGES_SQL),
     (rc.revision_audit, rc.REVISION_AUDIT_SQL),
+    (rc.report_version_history, rc.REPORT_VERSION_HISTORY_SQL),
 ]
 
 
