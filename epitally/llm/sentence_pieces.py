@@ -2,9 +2,15 @@
 
 All pieces sit in one Aho-Corasick automaton. A chunk of text runs through it once; at
 each character the automaton's output links list every piece that ends there, and each
-of them may improve the best score of reaching this position (Viterbi). The path with the
-highest total score gives the ids. Characters that no piece holds are spelt in bytes, so
-decoding gives back every text exactly.
+of them may improve the best way to reach this position (Viterbi). What is best depends on
+what the vocabulary's scores are. If they are log-probabilities, the highest total wins. If
+they are the order in which pieces were merged (BPE), every prefix has just one encoding:
+the piece that ends it must be one that merging would leave standing beside the last piece
+of the prefix before it. Characters that no piece holds are spelt in bytes, so decoding gives
+back every text exactly.
+
+Texts are taken as they are. A vocabulary that rewrites characters before it encodes, such as
+full-width letters, gives other ids for texts that hold them.
 
 Pieces seldom mix letters with other signs, or have blanks behind either. Where a
 vocabulary has no such piece, runs of letters and of other signs, each with the blanks
@@ -31,6 +37,8 @@ from epitally.llm.chunk_codes import ChunkCodes, flat
 MODEL = "piece_bpe_32k.model"
 #: Letters or other signs, with the blanks before them; or blanks at the end.
 RUNS = re.compile(r" *(?:[^\W\d_²]+|(?:[^\w ]|[\d_²])+)| +")
+#: Pairs of pieces of which a task remembers whether merging leaves them apart.
+MOST_PAIRS = 1 << 18
 #: A byte's score, below that of the worst piece.
 BYTE_PENALTY = 10.0
 
@@ -43,6 +51,8 @@ class Pieces:
     byte_ids: tuple[int, ...]
     #: A blank is put in front of every text, and taken off again by decoding.
     blank_first: bool = True
+    #: Scores tell the order of merges, the highest first, and no probabilities.
+    merges: bool = False
 
 
 def read_pieces(path: str) -> Pieces:
@@ -53,10 +63,12 @@ def read_pieces(path: str) -> Pieces:
     count = model.get_piece_size()
     plain = [i for i in range(count) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
     names = {model.id_to_piece(i): i for i in range(count) if model.is_byte(i)}
+    scores = {model.get_score(i) for i in plain}
     return Pieces(
         tuple((i, model.id_to_piece(i).replace("▁", " "), model.get_score(i)) for i in plain),
         tuple(names[f"<0x{b:02X}>"] for b in range(256)),
         model.encode("a", out_type=str)[0].startswith("▁"),
+        len(scores) > 1 and all(score.is_integer() for score in scores),
     )
 
 
@@ -69,13 +81,47 @@ class PieceCodec:
         self.automaton.make_automaton()
         self.byte_score = min((s for _, t, s in pieces.texts if t.strip()), default=0.0) - BYTE_PENALTY
         self.apart = all(RUNS.fullmatch(t) for _, t, _ in pieces.texts)
-        self.chunks = ChunkCodes(lambda new: flat([self.best(c) for c in new]))
+        self.scores = {text: score for _, text, score in pieces.texts}
+        self.stand = lru_cache(MOST_PAIRS)(self._stand)
+        encode = self.merged if pieces.merges else self.best
+        self.chunks = ChunkCodes(lambda new: flat([encode(c) for c in new]))
         self.bytes = [b""] * (1 + max([i for i, _, _ in pieces.texts] + list(pieces.byte_ids)))
         for i, text, _ in pieces.texts:
             self.bytes[i] = text.encode()
         for b, i in enumerate(pieces.byte_ids):
             self.bytes[i] = bytes([b])
 
+    def _stand(self, left: str, right: str) -> bool:
+        """Whether merging the characters of two pieces, the best pair first, ends in these two."""
+        parts = list(left + right)
+        while len(parts) > 1:
+            able = [(-self.scores[both], i) for i, both in enumerate(map(str.__add__, parts, parts[1:])) if both in self.scores]
+            if not able:
+                break
+            i = min(able)[1]
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+        return parts == [p for p in (left, right) if p]
+
+    def merged(self, chunk: str) -> list[int]:
+        """Ids of the pieces that merging leaves."""
+        # The piece that ends each prefix, and its id; no text where a character is spelt in bytes.
+        last: list[tuple[str, int] | None] = [("", -1)] + [None] * len(chunk)
+        reached = 0
+        for end, (length, _, i) in self.automaton.iter(chunk):
+            while reached < end:
+                reached += 1
+                last[reached] = last[reached] or ("", -1)
+            if last[end + 1] is None:
+                piece = chunk[end + 1 - length : end + 1]
+                if self.stand(last[end + 1 - length][0], piece):
+                    last[end + 1] = (piece, i)
+        ids, at = [], len(chunk)
+        while at:
+            piece, i = last[at] or ("", -1)
+            ids += [i] if piece else [self.pieces.byte_ids[b] for b in reversed(chunk[at - 1].encode())]
+            at -= len(piece) or 1
+        return ids[::-1]
+
     def best(self, chunk: str) -> list[int]:
         """Ids of the pieces with the highest total score; of equals, the one with the longest last piece."""
         score, back = [0.0] + [None] * len(chunk), [(0, 0)] * (len(chunk) + 1)

@@ -32,3 +32,20 @@ def test_round_trip(spark, docs_of):
     assert all(r.exact and r.n_tokens == len(r.ids) for r in encoded.collect())
     assert {r.doc_id: r.text for r in decode_pieces(encoded, pieces).collect()} == {i: t or "" for i, t in enumerate(texts)}
     assert encode_pieces(docs.limit(0), pieces).count() == 0
+
+
+def test_ids_equal_the_library_where_scores_are_merges():
+    """Texts are made up of real words, word parts, signs and characters outside the vocabulary."""
+    import pyarrow as pa
+    from sentencepiece import SentencePieceProcessor
+
+    from epitally.llm import packed
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
+    library, codec, rng = SentencePieceProcessor(model_file=path), PieceCodec(read_pieces(path)), random.Random(7)
+    assert codec.pieces.merges
+    parts = ["the government of the country", "internationalisation", "ing", "th", "e", "é", "ß", "日本語", "ᚠ", "😀", " ", " ", " ", "  ", "\n", "12", "3.14", "...", "(", "don't", "A", "xX"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(60))) for _ in range(2000)]
+    ids, begins = codec.encode(packed.pack(pa.array(texts)))
+    for text, a, b in zip(texts, begins[:-1], begins[1:], strict=True):
+        assert ids[a:b].tolist() == library.encode(text), text
