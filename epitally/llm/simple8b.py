@@ -19,19 +19,23 @@ def encode(values: np.ndarray) -> np.ndarray:
     """The words for an array of unsigned numbers."""
     values = values.astype(np.uint64)
     n = len(values)
-    bits = np.frexp(values.astype(np.float64))[1].astype(np.int8)
-    step = np.ones(n, np.int16)
+    bits = np.frexp(values.astype(np.float64))[1].astype(np.uint8)
+    step = np.ones(n, np.uint8)
     choice = np.full(n, len(LAYOUT) - 1, np.uint8)
+    # The widest of the next 1, 2, 4, ... numbers; two of these ranges cover any other count.
+    widest = {1: bits}
     for s in range(len(LAYOUT) - 2, -1, -1):
         count, width = LAYOUT[s]
-        if count <= n:
-            wide = np.zeros(n + 1, np.int32)
-            np.cumsum(bits > width, dtype=np.int32, out=wide[1:])
-            fits = wide[count:] == wide[:-count]
-            if not fits.any():
-                continue
-            np.copyto(choice[: len(fits)], s, where=fits)
-            np.copyto(step[: len(fits)], count, where=fits)
+        if count > n:
+            break
+        half = 1 << (count.bit_length() - 1)
+        while half not in widest:
+            w = max(widest)
+            widest[2 * w] = np.maximum(widest[w][:-w], widest[w][w:])
+        whole = widest[half]
+        fits = (whole if count == half else np.maximum(whole[: n - count + 1], whole[count - half :][: n - count + 1])) <= width
+        np.copyto(choice[: len(fits)], s, where=fits)
+        np.copyto(step[: len(fits)], count, where=fits)
     steps, starts, at = step.tolist(), [], 0
     while at < n:
         starts.append(at)

@@ -52,8 +52,9 @@ class ByteLevelEncoder:
     The vocabulary splits a text into pieces before it looks for tokens, and puts one blank
     in front of the word behind it. So a text without two blanks in a row is taken apart at
     its blanks first, which is fast; its parts, and other texts as a whole, are split by the
-    vocabulary's expression. Parts and pieces met before are not encoded again. The few
-    texts that contain an added token are left to the library as a whole.
+    vocabulary's expression. Line ends between other signs are parts of their own, or else each
+    pair of words around one would be new. Parts and pieces met before are not encoded again.
+    The few texts that contain an added token are left to the library as a whole.
     """
 
     def __init__(self, vocabulary: str):
@@ -72,7 +73,8 @@ class ByteLevelEncoder:
 
     def _parts(self, new: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """A part begins with the blank that was cut off, unless it is marked by a zero character."""
-        return self.pieces.texts([self.split(p[1:] if p[:1] == "\0" else " " + p) for p in new])
+        # A blank and letters are one piece; most new parts are just that.
+        return self.pieces.texts([[" " + p] if p.isascii() and p.isalpha() else self.split(p[1:] if p[:1] == "\0" else " " + p) for p in new])
 
     def texts(self, texts: packed.Texts) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text's begin."""
@@ -85,6 +87,9 @@ class ByteLevelEncoder:
             elif "  " in text or "\0" in text:
                 chunked.append(["\0" + p for p in self.split(text)])
             else:
+                lines = text.split("\n")
+                if all(line and not line[0].isspace() and not line[-1].isspace() for line in lines):
+                    text = " \0\n \0".join(lines)
                 chunked.append(("\0" + text).split(" "))
         ids, begins = self.parts.texts(chunked)
         if whole:
