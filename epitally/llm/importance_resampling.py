@@ -176,7 +176,8 @@ def resample(
     """
     shared_root(docs.sparkSession)
     gain = gains(bucket_counts(docs, buckets, text_col), bucket_counts(target, buckets, text_col))
-    scored = feature_weights(docs, gain, id_col, text_col).withColumn("score", F.col("weight") + noise(id_col, seed))
+    # Ranges are drawn from a sample of the scores, which would otherwise go through all texts once more.
+    scored = feature_weights(docs, gain, id_col, text_col).withColumn("score", F.col("weight") + noise(id_col, seed)).checkpoint()
     # Ranges of the order go to tasks of their own. A row's id then tells its task and its place there,
     # so ranks need only the sizes of the ranges. The scan's row ids keep repeated rows apart.
     order = [F.col("n_words") < least_words, F.desc("score"), F.col(id_col), F.col("row")]
