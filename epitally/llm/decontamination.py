@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from epitally.llm import packed
+from epitally.workspace import shared_root
 
 WINDOW_WORDS = 13
 #: Items travel to the tasks in portions of about this many characters.
@@ -136,7 +137,7 @@ class Benchmark:
 def portions(benchmark: DataFrame, id_col: str, text_col: str, chars: int) -> Iterator[list[tuple[str, str]]]:
     """The items with text, a bounded portion at a time; one empty portion if there are none."""
     held, size, more = [], 0, True
-    rows = benchmark.select(F.col(id_col).cast("string"), F.col(text_col)).dropna()
+    rows = benchmark.select(F.coalesce(F.col(id_col).cast("string"), F.lit("")), F.col(text_col)).where(F.col(text_col).isNotNull())
     for name, text in rows.toLocalIterator():
         held.append((name, text))
         size += len(text)
@@ -162,8 +163,13 @@ def find_contamination(
     ``hits`` lists the words inside an occurrence as runs: first word, word after the
     last, and so on. ``items`` lists the distinct items found. Words are compared with
     A-Z lower-cased. A NULL or empty text has no words and no hits; items without words
-    and an empty benchmark match nothing; repeated rows are judged one by one.
+    and an empty benchmark match nothing; repeated rows are judged one by one. Items without an
+    id count like others and appear as one item with an empty name.
+
+    A benchmark of several portions is searched for one portion at a time, and each result is
+    stored before the next, so a task never holds more than one portion's tables.
     """
+    shared_root(docs.sparkSession)
     out = docs.select(
         F.struct(*(docs[c] for c in docs.columns)).alias("row"),
         F.lit(0).cast("long").alias("n_words"),
@@ -172,7 +178,8 @@ def find_contamination(
     )
     schema = StructType([StructField(f.name, f.dataType) for f in out.schema])
     place = docs.columns.index(text_col)
-    for items in portions(benchmark, item_col, item_text_col, portion_chars):
+    for turn, items in enumerate(portions(benchmark, item_col, item_text_col, portion_chars)):
+        out = out.checkpoint() if turn else out
         patterns = docs.sparkSession.sparkContext.broadcast(Benchmark(items, window))
         out = out.mapInArrow(_searcher(patterns, place), schema)
     return out

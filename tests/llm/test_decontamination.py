@@ -52,3 +52,9 @@ def test_empty_tables_and_clashing_columns(spark, docs_of):
     some = spark.createDataFrame([(1, "b c")], "item_id long, text string")
     assert [r.doc_id for r in remove_contaminated(docs, some).collect()] == [1]
     assert remove_contaminated(docs.limit(0), some).count() == 0
+
+
+def test_items_without_an_id_count(spark, docs_of):
+    items = spark.createDataFrame([(None, "b c"), (None, "x y"), (7, None)], "item_id long, text string")
+    found = find_contamination(docs_of(["a b c x y", "a"]), items).collect()
+    assert {r.row.doc_id: (r.hits, r["items"]) for r in found} == {0: ([1, 5], [""]), 1: ([], [])}
