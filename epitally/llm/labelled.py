@@ -30,6 +30,8 @@ def labelled_sample(
 
     Rows without an id or label are left out; an id labelled both ways counts as 1. The
     chosen labels are few by construction, so they are sent to the tasks that read the texts.
+    An id on several rows gives one document, with the text that sorts last, so that
+    repeated rows cannot enlarge the sample.
     """
     known = labels.select(F.col(id_col).alias("doc_id"), F.col(label).cast("int").alias("label")).dropna()
     if allowed is not None:
@@ -38,14 +40,11 @@ def labelled_sample(
     order = [F.xxhash64("doc_id"), "doc_id"]
     chosen = known.where("label = 0").orderBy(*order).limit(most[0]).unionAll(known.where("label = 1").orderBy(*order).limit(most[1]))
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    return texts.join(F.broadcast(chosen), "doc_id")
+    return texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.max("text").alias("text"), F.max("label").alias("label"))
 
 
-def gather(sample: DataFrame, compute: Callable[[packed.Texts], object], kind: DataType) -> pa.Table:
-    """What ``compute`` finds in each text of a labelled sample, as columns ``doc_id, label, found``.
-
-    Texts stay in the tasks; the result comes to the driver, sorted by id.
-    """
+def found_in(sample: DataFrame, compute: Callable[[packed.Texts], object], kind: DataType) -> DataFrame:
+    """What ``compute`` finds in each text of a labelled sample, as columns ``doc_id, label, found``."""
     rows = sample.select("doc_id", "label", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,4 +54,9 @@ def gather(sample: DataFrame, compute: Callable[[packed.Texts], object], kind: D
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), packed.column(compute(texts), kind)], ["doc_id", "label", "found"])
 
     schema = StructType([rows.schema[0], StructField("label", IntegerType()), StructField("found", kind)])
-    return rows.mapInArrow(run, schema).toArrow().sort_by("doc_id")
+    return rows.mapInArrow(run, schema)
+
+
+def gather(sample: DataFrame, compute: Callable[[packed.Texts], object], kind: DataType) -> pa.Table:
+    """The rows of ``found_in`` on the driver, sorted by id; texts stay in the tasks."""
+    return found_in(sample, compute, kind).toArrow().sort_by("doc_id")

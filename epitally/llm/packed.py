@@ -173,14 +173,11 @@ def totals(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return sums[first[1:]] - sums[first[:-1]]
 
 
-def passages(texts: Texts, inside: np.ndarray, size: int, most: int) -> list[list[str]]:
-    """Passages of ``size`` words, at most ``most`` of every text, spread evenly over it."""
+def passages(texts: Texts, inside: np.ndarray, size: int) -> list[list[str]]:
+    """Every text cut into passages of ``size`` words; the last may have fewer."""
     spans, out = words(texts, inside), []
     for a, b in zip(spans.first[:-1], spans.first[1:], strict=True):
-        begins = np.arange(a, b, size)
-        if len(begins) > most:
-            begins = begins[np.linspace(0, len(begins) - 1, most).astype(int)]
-        out.append([texts.data[spans.starts[s] : spans.ends[min(s + size, b) - 1]].tobytes().decode("utf-8", "replace") for s in begins])
+        out.append([texts.data[spans.starts[s] : spans.ends[min(s + size, b) - 1]].tobytes().decode("utf-8", "replace") for s in range(a, b, size)])
     return out
 
 

@@ -12,14 +12,14 @@ Runs of letters and runs of other signs count as words of their own.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, FloatType, StringType, StructField
+from pyspark.sql.types import ArrayType, DoubleType, FloatType, StructField
 
 from epitally.llm import packed
 from epitally.llm.labelled import gather, labelled_sample, remainder
@@ -32,10 +32,8 @@ REACH = 2
 #: Frequent words with a vector learnt from their neighbours, at most, and their fewest occurrences.
 VOCABULARY = 20_000
 FEWEST = 5
-#: Texts labelled 0 and 1 that training reads, at most, and passages for the word vectors from each.
+#: Texts labelled 0 and 1 that the network learns from, at most. Word vectors come from all texts.
 SAMPLE = (3_000, 5_000)
-SAMPLE_PASSAGES = 8
-PASSAGE_WORDS = 40
 LEAST_SCORE = 0.7
 
 _LETTERS = packed.byte_class(r"^\x00-\x40\x5B-\x60\x7B-\x7F")
@@ -78,31 +76,60 @@ class WordVectors:
         return row
 
 
-def fit_word_vectors(passages: pa.Array) -> WordVectors:
-    """Sums the directions of the neighbours of every frequent word; passages are apart."""
-    directions = _directions()
-    hashes, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-    for start, _, texts in packed.blocks(passages):
-        spans = packed.words(texts, _KINDS)
-        hashes.append(packed.word_hashes(texts, spans))
-        owners.append(spans.owners() + start)
-    hashes, owners = np.concatenate(hashes), np.concatenate(owners)
-    kinds, which, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-    often = np.flatnonzero(counts >= FEWEST)
-    often = np.sort(often[np.argsort(-counts[often], kind="stable")][:VOCABULARY])
-    place = np.full(len(kinds), -1)
-    place[often] = np.arange(len(often))
-    word, row = place[which], (hashes & np.uint64(DIRECTIONS - 1)).astype(np.int32)
-    vectors = np.zeros((len(often), DIMENSIONS))
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for _, _, texts in packed.blocks(batch.column(0)):
+            word, n = np.unique(packed.word_hashes(texts, packed.words(texts, _KINDS)), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n.astype(np.int64))], ["word", "n"])
+
+
+def neighbour_sums(texts: packed.Texts, vectors: WordVectors, places: np.ndarray, signs: np.ndarray) -> np.ndarray:
+    """For every frequent word the sum of its neighbours' directions, in units of one half.
+
+    ``places`` and ``signs`` hold the entries of each direction that are not 0.
+    """
+    spans = packed.words(texts, _KINDS)
+    hashes, owners = packed.word_hashes(texts, spans), spans.owners()
+    word, row = vectors._rows(hashes) - DIRECTIONS, (hashes & np.uint64(DIRECTIONS - 1)).astype(np.int64)
+    sums = np.zeros(len(vectors.known) * DIMENSIONS)
     for step in range(1, REACH + 1):
         for a, b in ((slice(step, None), slice(None, -step)), (slice(None, -step), slice(step, None))):
             pair = (owners[a] == owners[b]) & (word[a] >= 0)
             beside, neighbour = word[a][pair], row[b][pair]
-            for d in range(DIMENSIONS):
-                vectors[:, d] += np.bincount(beside, directions[:, d][neighbour], len(often))
-    vectors += directions[(kinds[often] & np.uint64(DIRECTIONS - 1)).astype(np.int64)]
-    vectors /= np.maximum(np.sqrt((vectors**2).sum(axis=1, keepdims=True)), 1e-9)
-    return WordVectors(kinds[often], np.concatenate([directions, vectors.astype(np.float32)]))
+            sums += np.bincount((beside[:, None] * DIMENSIONS + places[neighbour]).ravel(), signs[neighbour].ravel(), len(sums))
+    return sums.reshape(-1, DIMENSIONS).astype(np.int64)
+
+
+def fit_word_vectors(docs: DataFrame, text_col: str = "text") -> WordVectors:
+    """Vectors of the frequent words of all texts, from two passes over them.
+
+    The first counts words, the second sums the directions of the neighbours of the
+    ``VOCABULARY`` most frequent ones, first within each task. Sums are whole numbers, so
+    they do not depend on the order of the rows.
+    """
+    texts = docs.select(docs[text_col].cast("string").alias("text"))
+    counts = texts.mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= FEWEST)
+    often = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY).toArrow()["word"].to_numpy()
+    directions = _directions()
+    vectors = WordVectors(np.sort(often.astype(np.int64).view(np.uint64)), directions)
+    places = np.nonzero(directions)[1].reshape(DIRECTIONS, -1)
+    signs = np.sign(np.take_along_axis(directions, places, axis=1))
+    names = [f"d{i}" for i in range(DIMENSIONS)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(vectors.known), DIMENSIONS), np.int64)
+        for batch in batches:
+            for _, _, block in packed.blocks(batch.column(0)):
+                sums += neighbour_sums(block, vectors, places, signs)
+        some = np.flatnonzero(sums.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(some), *(pa.array(c) for c in sums[some].T)], ["word", *names])
+
+    parts = texts.mapInArrow(run, ", ".join(f"{name} long" for name in ["word", *names]))
+    total = parts.groupBy("word").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
+    table = directions[(vectors.known & np.uint64(DIRECTIONS - 1)).astype(np.int64)].astype(np.float64)
+    table[total["word"].to_numpy()] += np.column_stack([total[name].to_numpy() for name in names]) / 2
+    table /= np.maximum(np.sqrt((table**2).sum(axis=1, keepdims=True)), 1e-9)
+    return WordVectors(vectors.known, np.concatenate([directions, table.astype(np.float32)]))
 
 
 @dataclass
@@ -159,14 +186,14 @@ class QualityModel:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, allowed: Column | None = None, sample: tuple[int, int] = SAMPLE) -> QualityModel:
-    """Trains on a bounded sample of the labelled texts that ``allowed`` admits.
+    """Word vectors from all texts, and a network trained on a bounded sample of the labelled ones.
 
-    A quarter of them is kept for the temperature. Without labels of both classes every
-    text scores one half.
+    Only texts that ``allowed`` admits show the network their labels. A quarter of the
+    sample is kept for the temperature. Without labels of both classes every text scores
+    one half. Repeated rows of an id count once in the sample.
     """
+    vectors = fit_word_vectors(docs)
     rows = labelled_sample(docs, labels, "quality", sample, allowed)
-    found = gather(rows, lambda texts: packed.passages(texts, packed.NON_BLANK, PASSAGE_WORDS, SAMPLE_PASSAGES), ArrayType(StringType()))
-    vectors = fit_word_vectors(pc.list_flatten(pa.chunked_array(found["found"].chunks, pa.list_(pa.string()))).combine_chunks())
     found = gather(rows, lambda texts: list(vectors.pooled(texts).astype(np.float32)), ArrayType(FloatType()))
     x, y = np.array(found["found"].to_pylist()).reshape(-1, DIMENSIONS + 2), found["label"].to_numpy().astype(float)
     kept = np.random.default_rng(5).permutation(len(y)) % 4 == 0

@@ -12,26 +12,29 @@ passage; one more logistic step turns the worst passage's logit into a probabili
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField
 
 from epitally.llm import packed
-from epitally.llm.labelled import gather, labelled_sample, remainder
+from epitally.llm.labelled import found_in, gather, labelled_sample, remainder
+from epitally.workspace import shared_root
 
 SIZES = (3, 4, 5, 6)
 PASSAGE_WORDS = 8
 BUCKET_BITS = 17
 DIMENSIONS = 8
-#: Clean and toxic texts that training reads, at most, and passages taken from each.
+#: Clean and toxic texts that training reads, at most; it reads them whole.
 SAMPLE = (6_000, 2_000)
-SAMPLE_PASSAGES = 32
+#: Passages that training holds at once, and bytes of text that the driver fetches at once.
+PORTION = 1 << 16
+FETCH_BYTES = 1 << 23
 
 _LETTERS = packed.byte_class(r"^\x00-\x40\x5B-\x60\x7B-\x7F")
 _FOLDED = np.where(_LETTERS, packed.LOWER, 32).astype(np.uint8)
@@ -85,21 +88,22 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * self.worst(texts) + self.offset, -30, 30)))
 
 
-def train(passage_texts: np.ndarray, labels: np.ndarray, rounds: int = 3, batch: int = 2048, rate: float = 0.5, seed: int = 7) -> ToxicityModel:
+def train(portions: Iterable[tuple[np.ndarray, np.ndarray]], rounds: int = 3, batch: int = 2048, rate: float = 0.5, seed: int = 7) -> ToxicityModel:
     """Trains embeddings and softmax together, by steps scaled for each parameter.
 
-    Every entry of ``passage_texts`` is one passage, labelled as its text is. Passages are
-    dealt to batches at random, and n-grams are taken batch by batch to save memory.
+    A portion holds passages and their labels, each that of its text. Portions are random
+    mixtures of all passages; each is gone through ``rounds`` times and then let go, so
+    memory does not depend on the length of the texts.
     """
     rng = np.random.default_rng(seed)
     size = 1 << BUCKET_BITS
     vectors = rng.normal(0, 0.1, (DIMENSIONS, size)).astype(np.float32)
     softmax, bias = rng.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32), np.zeros(2, np.float32)
     seen = [np.full_like(p, 1e-6) for p in (vectors, softmax, bias)]
-    for _ in range(rounds):
-        order = rng.permutation(len(labels))
+    for texts, labels in portions:
+        order = np.concatenate([rng.permutation(len(labels)) for _ in range(rounds)])
         for some in np.array_split(order, max(1, len(order) // batch)):
-            first, _, grams = passages(packed.pack(pa.array(passage_texts[some], pa.string())))
+            first, _, grams = passages(packed.pack(pa.array(texts[some], pa.string())))
             own = np.searchsorted(first, np.concatenate([p for p, _ in grams]), "right") - 1
             ids = np.concatenate([b for _, b in grams])
             share = (1 / np.maximum(np.bincount(own, minlength=len(some)), 1)).astype(np.float32)
@@ -128,30 +132,31 @@ def _calibrated(model: ToxicityModel, worst: np.ndarray, labels: np.ndarray) ->
     return ToxicityModel(model.weight, model.bias, float(max(w[0], 0)), float(w[1]))
 
 
-def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    allowed: Column | None = None,
-    sample: tuple[int, int] = SAMPLE,
-    sample_passages: int = SAMPLE_PASSAGES,
-) -> ToxicityModel:
+def _portions(rows: DataFrame, text_bytes: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All passages of the texts in random order, ``PORTION`` at a time, with their labels."""
+    found = found_in(rows, lambda texts: packed.passages(texts, _LETTERS, PASSAGE_WORDS), ArrayType(StringType()))
+    single = found.select("doc_id", "label", F.posexplode("found").alias("place", "passage")).withColumn("mix", F.xxhash64("doc_id", "place"))
+    mixed = single.repartition(1 + text_bytes // FETCH_BYTES, "mix").sortWithinPartitions("mix", "doc_id", "place")
+    rest = mixed.select("passage", "label").toLocalIterator()
+    while some := list(islice(rest, PORTION)):
+        texts, labels = zip(*some, strict=True)
+        yield np.array(texts, object), np.array(labels)
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, allowed: Column | None = None, sample: tuple[int, int] = SAMPLE) -> ToxicityModel:
     """Trains on a bounded sample of the labelled texts that ``allowed`` admits.
 
-    Embeddings and softmax learn from ``sample_passages`` passages of three quarters of the
-    texts; the last step is fitted on the other quarter, read whole. Without labels of both
-    classes every text scores 0.
+    Embeddings and softmax learn from every passage of three quarters of the texts; the
+    last step is fitted on the other quarter. Without labels of both classes every text
+    scores 0. Repeated rows of an id count once.
     """
-    rows = labelled_sample(docs, labels, "toxic", sample, allowed).withColumn("fold", F.pmod(F.xxhash64(F.lit("fold"), "doc_id"), F.lit(4)))
-
-    found = gather(
-        rows.where("fold > 0"),
-        lambda texts: packed.passages(texts, _LETTERS, PASSAGE_WORDS, sample_passages),
-        ArrayType(StringType()),
-    )
-    known = np.repeat(found["label"].to_numpy(), pc.list_value_length(found["found"]).to_numpy())
-    if len(np.unique(known)) < 2:
+    shared_root(docs.sparkSession)
+    rows = labelled_sample(docs, labels, "toxic", sample, allowed).withColumn("fold", F.pmod(F.xxhash64(F.lit("fold"), "doc_id"), F.lit(4))).checkpoint()
+    learnt = rows.where("fold > 0")
+    low, high, text_bytes = learnt.agg(F.min("label"), F.max("label"), F.sum(F.octet_length("text"))).first()
+    if low == high:
         return ToxicityModel(np.zeros(1 << BUCKET_BITS), 0.0, 0.0, -30.0)
-    model = train(pc.list_flatten(found["found"]).to_numpy(), known)
+    model = train(_portions(learnt, text_bytes))
     found = gather(rows.where("fold = 0"), model.worst, DoubleType())
     return _calibrated(model, found["found"].to_numpy(), found["label"].to_numpy())
 

@@ -1,8 +1,9 @@
 import random
+import zlib
 
 import pytest
 
-from epitally.llm.toxicity import fit_toxicity, remove_toxic, score_toxicity
+from epitally.llm.toxicity import fit_toxicity, remove_toxic, score_toxicity, toxicity_scores
 
 #: Made-up insults, so that the test needs no real ones.
 INSULTS = ["grumblefoot", "snotlington", "wurzelhead", "blatherskunk"]
@@ -46,3 +47,21 @@ def test_odd_rows(spark, docs_of, model):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 3, 4]
     none = fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert remove_toxic(docs, none).count() == 6 and score_toxicity(docs.limit(0), none).count() == 0
+
+
+def test_insults_late_in_long_texts_and_repeated_rows_are_learnt(spark, docs_of):
+    rng = random.Random(4)
+    rows = [(i, text(rng, False, 2_000) + (" wurzelhead" * 8 if i % 2 else ""), i % 2) for i in range(60)]
+    docs = spark.createDataFrame([r[:2] for r in rows] + [rows[0][:2]] * 50, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, toxic int")
+    model = fit_toxicity(docs, labels)
+    a, b = (r.score for r in score_toxicity(docs_of([text(rng, False, 500), text(rng, False, 500) + " wurzelhead" * 8]), model).sort("doc_id").collect())
+    assert a < 0.5 <= b
+
+
+def test_report_holds_a_fifth_of_the_ids_out(spark, data_root):
+    rows = toxicity_scores(spark, f"{data_root}/sf0.001").collect()
+    assert len(rows) == spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").count()
+    for r in rows:
+        assert r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 5 == 0)
+        assert r.predicted == int(r.score >= 0.5)
