@@ -86,9 +86,9 @@ def sample_reports_per_country(
 
     Every row is kept independently with its stratum's probability (``fraction``, or the
     value ``fractions`` gives for that code). The draw is a hash of the seed, the record's id
-    and the number of the copy, so the same seed and rows give the same sample however the
-    files are split. Only rows of records of which some copy may be kept are shuffled, to
-    number their copies.
+    and the row's place in its file, so the same seed and files give the same sample however
+    the files are split over tasks, copies of a record are drawn apart, and nothing is
+    shuffled.
     """
     for f in [fraction, *(fractions or {}).values()]:
         if not 0.0 <= f <= 1.0:
@@ -98,14 +98,8 @@ def sample_reports_per_country(
     for code, f in (fractions or {}).items():
         p = F.when(F.col(CODE) == F.lit(code), F.lit(float(f))).otherwise(p)
 
-    def drawn(copy):
-        bits = F.shiftrightunsigned(F.xxhash64(F.lit(int(seed)), "record_id", copy.cast("int")), 11)
-        return bits * F.lit(2.0**-53) < p
-
-    copies = r.groupBy("record_id").count().agg(F.coalesce(F.max("count"), F.lit(1)).alias("n")).first()["n"]
-    maybe = r.where(F.exists(F.sequence(F.lit(1), F.lit(int(copies))), drawn))
-    order = Window.partitionBy("record_id").orderBy(F.xxhash64(*r.columns))
-    return maybe.withColumn("__copy", F.row_number().over(order)).where(drawn(F.col("__copy"))).drop("__copy")
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit(int(seed)), "record_id", "_metadata.file_name", "_metadata.row_index"), 11)
+    return r.where(bits * F.lit(2.0**-53) < p)
 
 
 def forecast_monthly_cases(spark: SparkSession, tables_dir: str, history: int = 6) -> DataFrame:

@@ -83,6 +83,13 @@ def test_sample_is_stratified_and_repeatable(spark, data_root):
     assert first.columns == tables.RAW_COLUMNS
 
 
+def test_copies_of_one_record_are_drawn_apart(spark, scratch):
+    write_table(scratch, "case_reports", [raw_row(record_id=1, country_territory_code="GBR")] * 20_000, RAW_ARROW)
+    sample = est.sample_reports_per_country(spark, scratch, fraction=0.1)
+    assert 1_800 <= sample.count() <= 2_200
+    assert "Exchange" not in sample._jdf.queryExecution().executedPlan().toString()
+
+
 def test_forecast_follows_a_linear_trend(spark, scratch):
     rows = []
     rid = 0

@@ -171,6 +171,36 @@ def test_resume_fetches_only_unsucceeded_files(spark, scratch):
     assert spark.read.parquet(f"{scratch}/log").count() == 5
 
 
+def test_resume_after_a_stop_between_rows_and_log(spark, scratch):
+    files = {i: _rows(3, start=10 * i, source_file_id=i) for i in (1, 2)}
+    files[2] += files[2][:1]  # a repeated row inside a file stays
+    manifest = _manifest(spark, scratch, files)
+    write_parquet(spark.createDataFrame([], tables.INGEST_LOG_SCHEMA), f"{scratch}/log")
+    # All of file 1 and a part of file 2 were stored, nothing was logged.
+    write_parquet(spark.createDataFrame(files[1] + files[2][:2], tables.RAW_SCHEMA), f"{scratch}/raw")
+    assert jobs.resume_ingest(spark, manifest, f"{scratch}/log", f"{scratch}/raw", f"{scratch}/st") == 2
+    ids = sorted(r.record_id for r in spark.read.parquet(f"{scratch}/raw").collect())
+    assert ids == sorted(r["record_id"] for r in files[1] + files[2])
+    assert jobs.resume_ingest(spark, manifest, f"{scratch}/log", f"{scratch}/raw", f"{scratch}/st") == 0
+
+
+def test_resume_logs_failed_fetches_and_keeps_the_others(spark, scratch):
+    manifest = _manifest(spark, scratch, {1: _rows(3, source_file_id=1)}).select("file_id", "url")
+    late = f"{scratch}/late/f2.parquet"
+    manifest = manifest.unionByName(spark.createDataFrame([(2, f"file://{late}")], "file_id long, url string"))
+    write_parquet(spark.createDataFrame([], tables.INGEST_LOG_SCHEMA), f"{scratch}/log")
+    before = dt.datetime.now()
+    with pytest.raises(RuntimeError, match="1 of 2 files"):
+        jobs.resume_ingest(spark, manifest, f"{scratch}/log", f"{scratch}/raw", f"{scratch}/st")
+    assert spark.read.parquet(f"{scratch}/raw").count() == 3
+    log = {r.file_id: r for r in spark.read.parquet(f"{scratch}/log").collect()}
+    assert (log[1].status, log[2].status) == ("succeeded", "failed") and log[2].message
+    assert all(before <= r.started_at <= r.finished_at <= dt.datetime.now() for r in log.values())
+    _write(late, _rows(2, start=20, source_file_id=2))
+    assert jobs.resume_ingest(spark, manifest, f"{scratch}/log", f"{scratch}/raw", f"{scratch}/st") == 1
+    assert spark.read.parquet(f"{scratch}/raw").count() == 5
+
+
 def test_split_writes_every_listed_branch(spark, scratch):
     _write(f"{scratch}/raw/a.parquet", _rows(4) + _rows(2, start=10, continent_exp="europe"))
     paths = jobs.split_table(spark, f"{scratch}/raw", f"{scratch}/split", values=["Europe", "Asia"])
