@@ -1,4 +1,4 @@
-"""What the case curves tell: reproduction numbers, nowcasts and which territory leads which.
+"""What the case curves tell: reproduction numbers, waves, nowcasts and which territory leads which.
 
 Raw rows are reduced to one total per territory and day, week or month before anything
 else. What follows grows with the registry and the calendar, not with the number of rows.
@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epitally import tables
@@ -52,6 +52,20 @@ FROM c JOIN p USING (country_territory_code, date_rep)
 """
 
 
+def daily_series(reports: DataFrame) -> DataFrame:
+    """Cases of every territory code on each day from its first to its last one with rows.
+
+    Days without rows and days with a negative total count as 0.
+    """
+    daily = daily_totals(reports, CODE)
+    # Each day brings along the days without rows up to the next one, so the series has no gaps.
+    following = F.lead("date_rep").over(Window.partitionBy(CODE).orderBy("date_rep"))
+    until = F.date_sub(F.coalesce(following, F.date_add("date_rep", 1)), 1)
+    series = daily.select(CODE, F.greatest("cases", F.lit(0)).alias("cases"), "date_rep", until.alias("until"))
+    series = series.select(CODE, F.posexplode(F.sequence("date_rep", "until")).alias("after", "date_rep"), "cases")
+    return series.withColumn("cases", F.when(F.col("after") == 0, F.col("cases")).otherwise(0)).drop("after")
+
+
 def reproduction_number(spark: SparkSession, tables_dir: str, shares: Sequence[float] = ONWARD_SHARES) -> DataFrame:
     """Per territory code and calendar day, how many new cases one case leads to.
 
@@ -59,13 +73,8 @@ def reproduction_number(spark: SparkSession, tables_dir: str, shares: Sequence[f
     each counted with the share of its onward cases due on that day. Days without rows and
     days with a negative total count as 0; ``r`` is NULL where no earlier case is due.
     """
-    daily = daily_totals(tables.case_reports(spark, tables_dir), CODE)
+    series = daily_series(tables.case_reports(spark, tables_dir))
     by_date = Window.partitionBy(CODE).orderBy("date_rep")
-    # Each day brings along the days without rows up to the next one, so the series has no gaps.
-    until = F.date_sub(F.coalesce(F.lead("date_rep").over(by_date), F.date_add("date_rep", 1)), 1)
-    series = daily.select(CODE, F.greatest("cases", F.lit(0)).alias("cases"), "date_rep", until.alias("until"))
-    series = series.select(CODE, F.posexplode(F.sequence("date_rep", "until")).alias("after", "date_rep"), "cases")
-    series = series.withColumn("cases", F.when(F.col("after") == 0, F.col("cases")).otherwise(0)).drop("after")
 
     # The pressure on day d-b counts day d-b-k with share k, so over seven days the lag b+k has the shares of all its k.
     due = [sum(w for k, w in enumerate(shares, 1) if 0 <= lag - k <= 6) for lag in range(1, len(shares) + 7)]
@@ -76,6 +85,93 @@ def reproduction_number(spark: SparkSession, tables_dir: str, shares: Sequence[f
     return found.withColumn("r", F.when(F.col("pressure_7d") > 0, F.col("cases_7d") / F.col("pressure_7d")))
 
 
+EPIDEMIC_WAVES_SQL = """
+WITH t AS (
+  SELECT country_territory_code AS code, date_rep AS d, greatest(0, CAST(sum(coalesce(cases, 0)) AS BIGINT)) AS cases
+  FROM case_reports
+  WHERE date_rep IS NOT NULL AND country_territory_code IS NOT NULL AND country_territory_code <> ''
+  GROUP BY 1, 2
+), days AS (
+  SELECT code, CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS d FROM t GROUP BY 1
+), s AS (
+  SELECT code, d, coalesce(cases, 0) AS cases,
+         CAST(sum(coalesce(cases, 0)) OVER (PARTITION BY code ORDER BY d ROWS 13 PRECEDING) AS BIGINT) AS s
+  FROM days LEFT JOIN t USING (code, d)
+), near AS (
+  SELECT p.code, p.d, p.s,
+         max(q.d) FILTER (q.d < p.d AND 2 * q.s <= p.s) AS low_before, max(q.d) FILTER (q.d < p.d AND q.s >= p.s) AS high_before,
+         min(q.d) FILTER (q.d > p.d AND 2 * q.s <= p.s) AS low_after, min(q.d) FILTER (q.d > p.d AND q.s > p.s) AS high_after
+  FROM s p JOIN s q USING (code) WHERE p.s > 0 GROUP BY 1, 2, 3
+), peaks AS (
+  SELECT code, d, s, row_number() OVER w AS wave, lead(d) OVER w AS next_peak
+  FROM near
+  WHERE (high_before IS NULL OR low_before > high_before) AND (high_after IS NULL OR low_after < high_after)
+  WINDOW w AS (PARTITION BY code ORDER BY d)
+), ends AS (
+  SELECT p.code, p.wave, p.d, p.s, arg_min(q.d, (q.s, -datediff('day', DATE '1900-01-01', q.d))) AS e
+  FROM peaks p LEFT JOIN s q ON q.code = p.code AND q.d > p.d AND q.d < p.next_peak GROUP BY 1, 2, 3, 4
+), spans AS (
+  SELECT ends.code, wave, ends.d AS peak, ends.s, coalesce(e, last_day) AS e,
+         coalesce(lag(e) OVER (PARTITION BY ends.code ORDER BY wave) + 1, first_day) AS b
+  FROM ends JOIN (SELECT code, min(d) AS first_day, max(d) AS last_day FROM s GROUP BY 1) USING (code)
+)
+SELECT code AS country_territory_code, CAST(wave AS INTEGER) AS wave, b AS start_date, peak AS peak_date, e AS end_date,
+       spans.s AS peak_cases_14d, CAST(sum(cases) AS BIGINT) AS cases
+FROM spans JOIN s USING (code) WHERE s.d BETWEEN b AND e GROUP BY 1, 2, 3, 4, 5, 6
+"""
+
+
+def epidemic_waves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The waves of each territory's epidemic, from the cases of 14 days up to each day.
+
+    A day is a peak if the curve falls to half of it, on both sides, before it is as high
+    again. The lowest day between two peaks, the latest of equal ones, ends the earlier wave.
+    ``cases`` are those of all days of the wave; the waves cover all days of a code's series.
+
+    One pass along the curve finds them: it climbs to the highest day until the curve has
+    halved, then follows the lowest day until the curve has doubled. A code's curve is one
+    row, bounded by the calendar.
+    """
+    by_date = Window.partitionBy(CODE).orderBy("date_rep")
+    so_far, recent = F.sum("cases").over(by_date), F.sum("cases").over(by_date.rowsBetween(-13, 0))
+    days = daily_series(tables.case_reports(spark, tables_dir)).select(CODE, "date_rep", recent.alias("recent"), so_far.alias("so_far"))
+    curves = days.groupBy(CODE).agg(F.array_sort(F.collect_list(F.struct("date_rep", "recent", "so_far"))).alias("days"))
+
+    day = "struct<date_rep:date,recent:bigint,so_far:bigint>"
+    none = F.struct(F.lit(None), F.lit(0), F.lit(0)).cast(day)
+    start = F.struct(F.lit(False).alias("rising"), none.alias("high"), none.alias("low"), F.array().cast(f"array<struct<low:{day},high:{day}>>").alias("waves"))
+
+    def state(rising: bool, high: Column, low: Column, waves: Column) -> Column:
+        return F.struct(F.lit(rising).alias("rising"), high.alias("high"), low.alias("low"), waves.alias("waves"))
+
+    def with_peak(s: Column) -> Column:
+        return F.concat(s["waves"], F.array(F.struct(s["low"].alias("low"), s["high"].alias("high"))))
+
+    def step(s: Column, d: Column) -> Column:
+        halved, doubled = d["recent"] * 2 <= s["high"]["recent"], (d["recent"] > 0) & (d["recent"] >= s["low"]["recent"] * 2)
+        return (
+            F.when(s["rising"] & halved, state(False, s["high"], d, with_peak(s)))
+            .when(s["rising"], state(True, F.when(d["recent"] > s["high"]["recent"], d).otherwise(s["high"]), s["low"], s["waves"]))
+            .when(doubled, state(True, d, s["low"], s["waves"]))
+            .otherwise(state(False, s["high"], F.when(d["recent"] <= s["low"]["recent"], d).otherwise(s["low"]), s["waves"]))
+        )
+
+    waves = F.aggregate("days", start, step, lambda s: F.when(s["rising"], with_peak(s)).otherwise(s["waves"]))
+    found = curves.select(CODE, F.element_at("days", 1).alias("first"), F.element_at("days", -1).alias("last"), waves.alias("waves"))
+    found = found.select(CODE, "first", "last", "waves", F.posexplode("waves").alias("before", "wave"))
+    following = F.get("waves", F.col("before") + 1)["low"]
+    end = F.coalesce(following, F.col("last"))
+    return found.select(
+        CODE,
+        (F.col("before") + 1).alias("wave"),
+        F.when(F.col("before") == 0, F.col("first.date_rep")).otherwise(F.date_add("wave.low.date_rep", 1)).alias("start_date"),
+        F.col("wave.high.date_rep").alias("peak_date"),
+        end["date_rep"].alias("end_date"),
+        F.col("wave.high.recent").alias("peak_cases_14d"),
+        (end["so_far"] - F.col("wave.low.so_far")).alias("cases"),
+    )
+
+
 LEAD_LAG_SQL = """
 WITH w AS (
   SELECT country_territory_code AS code, CAST(date_trunc('week', date_rep) AS DATE) AS week,

@@ -468,3 +468,72 @@ def version_history(reports: DataFrame, revisions: DataFrame) -> DataFrame:
 def report_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The full history of each area and day through re-reports and corrections."""
     return version_history(tables.case_reports(spark, tables_dir), tables.case_revisions(spark, tables_dir))
+
+
+#: Moments between which changes of monthly totals are explained.
+EXPLAINED_FROM = dt.datetime(2022, 1, 1, tzinfo=dt.timezone.utc)
+EXPLAINED_TO = dt.datetime(2022, 4, 1, tzinfo=dt.timezone.utc)
+
+EXPLAIN_REVISED_TOTALS_SQL = """
+WITH rec AS (
+  SELECT DISTINCT record_id, area_code, date_rep, cases, load_date, country_territory_code AS code
+  FROM case_reports WHERE area_code IS NOT NULL AND date_rep IS NOT NULL
+), ev AS (
+  SELECT area_code, date_rep, load_date AS ts, 0 AS prio, record_id AS id, 'record' AS action, cases FROM rec
+  UNION ALL
+  SELECT area_code, date_rep, revised_at, 1, revision_id, action, cases FROM case_revisions
+), s1 AS (
+  SELECT *, CASE WHEN action = 'delete' THEN 0 ELSE coalesce(cases, 0) END AS v FROM ev
+  WHERE ts <= TIMESTAMPTZ '2022-01-01 00:00:00+00'
+  QUALIFY row_number() OVER (PARTITION BY area_code, date_rep ORDER BY ts DESC, prio DESC, id DESC) = 1
+), s2 AS (
+  SELECT *, CASE WHEN action = 'delete' THEN 0 ELSE coalesce(cases, 0) END AS v FROM ev
+  WHERE ts <= TIMESTAMPTZ '2022-04-01 00:00:00+00'
+  QUALIFY row_number() OVER (PARTITION BY area_code, date_rep ORDER BY ts DESC, prio DESC, id DESC) = 1
+), own AS (
+  SELECT area_code, date_rep, code FROM rec WHERE load_date <= TIMESTAMPTZ '2022-04-01 00:00:00+00'
+  QUALIFY row_number() OVER (PARTITION BY area_code, date_rep ORDER BY load_date DESC, record_id DESC) = 1
+), k AS (
+  SELECT code, CAST(date_trunc('month', date_rep) AS DATE) AS month_start, coalesce(s1.v, 0) AS before, s2.v AS after,
+         CASE WHEN s1.id IS NULL THEN 'new' WHEN (s1.prio, s1.id) = (s2.prio, s2.id) THEN 'same' ELSE s2.action END AS why
+  FROM own JOIN s2 USING (area_code, date_rep) LEFT JOIN s1 USING (area_code, date_rep) WHERE code <> ''
+)
+SELECT code AS country_territory_code, month_start, CAST(sum(before) AS BIGINT) AS cases_before, CAST(sum(after) AS BIGINT) AS cases_after,
+       CAST(coalesce(sum(after - before) FILTER (why = 'new'), 0) AS BIGINT) AS new_reports,
+       CAST(coalesce(sum(after - before) FILTER (why = 'record'), 0) AS BIGINT) AS rereports,
+       CAST(coalesce(sum(after - before) FILTER (why NOT IN ('new', 'same', 'record', 'delete')), 0) AS BIGINT) AS corrections,
+       CAST(coalesce(sum(after - before) FILTER (why = 'delete'), 0) AS BIGINT) AS deletions,
+       count(*) FILTER (why <> 'same') AS changed_keys
+FROM k GROUP BY 1, 2 HAVING count(*) FILTER (why <> 'same') > 0
+"""
+
+
+def explain_revised_totals(
+    spark: SparkSession, tables_dir: str, t1: dt.datetime = EXPLAINED_FROM, t2: dt.datetime = EXPLAINED_TO
+) -> DataFrame:
+    """Why monthly case totals differ between ``t1`` and ``t2``, per territory code and month.
+
+    The change of every area and day goes to one cause, by the event that counts at ``t2``:
+    the first report, a re-report, a correction or a deletion. The four add up to
+    ``cases_after - cases_before``. An area-day belongs to the code of its latest record at
+    ``t2``; months in which nothing changed are left out.
+    """
+    if not t1 < t2:
+        raise ValueError("t1 must be earlier than t2")
+    events = _record_events(tables.case_reports(spark, tables_dir)).unionByName(_revision_events(tables.case_revisions(spark, tables_dir)))
+    # Both states come from one aggregation of the events, with a partial step in each task.
+    event = F.struct("ts", "prio", "revision_id", "record_id", "action", "cases")
+    latest = F.when(F.col("prio") == 0, F.struct("ts", "record_id", "code"))
+    states = events.where(F.col("ts") <= F.lit(t2)).groupBy(*KEYS)
+    states = states.agg(F.max(F.when(F.col("ts") <= F.lit(t1), event)).alias("old"), F.max(event).alias("new"), F.max(latest)["code"].alias("code"))
+
+    value = lambda s: F.when(F.col(f"{s}.action") == "delete", 0).otherwise(F.coalesce(f"{s}.cases", F.lit(0)))
+    same = F.col("old").eqNullSafe(F.col("new"))
+    cause = F.when(F.col("old").isNull(), "new_reports").when(same, "none").when(F.col("new.prio") == 0, "rereports")
+    cause = cause.when(F.col("new.action") == "delete", "deletions").otherwise("corrections")
+    keys = states.where("code <> ''").select("code", month_start("date_rep").alias("month_start"), value("old").alias("before"), value("new").alias("after"), cause.alias("cause"))
+    due_to = [F.sum(F.when(F.col("cause") == c, F.col("after") - F.col("before")).otherwise(0)).alias(c) for c in ("new_reports", "rereports", "corrections", "deletions")]
+    months = keys.groupBy(F.col("code").alias("country_territory_code"), "month_start").agg(
+        F.sum("before").alias("cases_before"), F.sum("after").alias("cases_after"), *due_to, F.count_if(F.col("cause") != "none").alias("changed_keys")
+    )
+    return months.where("changed_keys > 0")

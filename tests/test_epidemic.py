@@ -11,6 +11,7 @@ from epitally.plans.records import version_history
 
 CASES = [
     (epidemic.reproduction_number, epidemic.REPRODUCTION_NUMBER_SQL),
+    (epidemic.epidemic_waves, epidemic.EPIDEMIC_WAVES_SQL),
     (epidemic.nowcast_monthly_cases, epidemic.NOWCAST_SQL),
     (repair.repair_reports, repair.REPAIR_REPORTS_SQL),
 ]
@@ -49,6 +50,21 @@ def test_reproduction_number_over_gaps_and_negative_days(spark, scratch):
     ]
 
 
+def test_waves_by_hand(spark, scratch):
+    """Bursts of cases far enough apart for the 14-day sum to halve; a code without cases has no wave."""
+    day = lambda n: dt.date(2021, 1, 1) + dt.timedelta(n)
+    counts = {0: 0, 1: 10, 3: -4, 20: 30, 40: 30, 41: 1, 45: 2, 60: 0}
+    rows = [{"date_rep": day(n), "cases": c, "country_territory_code": "A"} for n, c in counts.items()]
+    rows += [{"date_rep": day(0), "cases": 0, "country_territory_code": "B"}, {"date_rep": day(5), "cases": 7, "country_territory_code": "C"}]
+    reports(scratch, [{"record_id": i} | r for i, r in enumerate(rows)])
+    assert sorted(tuple(r) for r in epidemic.epidemic_waves(spark, scratch).collect()) == [
+        ("A", 1, day(0), day(1), day(19), 10, 10),
+        ("A", 2, day(20), day(20), day(39), 30, 30),
+        ("A", 3, day(40), day(45), day(60), 33, 33),
+        ("C", 1, day(5), day(5), day(5), 7, 7),
+    ]
+
+
 def test_nowcast_by_hand(spark, scratch):
     at = lambda month, d: dt.datetime(2021, month, d, tzinfo=dt.timezone.utc)
     base = {"country_territory_code": "A", "area_code": "a"}

@@ -16,6 +16,7 @@ CASES = [
     (rc.snapshot_changes, rc.SNAPSHOT_CHANGES_SQL),
     (rc.revision_audit, rc.REVISION_AUDIT_SQL),
     (rc.report_version_history, rc.REPORT_VERSION_HISTORY_SQL),
+    (rc.explain_revised_totals, rc.EXPLAIN_REVISED_TOTALS_SQL),
 ]
 
 
@@ -67,3 +68,21 @@ def test_merging_in_batches_equals_merging_at_once(spark, scratch):
         results.append(sorted(tuple(r) for r in rc.read_curated(spark, path).collect()))
     assert results[0] == results[1] == [("A", day(2, 1), 2, 60, 0, 13), ("B", day(2, 1), 3, 7, 1, None)]
     assert results[2] == [("B", day(2, 1), 3, 7, 1, None)]
+
+
+def test_changed_totals_by_cause(spark, scratch):
+    day, at = dt.date(2021, 5, 7), lambda month: dt.datetime(2022, month, 1, tzinfo=dt.timezone.utc)
+    report = lambda i, area, cases, month: raw_row(record_id=i, area_code=area, date_rep=day, cases=cases, load_date=at(month), country_territory_code="X")
+    reports = [
+        report(1, "rereported", 5, 1), report(2, "rereported", 9, 2),
+        report(3, "corrected", 10, 1), report(4, "deleted", 20, 1), report(5, "new", 40, 3), report(5, "new", 40, 3),
+        report(6, "same", 100, 1), report(7, "later", 7, 4),
+        report(8, "tie", 1, 2),
+    ]
+    write_table(scratch, "case_reports", reports, RAW_ARROW)
+    revisions = [(1, "corrected", 4, "update", 2), (2, "deleted", None, "delete", 3), (3, "tie", 3, "update", 2), (4, "unknown", 8, "update", 2)]
+    schema = "revision_id long, record_id long, area_code string, date_rep date, cases long, deaths long, action string, revised_at timestamp"
+    rows = [(i, None, area, day, cases, None, action, at(month)) for i, area, cases, action, month in revisions]
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/case_revisions.parquet")
+    found = rc.explain_revised_totals(spark, scratch, at(1), at(3)).collect()
+    assert [tuple(r) for r in found] == [("X", dt.date(2021, 5, 1), 135, 156, 43, 4, -6, -20, 5)]
