@@ -4,12 +4,12 @@ All licence templates are joined into one generalised suffix automaton over word
 text streams through it and at every word the automaton tells the longest run of words,
 ending there, that some template contains (the matching statistics). Runs of at least
 four words are long matches; matches that follow one another in a template and in the
-text are chained, and a template counts as present if a chain covers enough of it. So
-notices are found with a name filled in, a clause left out or a line broken elsewhere.
+text are chained, and a chain that covers enough of its template is a span of that licence. So
+licences are found with a name filled in, a clause left out or a line broken elsewhere.
 
 Fixed phrases are templates too; each place where all their words stand is reported.
-Words are compared with A-Z lower-cased. Most words occur in no template, so numpy first
-cuts the text to runs of template words that can hold a match.
+Words are compared with A-Z lower-cased. Most of a text is like no template, so numpy first
+cuts it to the places where a phrase or four words in a row of some template stand.
 """
 
 from __future__ import annotations
@@ -21,9 +21,11 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 from epitally.llm import packed
+from epitally.llm.license_texts import LICENSE_TEXTS
 
 #: Phrases that are reported wherever they stand.
 PHRASES = [
@@ -32,8 +34,8 @@ PHRASES = [
     ("reserved", "all rights reserved"),
 ]
 
-#: The customary notices of common licences.
-TEMPLATES = [
+#: Sentences by which texts name their licence.
+NOTICES = [
     ("apache-2.0", "licensed under the apache license version 2.0"),
     ("apache-2.0", "you may not use this file except in compliance with the license you may obtain a copy of the license at"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
@@ -49,6 +51,10 @@ TEMPLATES = [
     ("unlicense", "this is free and unencumbered software released into the public domain"),
 ]
 
+TEMPLATES = NOTICES + LICENSE_TEXTS
+
+SPANS = ArrayType(StructType().add("label", "string").add("first_word", "long").add("end_word", "long").add("covered", "double"))
+
 #: Shorter matches with a template are taken for chance.
 LEAST_MATCH = 4
 #: Other words that may stand between two matches of a chain.
@@ -78,6 +84,12 @@ class LicenseAutomaton:
         self.vocabulary = np.unique(hashes)
         numbers = np.searchsorted(self.vocabulary, hashes)
         self.texts = [numbers[a:b].tolist() for a, b in zip(spans.first[:-1], spans.first[1:], strict=True)]
+        # Hashes of the phrases, and of all runs of the least length in any template, by their length.
+        grams: dict[int, list[np.ndarray]] = defaultdict(list)
+        for t, (a, b) in enumerate(zip(spans.first[:-1], spans.first[1:], strict=True)):
+            size = int(b - a) if t < self.n_phrases else LEAST_MATCH
+            grams[size].append(packed.windows(hashes[a:b], np.array([0, b - a]), size)[1])
+        self.grams = {size: np.unique(np.concatenate(found)) for size, found in grams.items()}
         self.states = [State()]
         for t, text in enumerate(self.texts):
             last = 0
@@ -125,24 +137,21 @@ class LicenseAutomaton:
         return copy
 
     def runs(self, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, list[int]]]:
-        """(text, place, numbers of the words) of the runs of template words that can hold a match."""
-        number = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
-        known = self.vocabulary[number] == hashes
+        """(text, place, numbers of the words) of the stretches that hold all phrases and long matches."""
+        edges = np.zeros(len(hashes) + 1, np.int64)
+        for size, known in self.grams.items():
+            starts, found = packed.windows(hashes, first, size)
+            starts = starts[known[np.minimum(np.searchsorted(known, found), len(known) - 1)] == found]
+            edges[starts] += 1
+            edges[starts + size] -= 1
+        held = np.cumsum(edges[:-1]) > 0
         cut = np.zeros(len(hashes) + 1, bool)
         cut[first] = True
-        before, after = np.append(False, known[:-1])[: len(known)], np.append(known[1:], False)[: len(known)]
-        starts, ends = np.flatnonzero(known & (cut[:-1] | ~before)), np.flatnonzero(known & (cut[1:] | ~after)) + 1
-        phrase = np.zeros(len(hashes) + 1, np.int64)
-        for text in self.texts[: self.n_phrases]:
-            same = np.ones(max(len(hashes) - len(text) + 1, 0), bool)
-            for k, word in enumerate(text):
-                same &= known[k : k + len(same)] & (number[k : k + len(same)] == word)
-            phrase[1 : len(same) + 1] += same
-        phrase = np.cumsum(phrase)
-        held = (ends - starts >= LEAST_MATCH) | (phrase[ends] > phrase[starts])
-        for a, b in zip(starts[held].tolist(), ends[held].tolist(), strict=True):
+        starts = np.flatnonzero(held & (cut[:-1] | ~np.append(False, held)[:-1]))
+        ends = np.flatnonzero(held & (cut[1:] | ~np.append(held, False)[1:])) + 1
+        for a, b in zip(starts.tolist(), ends.tolist(), strict=True):
             text = int(np.searchsorted(first, a, "right")) - 1
-            yield text, a - int(first[text]), number[a:b].tolist()
+            yield text, a - int(first[text]), np.searchsorted(self.vocabulary, hashes[a:b]).tolist()
 
     def stream(self, place: int, numbers: list[int]) -> tuple[list[tuple[int, int]], list[tuple[int, int, int]]]:
         """Phrases (start, phrase) and maximal long matches (start, length, state) in a run of words."""
@@ -159,37 +168,56 @@ class LicenseAutomaton:
             places += [(place + i + 1 - n, p) for n, p in states[at].phrases if n <= length]
         return places, matches
 
-    def covered(self, matches: list[tuple[int, int, int]]) -> dict[int, float]:
-        """Per template the largest share of its words that one chain of matches covers."""
-        best: dict[int, float] = {}
-        open_: dict[int, list[tuple[int, int, int]]] = defaultdict(list)  # end in text, end in template, words covered
+    def chains(self, matches: list[tuple[int, int, int]]) -> list[tuple[int, int, int, float]]:
+        """(template, first word, word after the last, share of the template covered) of chains of matches.
+
+        Chains of one template do not overlap; of those that would, the one covering most stays.
+        """
+        best: dict[int, dict[int, tuple[int, int]]] = defaultdict(dict)  # first word: words covered, end
+        open_: dict[int, list[tuple[int, int, int, int]]] = defaultdict(list)  # end in text, end in template, words covered, first word
         for start, length, state in matches:
             for t, end in self.states[state].ends:
                 if t < self.n_phrases:
                     continue
-                own = length
+                own, first = length, start
                 chains = open_[t] = [c for c in open_[t] if start - c[0] <= MOST_GAP]
-                for text_end, template_end, words in chains:
-                    own = max(own, words + min(length, end - template_end, start + length - text_end))
-                chains.append((start + length, end, own))
-                best[t] = max(best.get(t, 0), own / len(self.texts[t]))
-        return best
-
-
-def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document the phrases' places and the licences named.
+                for text_end, template_end, words, begin in chains:
+                    more = words + min(length, end - template_end, start + length - text_end)
+                    if more > own:
+                        own, first = more, begin
+                chains.append((start + length, end, own, first))
+                best[t][first] = max(best[t].get(first, (0, 0)), (own, start + length))
+        found = []
+        for t, of in best.items():
+            kept: list[tuple[int, int, int]] = []
+            for first, (words, end) in sorted(of.items()):
+                if kept and first < kept[-1][1]:
+                    if words <= kept[-1][2]:
+                        continue
+                    kept.pop()
+                kept.append((first, end, words))
+            found += [(t, first, end, min(1.0, words / len(self.texts[t]))) for first, end, words in kept]
+        return found
+
+
+def find_licenses(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", templates: list[tuple[str, str]] = TEMPLATES
+) -> DataFrame:
+    """Per document the phrases' places, the licences named and where they stand.
 
     ``n_base`` counts the places of all phrases, ``first_word`` and ``last_word`` are the
     smallest and largest of their starts (words from 0, NULL without any). ``base_labels``
     are the labels of phrases found, ``labels`` also those of templates. ``score`` is the
-    largest share of a template that is covered, 1 where a phrase stands. A NULL text is
-    empty: no words, no labels, score 0. Repeated rows are scanned one by one.
+    largest share of a template that is covered, 1 where a phrase stands. ``spans`` has each
+    place of a template: its label, its first word and the one after its last, and the share
+    covered. A NULL text is empty: no words, labels or spans, score 0. Repeated rows are scanned
+    one by one. ``templates`` are (label, text) pairs; every task builds their automaton once.
     """
     held: list[LicenseAutomaton] = []
 
     def compute(texts: packed.Texts) -> dict[str, object]:
         if not held:
-            held.append(LicenseAutomaton())
+            held.append(LicenseAutomaton(templates=templates))
         automaton = held[0]
         spans = packed.words(texts, packed.ALPHANUMERIC)
         places, matches = defaultdict(list), defaultdict(list)
@@ -200,19 +228,23 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         rows = []
         for i in range(len(texts)):
             base = {automaton.labels[p] for _, p in places[i]} if i in places else set()
-            cover = automaton.covered(matches[i]) if matches.get(i) else {}
-            more = {automaton.labels[t] for t, share in cover.items() if share >= LEAST_COVER}
+            chains = automaton.chains(matches[i]) if matches.get(i) else []
+            licences = sorted((a, b, automaton.labels[t], share) for t, a, b, share in chains if share >= LEAST_COVER)
+            more = {label for _, _, label, _ in licences}
             starts = [s for s, _ in places[i]] if base else [None]
-            score = 1.0 if base else min(1.0, max(cover.values(), default=0.0))
-            rows.append((len(places.get(i, ())), min(starts), max(starts), ",".join(sorted(base)), ",".join(sorted(base | more)), score))
-        names = ["n_base", "first_word", "last_word", "base_labels", "labels", "score"]
+            score = 1.0 if base else max((share for *_, share in chains), default=0.0)
+            spans_found = [{"label": label, "first_word": a, "end_word": b, "covered": share} for a, b, label, share in licences]
+            rows.append((len(places.get(i, ())), min(starts), max(starts), ",".join(sorted(base)), ",".join(sorted(base | more)), score, spans_found))
+        names = ["n_base", "first_word", "last_word", "base_labels", "labels", "score", "spans"]
         return {"n_words": spans.counts()} | dict(zip(names, map(list, zip(*rows, strict=True)), strict=True))
 
     fields = [StructField(n, LongType()) for n in ("n_words", "n_base", "first_word", "last_word")]
-    fields += [StructField("base_labels", StringType()), StructField("labels", StringType()), StructField("score", DoubleType())]
+    fields += [StructField("base_labels", StringType()), StructField("labels", StringType()), StructField("score", DoubleType()), StructField("spans", SPANS)]
     return packed.map_texts(docs, compute, fields, id_col, text_col)
 
 
 def license_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Licence phrases and notices in every document."""
-    return find_licenses(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    """Licence phrases and notices in every document, their spans as ``label:first:end``."""
+    found = find_licenses(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    spans = F.transform("spans", lambda s: F.concat_ws(":", s["label"], s["first_word"], s["end_word"]))
+    return found.withColumn("spans", F.array_join(spans, ","))

@@ -2,6 +2,7 @@ import random
 import re
 
 from epitally.llm.license_scan import PHRASES, TEMPLATES, LicenseAutomaton, find_licenses
+from epitally.llm.license_texts import BSD, ISC, MIT
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -41,6 +42,27 @@ def test_notices(docs_of):
     assert find_licenses(docs_of(texts).limit(0)).count() == 0
 
 
+def test_spans_of_shortened_and_edited_licences(docs_of):
+    """Licences with a clause left out, words changed and a name filled in, made up for the test."""
+    before = "some words of the file itself " * 50
+    shortened = MIT.replace("The above copyright notice and this permission notice shall be included in all copies or\nsubstantial portions of the Software.", "")
+    edited = BSD.replace("copyright holder", "Example Company").replace("THIS SOFTWARE", "THIS PROGRAM")
+    texts = [before + shortened + before, f"{edited} {before} {BSD}", before * 400 + ISC, MIT[: len(MIT) // 2]]
+    found = {r.doc_id: [(s.label, s.first_word, s.end_word) for s in r.spans if s.end_word - s.first_word > 60] for r in find_licenses(docs_of(texts)).collect()}
+    n = len(words(before))
+    assert found[0] == [("mit", n, n + len(words(shortened)))]
+    own, whole = len(words(edited)), len(words(BSD))
+    assert found[1] == [("bsd", 0, own), ("bsd", own + n, own + n + whole)]
+    assert found[2] == [("isc", 400 * n, 400 * n + len(words(ISC)))]
+    assert found[3] == []
+
+
+def test_own_templates_and_clashing_columns(docs_of):
+    docs = docs_of(["Ours: you may share this report with your own team only, thanks", None]).withColumnRenamed("source", "spans").withColumnRenamed("lang", "labels")
+    rows = find_licenses(docs, templates=[("internal", "you may share this report with your own team only")]).sort("doc_id").collect()
+    assert [(r.labels, [tuple(s) for s in r.spans]) for r in rows] == [("internal", [("internal", 1, 11, 1.0)]), ("", [])]
+
+
 def test_matching_statistics_equal_brute_force():
     automaton = LicenseAutomaton([("p", "a b")], [("s", "a b a c b a b"), ("t", "b b a a c c a b b")])
     number = {w: automaton.texts[1][i] for i, w in enumerate("a b a c b a b".split())}
