@@ -146,20 +146,22 @@ def near_duplicate_groups(docs: DataFrame, text_col: str = "text", least: float
     signed = packed.map_texts(plain, lambda t: {"bands": band_hashes(t)}, [StructField("bands", ArrayType(LongType()))], "node")
     signed = signed.where("bands is not null").dropDuplicates(["node"]).checkpoint()
     buckets = signed.select(F.explode("bands").alias("bucket"), "node").distinct()
-    shared = buckets.groupBy("bucket").agg(F.min("node").alias("one"), F.max("node").alias("other")).where("one <> other")
-    buckets = buckets.join(shared.select("bucket"), "bucket").checkpoint()
+    # What is summed up per bucket is stored before it is joined: Spark splits a hot bucket only
+    # if both sides of a join come from a shuffle of their own.
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1").checkpoint()
+    buckets = buckets.join(shared, "bucket").checkpoint()
 
     out = fresh_dir(spark, "candidate-texts")
     plain.join(buckets.select("node").distinct(), "node").groupBy("node").agg(F.first("text").alias("text")).write.parquet(out)
     texts = spark.read.parquet(out)
 
     # The original of many altered copies shares most buckets with most of them.
-    common = buckets.join(buckets.groupBy("bucket").agg(F.count("*").alias("members")), "bucket")
-    buckets = buckets.join(common.groupBy("node").agg(F.sum("members").alias("company")), "node").checkpoint()
+    company = buckets.groupBy("node").agg(F.sum("members").alias("company"))
+    buckets = buckets.drop("members").join(company, "node").checkpoint()
 
     # Chances are drawn once for a text, so the buckets of a group mostly choose the same ones.
     chosen = [F.struct("company", "node"), *(F.xxhash64("node", F.lit(turn)) for turn in range(random))]
-    centres = buckets.groupBy("bucket").agg(F.array(*(F.max_by("node", by) for by in chosen)).alias("b"))
+    centres = buckets.groupBy("bucket").agg(F.array(*(F.max_by("node", by) for by in chosen)).alias("b")).checkpoint()
     pairs = buckets.join(centres, "bucket").select(F.col("node").alias("a"), F.explode(F.array_distinct("b")).alias("b")).where("a <> b")
     links = verified(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), texts, least).checkpoint()
     roots = connected_components(links)
@@ -173,7 +175,7 @@ def _across(members: DataFrame, texts: DataFrame, least: float, small_bucket: in
     """Pairs of texts from different groups of a bucket, among them all that are alike."""
     sizes = members.groupBy("bucket", "root").count()
     sizes = sizes.groupBy("bucket").agg(F.max_by("root", F.struct("count", "root")).alias("largest"), F.sum("count").alias("members"), F.count("*").alias("different"))
-    members = members.join(sizes.where("different > 1"), "bucket").withColumn("outside", F.col("root") != F.col("largest")).checkpoint()
+    members = members.join(sizes.where("different > 1").checkpoint(), "bucket").withColumn("outside", F.col("root") != F.col("largest")).checkpoint()
 
     small = members.where(F.col("members") <= small_bucket)
     outside = small.where("outside").select("bucket", F.col("node").alias("x"), F.col("root").alias("x_root"))
@@ -205,7 +207,7 @@ def _with_rare_runs(members: DataFrame, texts: DataFrame, least: float) -> DataF
 
     runs = texts.join(members.select("node"), "node").select("node", "text").mapInArrow(run, "node binary, run long, size long").checkpoint()
     # A run that only one text has brings no texts together, but counts as one of the rarest.
-    common = runs.groupBy("run").agg(F.count("*").alias("texts")).where("texts > 1")
+    common = runs.groupBy("run").agg(F.count("*").alias("texts")).where("texts > 1").checkpoint()
     own = Window.partitionBy("node")
     place = F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("texts", "run"))
     first = runs.join(common, "run").withColumn("place", place).where(F.col("place") <= F.col("size") * (1 - least) + 1 + 1e-6)
@@ -227,7 +229,7 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     roots = near_duplicate_groups(docs, text_col, **options)
     rows = docs.select(F.col(id_col), _digest(text_col).alias("node"), F.coalesce(F.col(text_col).rlike(r"[^\x20\x09-\x0D]"), F.lit(False)).alias("worded"))
     rows = rows.join(roots, "node", "left").select(id_col, "worded", F.coalesce("root", "node").alias("root"))
-    groups = rows.where("worded").groupBy("root").agg(F.min(id_col).alias("group_id"), F.count("*").alias("group_size"))
+    groups = rows.where("worded").groupBy("root").agg(F.min(id_col).alias("group_id"), F.count("*").alias("group_size")).checkpoint()
     found = rows.where("worded").join(groups, "root").select(id_col, "group_id", "group_size")
     return found.unionAll(rows.where("not worded").select(id_col, F.col(id_col), F.lit(1).cast("long")))
 

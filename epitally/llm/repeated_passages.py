@@ -161,12 +161,13 @@ def repeated_ranges(docs: DataFrame, text_col: str = "text", length: int = LENGT
     plain = docs.select(_digest(text_col).alias("node"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     stored = _store_cells(plain, length, fresh_dir(spark, "cells"))
     every = stored.select("text_no", F.inline(F.arrays_zip("first", "after", "key", "content")))
-    again = every.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    # Stored before it is joined: Spark splits a hot key only if both sides come from a shuffle of their own.
+    again = every.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key").checkpoint()
     suspects = every.join(again, "key").checkpoint()
 
     distinct = suspects.groupBy("key", "content").agg(F.count("*").alias("n"), F.min(F.struct("text_no", "first", "after")).alias("of"))
     distinct = distinct.select("key", "content", "n", "of.*").checkpoint()
-    kinds = distinct.groupBy("key").agg(F.count("*").alias("kinds"), F.sum(F.col("after") - F.col("first") + length - 1).alias("size")).where("kinds > 1")
+    kinds = distinct.groupBy("key").agg(F.count("*").alias("kinds"), F.sum(F.col("after") - F.col("first") + length - 1).alias("size")).where("kinds > 1").checkpoint()
     wanted = distinct.join(kinds, "key").withColumn("large", F.col("size") > most_sorted)
     wanted = wanted.groupBy("text_no").agg(
         *(F.collect_list(F.when(c, F.struct("key", "content", "first", "after"))).alias(n) for n, c in (("few", ~F.col("large")), ("many", F.col("large"))))
@@ -192,7 +193,7 @@ def repeated_ranges(docs: DataFrame, text_col: str = "text", length: int = LENGT
         runs = runs.unionAll(more)
     moved = F.transform("runs", lambda x, i: x + F.col("first") + F.when(i % 2 == 1, length - 1).otherwise(0))
     ranges = suspects.join(runs, ["key", "content"]).groupBy("text_no").agg(F.flatten(F.collect_list(moved)).alias("ranges"))
-    return ranges.join(stored.select("text_no", "node"), "text_no").groupBy("node").agg(F.first("ranges").alias("ranges"))
+    return ranges.join(stored.select("text_no", "node"), "text_no").groupBy("node").agg(F.first("ranges").alias("ranges")).checkpoint()
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, most_sorted: int = MOST_SORTED) -> DataFrame:
