@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Bits of the map that mark_possible spreads hashes over: 8 MB, whatever the size of the data.
+MAP_BITS = 1 << 26
+
+
 def group_sum(df: DataFrame, keys: Iterable[str | Column], measures: Mapping[str, str | Column]) -> DataFrame:
     """One row per distinct key; ``measures`` maps output name to the column summed.
 
@@ -96,3 +100,27 @@ def lookup_join(df: DataFrame, lookup: DataFrame, on: str | list[str] | Column,
     ``spark.sql.autoBroadcastJoinThreshold``, and shuffles both sides otherwise.
     """
     return df.join(lookup, on, how)
+
+
+
+def content_hash(columns: Sequence[str]):
+    """A 64-bit hash of the named columns; equal rows have equal hashes, NULL differing from 0 and ''."""
+    # A hash passes over NULLs, so which values are NULL is hashed, too.
+    return F.xxhash64(*columns, *(F.col(c).isNull() for c in columns))
+
+
+def mark_possible(rows: DataFrame, value, hashes: DataFrame, name: str) -> DataFrame:
+    """``rows`` with a flag ``name`` that is true wherever ``value`` is among ``hashes``.
+
+    It is true for a few other rows, too, so it narrows down what a join or an aggregation
+    has to look at. ``hashes`` has one column of 64-bit hashes. They become a map of bits,
+    which is broadcast, so that no row of ``rows`` is shuffled.
+    """
+    slot = lambda h: F.pmod(h, F.lit(MAP_BITS))
+    marks = hashes.select(slot(F.col(hashes.columns[0])).alias("__slot"))
+    bit = F.expr("shiftleft(1L, cast(__slot % 64 AS int))")
+    words = marks.groupBy(F.expr("__slot div 64").alias("__word")).agg(F.bit_or(bit).alias("__bits"))
+    placed = rows.withColumn("__slot", slot(value)).withColumn("__word", F.expr("__slot div 64"))
+    found = placed.join(F.broadcast(words), "__word", "left")
+    flag = F.coalesce(F.col("__bits").bitwiseAND(bit) != 0, F.lit(False))
+    return found.select(*rows.columns, flag.alias(name))

@@ -14,24 +14,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epitally.operators.relational import content_hash, mark_possible
 from epitally.sources.sinks import check_disjoint, write_parquet
-from epitally.workspace import fresh_dir, path_exists
+from epitally.workspace import fresh_dir, path_exists, shared_root
 
 KEY = "record_id"
 PART = "report_month"
 CHANGE_COLUMNS = [KEY, "change", "changed_columns", "old_copies", "new_copies"]
 
 
-def _narrow(rows: DataFrame, values: list[str], key: str, side: str, part: str | None) -> DataFrame:
-    """Per id and content of its rows: the copies on this side, and where they are stored."""
-    # A hash passes over NULLs, so which values are NULL is hashed, too. Two hashes make chance matches impossible in practice.
-    whole = [*values, *(F.col(c).isNull() for c in values)]
-    hashes = F.struct(F.xxhash64(*whole), F.xxhash64(F.lit(1), *whole))
-    keep = F.col(part) if part else F.lit(None).cast("string")
-    counted = rows.select(key, hashes.alias("content"), keep.alias(PART)).groupBy(key, "content", PART).agg(F.count(F.lit(1)).alias("copies"))
-    return counted.withColumn("side", F.lit(side))
-
-
 def dataset_changes(stored: DataFrame, snapshot: DataFrame, key: str = KEY, part: str | None = None) -> DataFrame:
     """One row for each record that differs between a stored dataset and a snapshot of the same columns.
 
@@ -41,26 +32,32 @@ def dataset_changes(stored: DataFrame, snapshot: DataFrame, key: str = KEY, part
     NULL and NaN equals NaN; NULL differs from 0 and ''. ``old_copies`` and ``new_copies``
     count the record's rows. With ``part``, a column of both, ``parts`` lists its values there.
     """
+    shared_root(stored.sparkSession)
     values = sorted(c for c in snapshot.columns if c not in (key, part))
-    both = _narrow(stored, values, key, "old", part).unionByName(_narrow(snapshot, values, key, "new", part))
-    copies = lambda side: F.sum(F.when(F.col("side") == side, F.col("copies")).otherwise(0))
-    sums = both.groupBy(key).agg(
-        copies("old").alias("old_copies"),
-        copies("new").alias("new_copies"),
+    narrow = lambda rows, new: rows.select(key, content_hash(values).alias("content"), F.lit(new).alias("new"))
+    sums = narrow(stored, 0).unionByName(narrow(snapshot, 1)).groupBy(key).agg(
+        F.sum(1 - F.col("new")).alias("old_copies"),
+        F.sum("new").alias("new_copies"),
         (F.min("content") != F.max("content")).alias("differs"),
-        F.collect_set(F.coalesce(PART, F.lit(""))).alias("parts"),
     )
-    found = sums.where("differs or old_copies <> new_copies")
+    found = sums.where("differs or old_copies <> new_copies").checkpoint()
 
     # The rows of one record are copies, so any one of them has its values.
-    edited = found.where("old_copies > 0 and new_copies > 0 and differs").select(key)
-    row = lambda rows, name: rows.join(edited, key, "left_semi").groupBy(key).agg(F.max(F.struct(*values)).alias(name))
-    pairs = row(stored, "old").join(row(snapshot, "new"), key)
+    place = F.coalesce(F.col(part) if part else F.lit(None), F.lit(""))
+
+    def rows_of(side: DataFrame, name: str) -> DataFrame:
+        near = mark_possible(side, F.xxhash64(key), found.select(F.xxhash64(key)), "__near").where("__near")
+        near = near.join(found.select(F.col(key).alias("__key")), F.col(key).eqNullSafe(F.col("__key")), "left_semi")
+        return near.groupBy(F.col(key).alias(f"{name}_key")).agg(F.max(F.struct(*values)).alias(name), F.collect_set(place).alias(f"{name}_parts"))
+
+    for side, name in ((stored, "old"), (snapshot, "new")):
+        found = found.join(rows_of(side, name), F.col(key).eqNullSafe(F.col(f"{name}_key")) & (F.col(f"{name}_copies") > 0), "left")
     names = F.array_compact(F.array(*(F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in values)))
-    found = found.join(pairs.select(key, names.alias("changed_columns")), key, "left")
     change = F.when(F.col("old_copies") == 0, "added").when(F.col("new_copies") == 0, "removed").otherwise("changed")
     none = F.array().cast("array<string>")
-    return found.select(key, change.alias("change"), F.coalesce("changed_columns", none).alias("changed_columns"), "old_copies", "new_copies", "parts")
+    edited = (change == "changed") & F.col("differs") & F.col(key).isNotNull()
+    parts = F.array_union(F.coalesce("old_parts", none), F.coalesce("new_parts", none))
+    return found.select(key, change.alias("change"), F.when(edited, names).otherwise(none).alias("changed_columns"), "old_copies", "new_copies", parts.alias("parts"))
 
 
 def _with_part(rows: DataFrame) -> DataFrame:
@@ -69,7 +66,7 @@ def _with_part(rows: DataFrame) -> DataFrame:
 
 def write_stored(rows: DataFrame, path: str, replace_only_present: bool = False) -> None:
     """Writes raw rows partitioned by report month, as ``sync_snapshot`` keeps them."""
-    write_parquet(_with_part(rows), path, partition_by=[PART], dynamic_partitions=replace_only_present, rebalance=True)
+    write_parquet(_with_part(rows), path, partition_by=[PART], dynamic_partitions=replace_only_present)
 
 
 def read_stored(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:

@@ -114,3 +114,11 @@ def raw_row(**kw):
     if base["source_file_id"] is None:
         base["source_file_id"] = 1
     return base
+
+
+def last_write_plan(spark) -> str:
+    """The physical plan of the write that ran last."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(30_000)
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = [runs.apply(i).physicalPlanDescription() for i in range(runs.size())]
+    return [p for p in plans if "InsertIntoHadoopFsRelationCommand" in p][-1]

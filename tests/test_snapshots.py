@@ -4,7 +4,7 @@ import datetime as dt
 from collections import Counter
 
 import pytest
-from helpers import RAW_ARROW, norm, raw_row, write_table
+from helpers import RAW_ARROW, last_write_plan, norm, raw_row, write_table
 
 from epitally.plans import snapshots
 
@@ -85,3 +85,17 @@ def test_a_sync_that_stopped_is_run_again(spark, paths, monkeypatch):
     left = snapshots.sync_snapshot(spark, *paths)
     assert {r.record_id: (r.old_copies, r.new_copies) for r in left.collect()}[3] == (2, 1)
     check_in_line(spark, *paths)
+
+
+def test_months_are_written_without_moving_rows_between_tasks(spark, paths):
+    snapshots.write_stored(spark.read.parquet(paths[0]), paths[1])
+    assert "Exchange" not in last_write_plan(spark)
+
+
+def test_changes_of_a_record_without_id_reach_the_dataset(spark, scratch):
+    old = [raw_row(record_id=None, date_rep=dt.date(2021, m, 1), cases=m) for m in (1, 2, 3)]
+    new = [raw_row(record_id=None, date_rep=dt.date(2021, m, 1), cases=m % 2) for m in (1, 2, 3)]
+    snapshot = write_table(f"{scratch}/in", "new", new, RAW_ARROW)
+    snapshots.write_stored(spark.read.parquet(write_table(f"{scratch}/in", "old", old, RAW_ARROW)), f"{scratch}/stored")
+    snapshots.sync_snapshot(spark, snapshot, f"{scratch}/stored")
+    assert contents(snapshots.read_stored(spark, f"{scratch}/stored", spark.read.parquet(snapshot))) == contents(spark.read.parquet(snapshot))
