@@ -6,7 +6,7 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from helpers import RAW_ARROW, raw_row
+from helpers import RAW_ARROW, assert_same, last_write_plan, raw_row
 
 from epitally import tables
 from epitally.plans import incremental, jobs
@@ -265,3 +265,56 @@ def test_comparison_needs_all_columns(spark, scratch):
     spark.createDataFrame([(2020, "3", "GBR", 1)], "year long, month string, country_territory_code string, cases long").write.parquet(f"{scratch}/in")
     with pytest.raises(ValueError, match="deaths"):
         compare_table(spark, f"{scratch}/in", f"{scratch}/out")
+
+
+def _staged(folder):
+    return [f for _, _, names in os.walk(folder) for f in names if f.endswith(".parquet")]
+
+
+def test_small_files_are_packed_when_fetched(spark, scratch):
+    files = {i: _rows(3, start=10 * i, source_file_id=i, area_name=None if i % 2 else "") for i in range(60)}
+    manifest = _manifest(spark, scratch, files)
+    assert jobs.ingest_files(spark, manifest, f"{scratch}/raw", f"{scratch}/staging") == 180
+    assert len(_staged(f"{scratch}/staging")) <= 4 * spark.sparkContext.defaultParallelism < 60
+    assert_same(spark.read.parquet(f"{scratch}/raw"), [tuple(r.values()) for rows in files.values() for r in rows])
+
+
+def test_files_that_packing_would_change_stay_as_they_are(spark, scratch):
+    os.makedirs(f"{scratch}/published")
+    at = [dt.datetime(1890, 1, 1, tzinfo=UTC), dt.datetime(2021, 1, 1, 5, tzinfo=UTC)]
+    for i in range(40):
+        # The old 96-bit timestamps, which are read as zoned and would be written as unzoned ones.
+        pq.write_table(pa.table({"k": [i, i], "t": pa.array(at, pa.timestamp("us", "UTC"))}), f"{scratch}/published/{i}.parquet", use_deprecated_int96_timestamps=True)
+    manifest = spark.createDataFrame([(i, f"file://{scratch}/published/{i}.parquet") for i in range(40)], "file_id long, url string")
+    jobs.ingest_files(spark, manifest, f"{scratch}/raw", f"{scratch}/staging")
+    assert len(_staged(f"{scratch}/staging")) == 40
+    rows = spark.read.parquet(f"{scratch}/raw")
+    assert rows.schema["t"].dataType.typeName() == "timestamp"
+    assert_same(rows, [(i, t) for i in range(40) for t in [at[0], at[1]]])
+
+
+def test_resume_packs_what_it_fetches_and_logs_every_file(spark, scratch):
+    manifest = _manifest(spark, scratch, {i: _rows(2, start=10 * i, source_file_id=i) for i in range(1, 41)})
+    write_parquet(spark.createDataFrame([], tables.INGEST_LOG_SCHEMA), f"{scratch}/log")
+    assert jobs.resume_ingest(spark, manifest, f"{scratch}/log", f"{scratch}/raw", f"{scratch}/st") == 40
+    assert len(_staged(f"{scratch}/st")) <= 4 * spark.sparkContext.defaultParallelism < 40
+    assert spark.read.parquet(f"{scratch}/raw").count() == 80
+    assert spark.read.parquet(f"{scratch}/log").where("status = 'succeeded'").select("file_id").distinct().count() == 40
+
+
+def test_refresh_reads_few_staged_files(spark, scratch):
+    manifest = _manifest(spark, scratch, {i: _rows(3, start=10 * i) for i in range(40)})
+    for _ in range(2):
+        counts = jobs.refresh(spark, manifest, f"{scratch}/o/raw", f"{scratch}/o/filtered", f"{scratch}/o/agg", f"{scratch}/staging")
+        assert counts["raw"] == counts["filtered"] == 120
+    assert len(_staged(f"{scratch}/staging")) <= 2 * 4 * spark.sparkContext.defaultParallelism < 80
+
+
+def test_split_holds_no_rows_to_sort_them(spark, scratch):
+    values = ["Europe", "Asia", "Africa"]
+    _write(f"{scratch}/raw/a.parquet", [r for i in range(30) for r in _rows(1, start=i, continent_exp=values[i % 3])])
+    before = spark.conf.get("spark.sql.optimizer.plannedWrite.enabled")
+    paths = jobs.split_table(spark, f"{scratch}/raw", f"{scratch}/split", values=values)
+    assert "Sort" not in last_write_plan(spark)
+    assert spark.conf.get("spark.sql.optimizer.plannedWrite.enabled") == before
+    assert [spark.read.parquet(paths[v]).count() for v in values] == [10, 10, 10]
