@@ -167,3 +167,14 @@ def test_file_with_an_old_date_is_read(spark, scratch):
     expected = monthly_totals(spark.createDataFrame([_row(i) for i in range(30)], tables.RAW_SCHEMA))
     got = streams.read_upserted(spark, target, streams.MONTHLY_TARGET_SCHEMA)
     assert _sorted(got) == _sorted(expected.select(*streams.MONTHLY_TARGET_SCHEMA.fieldNames()))
+
+
+def test_files_of_a_batch_are_looked_up_by_few_tasks(spark, scratch, monkeypatch):
+    wait, seen = streams.run_available, []
+    monkeypatch.setattr(streams, "run_available", lambda query: (seen.append(int(spark.conf.get(streams.LISTING_TASKS))), wait(query))[1])
+    before = spark.conf.get(streams.LISTING_TASKS)
+    for i in range(40):
+        _land(f"{scratch}/landing", f"f{i}", [_row(i)])
+    streams.stream_ingest_new_files(spark, f"{scratch}/landing", f"{scratch}/ck", f"{scratch}/raw")
+    assert seen[0] <= 2 * spark.sparkContext.defaultParallelism and spark.conf.get(streams.LISTING_TASKS) == before
+    assert spark.read.parquet(f"{scratch}/raw").count() == 40
