@@ -169,6 +169,17 @@ def test_file_with_an_old_date_is_read(spark, scratch):
     assert _sorted(got) == _sorted(expected.select(*streams.MONTHLY_TARGET_SCHEMA.fieldNames()))
 
 
+def test_latest_per_area_day_keeps_no_state(spark, scratch):
+    landing, ck, target = (f"{scratch}/{n}" for n in ("landing", "ck", "target"))
+    _land(landing, "a", [_row(i, area_code=None) for i in range(30)])
+    for _ in range(2):
+        streams.stream_latest_per_area_day(spark, landing, ck, target)
+        _land(landing, "b", [_row(i, area_code=None, cases=500) for i in range(25, 35)])
+    got = streams.read_upserted(spark, target, streams.LATEST_TARGET_SCHEMA)
+    assert {r.date_rep.day: r.record_id for r in got.collect()} == {1 + i % 20: i for i in range(35)}
+    assert os.path.exists(f"{ck}/offsets") and not os.path.exists(f"{ck}/state")
+
+
 def test_files_of_a_batch_are_looked_up_by_few_tasks(spark, scratch, monkeypatch):
     wait, seen = streams.run_available, []
     monkeypatch.setattr(streams, "run_available", lambda query: (seen.append(int(spark.conf.get(streams.LISTING_TASKS))), wait(query))[1])
