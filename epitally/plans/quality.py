@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from epitally import tables
 from epitally.functions.cleaning import trimmed_upper
-from epitally.operators.relational import lookup_join
+from epitally.operators.relational import content_hash, lookup_join
 from epitally.operators.selection import preview_rows
 from epitally.sources.sinks import DEFAULT_BATCH_SIZE, check_disjoint, write_parquet
 from epitally.sources.parquet import scan_parquet
@@ -129,8 +129,9 @@ def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records occurring more than once as identical rows (all columns, NULL = NULL, NaN = NaN)."""
     r = _reports(spark, tables_dir)
+    # Within one record_id a hash tells the contents apart, and needs far less memory than the rows.
     return (
-        r.groupBy(*r.columns)
+        r.groupBy("record_id", content_hash(r.columns).alias("content"))
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
         .select("record_id", "copies")

@@ -130,3 +130,9 @@ def test_absorb_on_odd_table_never_negative(spark, data_root):
         d,
     )[0][0]
     assert out.count() == expected
+
+
+def test_repeats_are_counted_without_shuffling_whole_rows(spark, data_root):
+    plan = q.exact_duplicate_rows(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    exchange = next(line for line in plan.splitlines() if "Exchange" in line)
+    assert "record_id" in exchange and "area_name" not in exchange
