@@ -102,7 +102,6 @@ def lookup_join(df: DataFrame, lookup: DataFrame, on: str | list[str] | Column,
     return df.join(lookup, on, how)
 
 
-
 def content_hash(columns: Sequence[str]):
     """A 64-bit hash of the named columns; equal rows have equal hashes, NULL differing from 0 and ''."""
     # A hash passes over NULLs, so which values are NULL is hashed, too.

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from epitally import tables
 from epitally.functions.cleaning import trimmed_upper
-from epitally.operators.relational import content_hash, lookup_join
+from epitally.operators.relational import content_hash, lookup_join, mark_possible
 from epitally.operators.selection import preview_rows
 from epitally.sources.sinks import DEFAULT_BATCH_SIZE, check_disjoint, write_parquet
 from epitally.sources.parquet import scan_parquet
@@ -140,7 +140,20 @@ def exact_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedupe_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw rows with identical repeats collapsed to one; re-reports all stay."""
-    return _reports(spark, tables_dir).dropDuplicates()
+    return drop_repeats(_reports(spark, tables_dir))
+
+
+def drop_repeats(rows: DataFrame) -> DataFrame:
+    """``rows`` with identical ones collapsed to one.
+
+    Rows whose hash comes once have no copy and stay where they are; only the others are
+    brought together and compared in full.
+    """
+    content = content_hash(rows.columns)
+    repeated = rows.groupBy(content.alias("content")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("content")
+    marked = mark_possible(rows, content, repeated, "__repeated")
+    single, several = (marked.where(c).drop("__repeated") for c in ("NOT __repeated", "__repeated"))
+    return single.unionByName(several.dropDuplicates())
 
 
 def unknown_territory_codes(spark: SparkSession, tables_dir: str) -> DataFrame:

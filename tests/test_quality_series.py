@@ -5,6 +5,7 @@ import random
 
 import pytest
 from helpers import RAW_ARROW, assert_same, duck, raw_row, write_table
+from pyspark.sql import functions as F
 
 from epitally.plans import quality as q
 from epitally.plans import timeseries as ts
@@ -132,6 +133,16 @@ def test_absorb_on_odd_table_never_negative(spark, data_root):
     assert out.count() == expected
 
 
+def test_rows_without_a_copy_are_not_moved(spark):
+    nan = float("nan")
+    rows = [(i, float(i), None if i % 2 else "") for i in range(300)] + [(7, nan, None), (7, nan, None), (8, 0.0, ""), (8, -0.0, "")]
+    rows = spark.createDataFrame(rows, "k long, x double, t string").repartitionByRange(3, "k").withColumn("part", F.spark_partition_id())
+    out = q.drop_repeats(rows).withColumn("now", F.spark_partition_id())
+    assert out.count() == 302
+    places = out.where("k >= 10").select("part", "now").distinct().groupBy("part").count()
+    assert {r["count"] for r in places.collect()} == {1}
+
+
 def test_repeats_are_counted_without_shuffling_whole_rows(spark, data_root):
     plan = q.exact_duplicate_rows(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     exchange = next(line for line in plan.splitlines() if "Exchange" in line)
