@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from helpers import RAW_ARROW, assert_same, last_write_plan, raw_row
+from pyspark.sql import functions as F
 
 from epitally import tables
 from epitally.plans import incremental, jobs
@@ -310,6 +311,16 @@ def test_refresh_reads_few_staged_files(spark, scratch):
     assert len(_staged(f"{scratch}/staging")) <= 2 * 4 * spark.sparkContext.defaultParallelism < 80
 
 
+def test_refresh_stages_rows_without_statistics(spark, scratch):
+    manifest = _manifest(spark, scratch, {1: _rows(3), 2: _rows(2, start=10)})
+    # Escaped characters in a local URL stand for others.
+    os.rename(f"{scratch}/published/f2.parquet", f"{scratch}/published/f 2.parquet")
+    manifest = manifest.withColumn("url", F.replace("url", F.lit("f2"), F.lit("f%202")))
+    assert jobs.refresh(spark, manifest, f"{scratch}/o/raw", f"{scratch}/o/filtered", f"{scratch}/o/agg", f"{scratch}/st")["raw"] == 5
+    staged = [f"{d}/{f}" for d, _, names in os.walk(f"{scratch}/st") for f in names if f.endswith(".parquet")]
+    assert staged and not any(pq.ParquetFile(f).metadata.row_group(0).column(0).is_stats_set for f in staged)
+
+
 def test_split_holds_no_rows_to_sort_them(spark, scratch):
     values = ["Europe", "Asia", "Africa"]
     _write(f"{scratch}/raw/a.parquet", [r for i in range(30) for r in _rows(1, start=i, continent_exp=values[i % 3])])
