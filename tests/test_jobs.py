@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -321,6 +322,14 @@ def test_refresh_stages_rows_without_statistics(spark, scratch):
     assert staged and not any(pq.ParquetFile(f).metadata.row_group(0).column(0).is_stats_set for f in staged)
 
 
+def test_resume_looks_for_stored_files_not_rows(spark, scratch):
+    write_parquet(spark.createDataFrame(_rows(3, source_file_id=1) + _rows(2, source_file_id=2), tables.RAW_SCHEMA), f"{scratch}/raw")
+    held = jobs._files_held(spark.read.parquet(f"{scratch}/raw"), spark.createDataFrame([(2,), (3,)], "source_file_id long"))
+    assert [r.source_file_id for r in held.collect()] == [2]
+    plan = held._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange hashpartitioning\(source_file_id[^\n]*\n[^\n]*HashAggregate\(keys=\[source_file_id", plan)
+
+
 def test_split_holds_no_rows_to_sort_them(spark, scratch):
     values = ["Europe", "Asia", "Africa"]
     _write(f"{scratch}/raw/a.parquet", [r for i in range(30) for r in _rows(1, start=i, continent_exp=values[i % 3])])
