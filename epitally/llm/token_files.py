@@ -1,7 +1,7 @@
 """Token ids of a corpus as compact binary files, in the order of document ids.
 
 Documents are dealt to tasks by ranges of their id, so the files in a row hold the corpus
-in order and every document's place is known. Each task writes blocks of about 65,536 ids:
+in order and every document's place is known. Each task writes blocks of at least 65,536 ids:
 a row of Parquet with the shard (task), the ids that stand before the block in its shard,
 the documents in the block with their lengths, and the ids themselves in Simple-8b words.
 A block is decoded on its own, as one array. Spark commits the files, so a lost executor
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -31,6 +31,8 @@ from epitally.llm.chunk_codes import ChunkCodes, flat
 from epitally.workspace import fresh_dir
 
 BLOCK_IDS = 1 << 16
+#: Bytes of text encoded at once; the more there are, the more often their words repeat.
+TEXT_BYTES = 4 << 20
 END_ID = 0
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -69,7 +71,10 @@ class ByteLevelEncoder:
         self.parts = ChunkCodes(self._parts)
 
     def _pieces(self, new: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        return flat([[t.id for t in self.model.tokenize(p.encode().decode("latin-1").translate(self.alphabet))] for p in new])
+        tokenize, blank = self.model.tokenize, self.alphabet[32]
+        # Of the characters in ASCII that pieces of letters have, only the blank is written otherwise.
+        spelt = (blank + p[1:] if p.isascii() and p[1:].isalpha() and p[0] == " " else p.encode().decode("latin-1").translate(self.alphabet) for p in new)
+        return flat([[t.id for t in tokenize(p)] for p in spelt])
 
     def _parts(self, new: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """A part begins with the blank that was cut off, unless it is marked by a zero character."""
@@ -78,24 +83,32 @@ class ByteLevelEncoder:
 
     def texts(self, texts: packed.Texts) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text's begin."""
-        chunked, whole = [], {}
+        plain: list[str | None] = []
+        own: dict[int, Sequence[int]] = {}
+        cut: dict[int, list[str]] = {}
         for i in range(len(texts)):
             text = texts.text(i)
             if any(token in text for token in self.added):
-                whole[i] = self.tokenizer.encode(text, add_special_tokens=False).ids
-                chunked.append([])
+                own[i] = self.tokenizer.encode(text, add_special_tokens=False).ids
+                text = None
             elif "  " in text or "\0" in text:
-                chunked.append(["\0" + p for p in self.split(text)])
+                cut[i] = ["\0" + p for p in self.split(text)]
+                text = None
             else:
                 lines = text.split("\n")
                 if all(line and not line[0].isspace() and not line[-1].isspace() for line in lines):
                     text = " \0\n \0".join(lines)
-                chunked.append(("\0" + text).split(" "))
-        ids, begins = self.parts.texts(chunked)
-        if whole:
+                text = "\0" + text
+            plain.append(text)
+        ids, begins = self.parts.spaced(plain)
+        if cut:
+            found, at = self.parts.texts(list(cut.values()))
+            own |= zip(cut, np.split(found, at[1:-1]), strict=True)
+        if own:
+            order = sorted(own)
             sizes = np.zeros(len(begins), np.int64)
-            sizes[[i + 1 for i in whole]] = [len(own) for own in whole.values()]
-            ids = np.insert(ids, np.repeat(begins[:-1], sizes[1:]), flat(list(whole.values()))[0])
+            sizes[[i + 1 for i in order]] = [len(own[i]) for i in order]
+            ids = np.insert(ids, np.repeat(begins[:-1], sizes[1:]), np.concatenate([own[i] for i in order]).astype(np.int32))
             begins = begins + np.cumsum(sizes)
         return ids, begins
 
@@ -149,7 +162,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str, end_id: int =
 
         size = 0
         for batch in batches:
-            for lo, hi, texts in packed.blocks(batch.column(1)):
+            for lo, hi, texts in packed.blocks(batch.column(1), TEXT_BYTES):
                 ids, begins = encoder.texts(texts)
                 ids = np.insert(ids, begins[1:], end_id)
                 held.append((batch.column(0).slice(lo, hi - lo), np.diff(begins) + 1, ids))
