@@ -27,6 +27,7 @@ others. Buckets, links and groups stay distributed.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -117,6 +118,17 @@ def _bags(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield hashes[order[a:b]], counts[order[a:b]]
 
 
+def alike(texts: pa.Array, others: pa.Array, least: float = SIMILARITY) -> list[bool]:
+    """Whether each text and the other one beside it are at least ``least`` alike.
+
+    One that many are compared with comes in a row; its bag is made once. Bags take several
+    times the space of their texts, so only those of about a megabyte are held at once.
+    """
+    runs, bags = pc.run_end_encode(others), _bags(texts)
+    lengths = np.diff(runs.run_ends.to_numpy(), prepend=0).tolist()
+    return [similar(bag, other) >= least for other, n in zip(_bags(runs.values), lengths, strict=True) for bag in islice(bags, n)]
+
+
 def verified(pairs: DataFrame, texts: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """The pairs ``a, b`` whose texts are at least ``least`` alike."""
     rows = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
@@ -124,12 +136,7 @@ def verified(pairs: DataFrame, texts: DataFrame, least: float = SIMILARITY) -> D
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            # A text that many are compared with comes in a row; its bag is made once.
-            ends = pc.run_end_encode(batch.column(3))
-            each = np.searchsorted(ends.run_ends.to_numpy(), np.arange(batch.num_rows), "right")
-            known = list(_bags(ends.values))
-            alike = [similar(bag, known[k]) >= least for bag, k in zip(_bags(batch.column(2)), each.tolist(), strict=True)]
-            yield batch.select([0, 1]).filter(pa.array(alike, pa.bool_()))
+            yield batch.select([0, 1]).filter(pa.array(alike(batch.column(2), batch.column(3), least), pa.bool_()))
 
     return rows.select("a", "b", "text_a", "text_b").mapInArrow(run, "a binary, b binary")
 

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -72,6 +72,23 @@ def read_pieces(path: str) -> Pieces:
     )
 
 
+#: Length, score and id where a character is spelt in bytes.
+_SPELT = (1, 0.0, -1)
+
+
+class _Apart(dict):
+    """Whether merging leaves two pieces apart, by one number for both: small keys, as there are many."""
+
+    def __init__(self, find: Callable[[int], bool]):
+        self.find = find
+
+    def __missing__(self, pair: int) -> bool:
+        if len(self) >= MOST_PAIRS:
+            self.clear()
+        self[pair] = found = self.find(pair)
+        return found
+
+
 class PieceCodec:
     def __init__(self, pieces: Pieces):
         self.pieces = pieces
@@ -82,7 +99,10 @@ class PieceCodec:
         self.byte_score = min((s for _, t, s in pieces.texts if t.strip()), default=0.0) - BYTE_PENALTY
         self.apart = all(RUNS.fullmatch(t) for _, t, _ in pieces.texts)
         self.scores = {text: score for _, text, score in pieces.texts}
-        self.stand = lru_cache(MOST_PAIRS)(self._stand)
+        self.names = {i: text for i, text, _ in pieces.texts}
+        #: A pair's number is that of its right piece, and this many times that of its left one plus 1.
+        self.step = 1 + max(self.names, default=0)
+        self.stand = _Apart(lambda pair: self._stand(self.names.get(pair // self.step - 1, ""), self.names[pair % self.step]))
         encode = self.merged if pieces.merges else self.best
         self.chunks = ChunkCodes(lambda new: flat([encode(c) for c in new]))
         self.bytes = [b""] * (1 + max([i for i, _, _ in pieces.texts] + list(pieces.byte_ids)))
@@ -104,22 +124,20 @@ class PieceCodec:
 
     def merged(self, chunk: str) -> list[int]:
         """Ids of the pieces that merging leaves."""
-        # The piece that ends each prefix, and its id; no text where a character is spelt in bytes.
-        last: list[tuple[str, int] | None] = [("", -1)] + [None] * len(chunk)
+        # Length, score and id of the piece that ends each prefix.
+        last: list[tuple[int, float, int] | None] = [_SPELT] + [None] * len(chunk)
         reached = 0
-        for end, (length, _, i) in self.automaton.iter(chunk):
+        for end, piece in self.automaton.iter(chunk):
             while reached < end:
                 reached += 1
-                last[reached] = last[reached] or ("", -1)
-            if last[end + 1] is None:
-                piece = chunk[end + 1 - length : end + 1]
-                if self.stand(last[end + 1 - length][0], piece):
-                    last[end + 1] = (piece, i)
+                last[reached] = last[reached] or _SPELT
+            if last[end + 1] is None and self.stand[(last[end + 1 - piece[0]][2] + 1) * self.step + piece[2]]:
+                last[end + 1] = piece
         ids, at = [], len(chunk)
         while at:
-            piece, i = last[at] or ("", -1)
-            ids += [i] if piece else [self.pieces.byte_ids[b] for b in reversed(chunk[at - 1].encode())]
-            at -= len(piece) or 1
+            length, _, i = last[at] or _SPELT
+            ids += [i] if i >= 0 else [self.pieces.byte_ids[b] for b in reversed(chunk[at - 1].encode())]
+            at -= length
         return ids[::-1]
 
     def best(self, chunk: str) -> list[int]:

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -106,3 +107,25 @@ def test_components(spark):
     for a in roots:
         for b in roots:
             assert (roots[a] == roots[b]) == (group[a] == group[b])
+
+
+def test_memory_of_comparing_does_not_grow_with_the_batch():
+    rng = np.random.default_rng(5)
+    texts = pa.array([" ".join(map(str, rng.integers(0, 10**6, 700))) for _ in range(2400)])
+
+    def peak(column):
+        tracemalloc.start()
+        assert all(near_duplicates.alike(column, column))
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    near_duplicates.alike(texts[:300], texts[:300])  # tables that are made once
+    assert peak(texts) < 1.3 * peak(texts[:600])
+
+
+def test_each_text_is_compared_with_the_one_beside_it():
+    others = pa.array(["a b c d e f", "a b c d e f", None, "g h i j k l", "a b c d e f"])
+    texts = pa.array(["a b c d e f", "x b c d e y", "a b", "g h i j k l", "g h i j k l"])
+    assert near_duplicates.alike(texts.slice(3), others.slice(3)) == [True, False]
+    assert near_duplicates.alike(texts.take([0, 1, 3, 4]), others.take([0, 1, 3, 4])) == [True, False, True, False]
