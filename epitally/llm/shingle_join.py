@@ -155,25 +155,29 @@ def _ordered(x: str, y: str) -> list[F.Column]:
     return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
 
 
-def link_groups(signed: DataFrame, docs: DataFrame, percent: int = PERCENT, text_col: str = "text") -> DataFrame:
-    """``node, root`` for every set that is linked with a different one; linked sets have one root.
-
-    ``signed`` has ``node``, ``keys`` and the ``digest`` of a text for each document.
-    """
-    spark = docs.sparkSession
+def shared_keys(signed: DataFrame) -> DataFrame:
+    """``key, node`` for every key that several sets have, with the set's ``size`` and ``company``: the members of all its blocks."""
     nodes = signed.where("keys is not null").dropDuplicates(["node"])
     keys = nodes.select(F.explode("keys").alias("key"), "node", F.col("n_shingles").cast("int").alias("size"))
     # Written first, so that Spark can split a key that very many sets share.
     blocks = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1").checkpoint()
     members = keys.join(blocks, "key").checkpoint()
     company = members.groupBy("node").agg(F.sum("members").alias("company"), F.first("size").alias("size")).checkpoint()
-    members = members.select("key", "node").join(company, "node").checkpoint()
+    return members.select("key", "node").join(company, "node").checkpoint()
+
 
+def link_groups(members: DataFrame, signed: DataFrame, docs: DataFrame, percent: int = PERCENT, text_col: str = "text") -> DataFrame:
+    """``node, root`` for every set that is linked with a different one; linked sets have one root.
+
+    ``members`` come from ``shared_keys``; ``signed`` has ``node`` and the ``digest`` of a text for each document.
+    """
+    spark = docs.sparkSession
     # The text of one document stands for each set that shares a key with another.
-    wanted = signed.join(company.select("node"), "node", "left_semi").groupBy("node").agg(F.first("digest").alias("digest")).checkpoint()
+    wanted = signed.join(members.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("digest").alias("digest")).checkpoint()
     plain = docs.select(_digest(text_col).alias("digest"), F.col(text_col).cast("string").alias("text"))
     out = fresh_dir(spark, "candidate-texts")
-    plain.join(wanted, "digest").groupBy("node").agg(F.first("text").alias("text")).write.parquet(out)
+    # Copies go first and the digest stays the key, so texts are shuffled once.
+    plain.groupBy("digest").agg(F.first("text").alias("text")).join(wanted, "digest").select("node", "text").write.parquet(out)
     texts = spark.read.parquet(out)
 
     centres = members.groupBy("key").agg(F.max(F.struct("company", "node", "size")).alias("centre")).select("key", "centre.node", "centre.size")
@@ -194,8 +198,9 @@ def _between_groups(members: DataFrame, texts: DataFrame, percent: int) -> DataF
     groups = members.groupBy("key", "root").count().groupBy("key")
     groups = groups.agg(F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("groups")).where("groups > 1").checkpoint()
     mixed = members.join(groups, "key").groupBy("node")
-    mixed = mixed.agg(F.first("root").alias("root"), F.max(F.col("root") != F.col("largest")).alias("outside"))
-    return _with_rare_columns(mixed.checkpoint(), texts, percent)
+    mixed = mixed.agg(F.first("root").alias("root"), F.first("size").alias("size"), F.max(F.col("root") != F.col("largest")).alias("outside"))
+    # Numbers take less space than names beside every column of a row.
+    return _with_rare_columns(mixed.withColumn("number", F.monotonically_increasing_id()).checkpoint(), texts, percent)
 
 
 def _with_rare_columns(rows: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -210,18 +215,17 @@ def _with_rare_columns(rows: DataFrame, texts: DataFrame, percent: int) -> DataF
         for batch in batches:
             for lo, hi, block in packed.blocks(batch.column(1)):
                 runs, first = shingle_sets(block)
-                sizes = np.diff(first)
-                own = batch.column(0).slice(lo, hi - lo).take(pa.array(np.repeat(np.arange(hi - lo), sizes)))
-                yield pa.RecordBatch.from_arrays([own, pa.array(np.repeat(sizes, sizes)), pa.array(runs.view(np.int64))], ["node", "size", "run"])
+                own = batch.column(0).slice(lo, hi - lo).take(pa.array(np.repeat(np.arange(hi - lo), np.diff(first))))
+                yield pa.RecordBatch.from_arrays([own, pa.array(runs.view(np.int64))], ["number", "run"])
 
     # Made from the texts each time; stored, they would take several times the space.
-    entries = texts.join(rows, "node", "left_semi").select("node", "text").mapInArrow(run, "node binary, size long, run long")
+    entries = texts.join(rows, "node").select("number", "text").mapInArrow(run, "number long, run long")
     # A column of one row brings no rows together, but counts as one of the rarest.
     shared = entries.groupBy("run").agg(F.count("*").alias("rows")).where("rows > 1").checkpoint()
-    own = Window.partitionBy("node")
-    place = F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("rows", "run"))
-    first = entries.join(shared, "run").withColumn("place", place)
-    first = first.where(100 * (F.col("size") - F.col("place") + 1) >= percent * F.col("size")).join(rows, "node").checkpoint()
+    own = Window.partitionBy("number")
+    place = F.row_number().over(own.orderBy("rows", "run")) - F.count("*").over(own)
+    first = entries.join(shared, "run").select("number", "run", place.alias("place")).join(rows, "number").withColumn("place", F.col("size") + F.col("place"))
+    first = first.where(100 * (F.col("size") - F.col("place") + 1) >= percent * F.col("size")).drop("number").checkpoint()
 
     x, y = first.where("outside").alias("x"), first.alias("y")
     both = F.col("x.size") + F.col("y.size")
@@ -247,7 +251,10 @@ def link_similar(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_id"
     shared_root(docs.sparkSession)
     rows = docs.select(F.struct(docs[id_col].alias("id"), _digest(text_col).alias("digest")).alias("own"), docs[text_col].alias("text"))
     signed = signed_documents(rows, percent, "own", "text").select("own.*", "n_shingles", "node", "keys").checkpoint()
-    roots = link_groups(signed, docs, percent, text_col)
+    members = shared_keys(signed)
+    # All keys take most of the space. Without them here, Spark can delete what was stored of them.
+    signed = signed.drop("keys").checkpoint()
+    roots = link_groups(members, signed, docs, percent, text_col)
 
     smallest = signed.where("node is not null").groupBy("node").agg(F.min("id").alias("least"), F.count("*").alias("copies"))
     groups = smallest.join(roots, "node", "left").where("copies > 1 or root is not null").withColumn("root", F.coalesce("root", "node")).checkpoint()

@@ -86,3 +86,16 @@ def test_very_long_texts_and_an_empty_table(docs_of):
 def test_runs_are_counted_once_in_any_case():
     texts = packed.pack(pa.array(["a B c A b C a b c", "x"]))
     assert np.diff(shingle_join.shingle_sets(texts)[1]).tolist() == [3, 1]
+
+
+def test_all_keys_are_let_go_before_texts_are_compared(docs_of, monkeypatch):
+    link, held = shingle_join.link_groups, []
+
+    def watched(*tables):
+        held.extend(name for table in tables if hasattr(table, "columns") for name in table.columns)
+        return link(*tables)
+
+    monkeypatch.setattr(shingle_join, "link_groups", watched)
+    found = shingle_join.link_similar(docs_of(["a b c d", "A b c d", "e"]))
+    assert sorted(r.component_id for r in found.collect()) == [0, 0, 2]
+    assert held and "keys" not in held
